@@ -12,26 +12,50 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare fraction).
 # White space around it is ignored; thousands separators, units and words are not numbers.
-DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"
 
 # A calendar date written exactly as YYYY-MM-DD; impossible dates such as 2023-02-29 still fail.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding `text` exactly."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def number_sql(col_sql: str) -> str:
+    """SQL text of the number rule applied to the SQL expression `col_sql`.
+
+    The pattern guarantees a plain decimal; the cast itself ignores the surrounding white space.
+    """
+    return f"CASE WHEN {col_sql} RLIKE {sql_string(DECIMAL_TEXT)} THEN try_cast({col_sql} AS DOUBLE) END"
+
+
+def date_sql(col_sql: str) -> str:
+    """SQL text of the date rule applied to the SQL expression `col_sql`."""
+    return f"CASE WHEN {col_sql} RLIKE {sql_string(ISO_DATE_TEXT)} THEN try_cast({col_sql} AS DATE) END"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_number(c: str | Column) -> Column:
     """Double from a decimal text, ignoring surrounding white space; null for any other text."""
-    text = F.regexp_extract(_col(c), DECIMAL_TEXT, 1)
-    return F.when(text != "", text.try_cast("double"))
+    if isinstance(c, str):
+        return F.expr(number_sql(quote_name(c)))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def parse_date(c: str | Column) -> Column:
     """Date from a valid 'YYYY-MM-DD' text; null for empty, impossible or other layouts."""
-    col = _col(c)
-    return F.when(col.rlike(ISO_DATE_TEXT), col.try_cast("date"))
+    if isinstance(c, str):
+        return F.expr(date_sql(quote_name(c)))
+    return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
 
 
 def safe_cast(c: str | Column, data_type: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galecast.functions.parsing import parse_date, parse_number
+from galecast.functions.parsing import date_sql, number_sql, parse_date, parse_number, quote_name
 
 # Weather source columns that stay text after typing; `date` becomes a date and every other source
 # column is a number (measures, coordinates and the numeric phrase and icon codes).
@@ -99,43 +99,39 @@ def weather_column_type(name: str) -> str:
     return "double"
 
 
-def typed_weather_columns(raw: DataFrame, keep_landing: bool = False):
-    """Column expressions that type every raw weather column, named in lower case."""
-    cols = []
-    for src in weather_source_columns(raw):
-        name = src.lower()
-        kind = weather_column_type(name)
-        if kind == "string":
-            cols.append(F.col(src).alias(name))
-        elif kind == "date":
-            cols.append(parse_date(src).alias(name))
-        else:
-            cols.append(parse_number(src).alias(name))
-    if keep_landing:
-        cols += [F.col(c) for c in LANDING_COLUMNS if c in raw.columns]
-    return cols
+def typed_column_sql(raw: DataFrame, name: str) -> str:
+    """SQL text that types one raw weather column (by lower-case name) and names it in lower case."""
+    src = quote_name({c.lower(): c for c in raw.columns}[name])
+    kind = "string" if name in LANDING_COLUMNS else weather_column_type(name)
+    if kind == "date":
+        expr = date_sql(src)
+    elif kind == "double":
+        expr = number_sql(src)
+    else:
+        expr = src
+    return f"{expr} AS {quote_name(name)}"
 
 
-def typed_weather(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
-    """Type every raw weather column; bad cells become null and every row stays."""
-    return raw.select(*typed_weather_columns(raw, keep_landing))
+def typed_column(raw: DataFrame, name: str):
+    """One typed raw weather column as a Column."""
+    return F.expr(typed_column_sql(raw, name))
 
 
-def _typed_column(raw: DataFrame, name: str):
-    src = {c.lower(): c for c in raw.columns}[name]
-    if name in LANDING_COLUMNS:
-        return F.col(src).alias(name)
-    kind = weather_column_type(name)
-    if kind == "string":
-        return F.col(src).alias(name)
-    if kind == "date":
-        return parse_date(src).alias(name)
-    return parse_number(src).alias(name)
+def typed_columns(raw: DataFrame, names) -> DataFrame:
+    """Type only the named raw weather columns (lower case), so the scan reads just those columns.
 
+    The projection is handed to Spark as SQL text in one call, which keeps plan building cheap for
+    tables with many columns.
+    """
+    return raw.selectExpr(*[typed_column_sql(raw, n) for n in names])
 
-def typed_columns(raw: DataFrame, names) -> DataFrame:
-    """Type only the named raw weather columns (lower case), so the scan reads just those columns."""
-    return raw.select(*[_typed_column(raw, n) for n in names])
+
+def typed_weather(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
+    """Type every raw weather column; bad cells become null and every row stays."""
+    names = [c.lower() for c in weather_source_columns(raw)]
+    if keep_landing:
+        names += [c for c in LANDING_COLUMNS if c in raw.columns]
+    return typed_columns(raw, names)
 
 
 def weather_view(raw: DataFrame, extra=()) -> DataFrame:
