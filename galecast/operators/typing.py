@@ -139,8 +139,11 @@ def weather_view(raw: DataFrame, extra=()) -> DataFrame:
     return typed_columns(raw, [*WEATHER_VIEW_COLUMNS, *extra])
 
 
-def typed_deliveries(raw: DataFrame, keep_exported_at: bool = False) -> DataFrame:
-    """Type the delivery export: three dates and the weight; other text is copied unchanged."""
+def typed_deliveries(raw: DataFrame, keep_exported_at: bool = False, extra=()) -> DataFrame:
+    """Type the delivery export: three dates and the weight; other text is copied unchanged.
+
+    `extra` names further raw columns carried through as they are.
+    """
     cols = []
     for name in DELIVERY_COLUMNS:
         if name in DELIVERY_DATE_COLUMNS:
@@ -151,6 +154,7 @@ def typed_deliveries(raw: DataFrame, keep_exported_at: bool = False) -> DataFram
             cols.append(F.col(name))
     if keep_exported_at:
         cols.append(F.col("exported_at"))
+    cols += [F.col(c) for c in extra]
     return raw.select(*cols)
 
 
