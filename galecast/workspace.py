@@ -40,3 +40,34 @@ def table_input(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str):
     """Read a landed Parquet table as it is."""
     return spark.read.parquet(table_input(data_dir, name))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers (once per application).
+
+    Jobs that run Python on executors (decoders, model calls) need the package there; it is zipped and
+    handed to `addPyFile`, which distributes it with the application.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import galecast
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(galecast.__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="galecast-code-"), "galecast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
