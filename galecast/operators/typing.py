@@ -99,6 +99,17 @@ def weather_column_type(name: str) -> str:
     return "double"
 
 
+def typed_value_sql(raw: DataFrame, name: str) -> str:
+    """SQL text of one typed raw weather column's value (by lower-case name), without a name."""
+    src = quote_name({c.lower(): c for c in raw.columns}[name])
+    kind = "string" if name in LANDING_COLUMNS else weather_column_type(name)
+    if kind == "date":
+        return date_sql(src)
+    if kind == "double":
+        return number_sql(src)
+    return src
+
+
 def typed_column_sql(raw: DataFrame, name: str) -> str:
     """SQL text that types one raw weather column (by lower-case name) and names it in lower case."""
     src = quote_name({c.lower(): c for c in raw.columns}[name])
