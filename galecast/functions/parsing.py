@@ -19,20 +19,39 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def sql_string(text: str) -> str:
-    """A Spark SQL string literal holding `text` exactly."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal holding `text` exactly (control characters as \\u escapes)."""
+    out = []
+    for ch in text:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ord(ch) < 32:
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
 
 
 def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+# Characters a plain decimal may contain, surrounding white space included.
+NUMBER_CHARACTERS = "0123456789.+- \t\n\r\f"
+
+
 def number_sql(col_sql: str) -> str:
     """SQL text of the number rule applied to the SQL expression `col_sql`.
 
-    The pattern guarantees a plain decimal; the cast itself ignores the surrounding white space.
+    Text made only of digits, point, sign and white space is handed to the cast, which accepts exactly
+    a signed decimal with surrounding white space and rejects every other arrangement of those
+    characters; this equals the DECIMAL_TEXT pattern and is cheaper than a regular expression.
     """
-    return f"CASE WHEN {col_sql} RLIKE {sql_string(DECIMAL_TEXT)} THEN try_cast({col_sql} AS DOUBLE) END"
+    return (
+        f"CASE WHEN translate({col_sql}, {sql_string(NUMBER_CHARACTERS)}, '') = '' "
+        f"THEN try_cast({col_sql} AS DOUBLE) END"
+    )
 
 
 def date_sql(col_sql: str) -> str:

@@ -58,6 +58,8 @@ def _classify_batches(model, labels):
 
         for pdf in batches:
             texts = list(pdf["input"])
+            if not texts:
+                continue
             out_label, out_error = [], []
             for reply, err in _call_rows(lambda xs: model.classify(xs, allowed), texts):
                 if err is None and reply not in allowed:
@@ -108,6 +110,8 @@ def _extract_batches(model, fields):
 
         for pdf in batches:
             texts = list(pdf["input"])
+            if not texts:
+                continue
             cols = {f: [] for f in names}
             errors = []
             for reply, err in _call_rows(lambda xs: model.extract(xs, names), texts):
@@ -139,6 +143,8 @@ def _generate_batches(model):
 
         for pdf in batches:
             prompts = list(pdf["input"])
+            if not prompts:
+                continue
             pairs = _call_rows(model.generate, prompts)
             yield pd.DataFrame({"input": prompts, "reply": [p[0] for p in pairs], "error": [p[1] for p in pairs]})
 
@@ -191,6 +197,8 @@ def _structured_batches(model, fields):
 
         for pdf in batches:
             prompts = list(pdf["input"])
+            if not prompts:
+                continue
             cols = {f: [] for f in names}
             errors = []
             for reply, err in _call_rows(model.generate, prompts):

@@ -12,6 +12,9 @@ from galecast.functions.parsing import DECIMAL_TEXT, ISO_DATE_TEXT, date_sql, nu
 
 log = logging.getLogger(__name__)
 
+# Characters trimmed as white space when deciding whether a cell is blank.
+WHITE_SPACE = " \t\n\r\f\v"
+
 _TYPE_NAMES = {T.StringType: "string", T.DoubleType: "double", T.DateType: "date"}
 
 
@@ -61,7 +64,7 @@ def cell_quality(raw: DataFrame, columns: dict[str, str]) -> DataFrame:
     for i, src in enumerate(names):
         c = quote_name(src)
         parsed = number_sql(c) if columns[src] == "double" else date_sql(c)
-        blank = f"regexp_replace({c}, {sql_string(r'^\s+|\s+$')}, '') = ''"
+        blank = f"translate({c}, {sql_string(WHITE_SPACE)}, '') = ''"
         aggs += [
             f"count_if({c} IS NULL) AS n{i}",
             f"count_if({blank}) AS b{i}",
@@ -138,7 +141,8 @@ def _misra_gries(capacity: int):
             if len(counters) > capacity:
                 cut = sorted(counters.values(), reverse=True)[capacity]
                 counters = {v: c - cut for v, c in counters.items() if c > cut}
-        yield pd.DataFrame({"value": list(counters), "count": list(counters.values())}, columns=["value", "count"])
+        if counters:
+            yield pd.DataFrame({"value": list(counters), "count": list(counters.values())})
 
     return run
 

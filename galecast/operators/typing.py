@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galecast.functions.parsing import date_sql, number_sql, parse_date, parse_number, quote_name
+from galecast.workspace import spread_rows
 
 # Weather source columns that stay text after typing; `date` becomes a date and every other source
 # column is a number (measures, coordinates and the numeric phrase and icon codes).
@@ -138,11 +139,14 @@ def typed_columns(raw: DataFrame, names) -> DataFrame:
 
 
 def typed_weather(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
-    """Type every raw weather column; bad cells become null and every row stays."""
+    """Type every raw weather column; bad cells become null and every row stays.
+
+    Typing all columns is CPU-bound, so rows of a scan with too few partitions are spread first.
+    """
     names = [c.lower() for c in weather_source_columns(raw)]
     if keep_landing:
         names += [c for c in LANDING_COLUMNS if c in raw.columns]
-    return typed_columns(raw, names)
+    return typed_columns(spread_rows(raw), names)
 
 
 def weather_view(raw: DataFrame, extra=()) -> DataFrame:

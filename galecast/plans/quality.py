@@ -11,7 +11,7 @@ from galecast.operators import profiling
 from galecast.operators.typing import typed_columns, typed_weather, weather_column_type, weather_source_columns
 from galecast.plans.weather import raw_weather
 from galecast.tables.snapshots import overwrite_table
-from galecast.workspace import new_run_dir
+from galecast.workspace import new_run_dir, spread_rows
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_cell_quality(spark: SparkSession, data_dir: str, max_invalid_share: float = DEFAULT_MAX_INVALID_SHARE) -> DataFrame:
     """Null, blank, unreadable and valid cells per numeric or date column; written as a report, and
     columns above the caller's unreadable share are flagged in a second table and the log."""
-    raw = raw_weather(spark, data_dir)
+    raw = spread_rows(raw_weather(spark, data_dir))
     typed = {c: weather_column_type(c.lower()) for c in weather_source_columns(raw)}
     report = profiling.cell_quality(raw, {c: t for c, t in typed.items() if t in ("double", "date")})
     run = new_run_dir(spark, "weather_cell_quality")
