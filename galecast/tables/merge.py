@@ -60,12 +60,17 @@ def merge_latest(spark: SparkSession, table: SnapshotTable, rows: DataFrame, key
     return table.read(version)
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# RFC 4180 style: quotes doubled inside quoted text; a null is an empty field, an empty text is "".
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV files with one header line each, quoting text with commas, quotes or line
-    breaks RFC 4180 style; nulls are empty fields. The folder must not exist yet."""
+    breaks RFC 4180 style; nulls are empty fields. The folder must not exist yet.
+
+    Doubles are written with enough digits to read back unchanged. An empty text is written as "" but
+    Spark's CSV reader returns it as null, like a missing value.
+    """
     writer = df.write.mode("errorifexists")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
