@@ -61,7 +61,14 @@ def merge_latest(spark: SparkSession, table: SnapshotTable, rows: DataFrame, key
 
 
 # RFC 4180 style: quotes doubled inside quoted text; a null is an empty field, an empty text is "".
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -117,7 +117,7 @@ def test_change_batches_resume_without_reapplying(spark, test_data, tmp_path):
 def test_csv_export_round_trip(spark, tmp_path):
     # Made-up rows for the test: a comma, a quote, a line break, nulls and awkward doubles.
     df = spark.createDataFrame(
-        [("A,1", 1, 0.1 + 0.2, None, 1e-300), ('q"uote', 2, None, -0.0, 123456789.123456789), ("line\nbreak", 3, 1.0, 2.0, 3.0)],
+        [("A,1", 1, 0.1 + 0.2, None, 1e-300), ('q"uote', 2, None, -0.0, 123456789.123456789), ("line\nbreak", 3, 1.0, 2.0, 3.0), (" padded ", 5, 2.0, 2.0, 2.0)],
         "station_code string, month int, avg_temperature double, avg_wind_speed double, avg_rain_lwe double",
     )
     folder = str(tmp_path / "csv")
