@@ -65,10 +65,14 @@ def filter_by_station(spark: SparkSession, data_dir: str, station: str = EXAMPLE
 
 
 def weather_date_range(spark: SparkSession, data_dir: str, start: str = "2023-04-25", end: str = "2023-04-30") -> DataFrame:
-    """Typed rows dated from `start` to `end`, both included."""
-    return typed_view(spark, data_dir).filter(
-        F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    )
+    """Typed rows dated from `start` to `end`, both included.
+
+    Valid date texts sort like the dates they spell, so a range test on the raw text is applied first:
+    Parquet can use it to skip row groups, and the exact test on the typed date follows.
+    """
+    raw = raw_weather(spark, data_dir)
+    prefiltered = raw.filter(F.col("date").between(F.lit(start), F.lit(end)))
+    return weather_view(prefiltered).filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
 def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
