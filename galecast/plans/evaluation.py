@@ -25,7 +25,7 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the ground-truth table with 100 hand-labelled phrases chosen by a fixed hash order."""
     chosen = evaluation.benchmark_set(labels(spark, data_dir))
-    return overwrite_table(spark, chosen, f"{new_run_dir(spark, 'benchmark_set')}/benchmark")
+    return overwrite_table(spark, chosen, f"{new_run_dir(spark, 'benchmark_set')}/benchmark", new=True)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

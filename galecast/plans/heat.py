@@ -39,7 +39,7 @@ def hot_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station heat report over hot rows, overwritten as a table and read back in report order."""
     report = stations.heat_summary(stations.hot_rows(joined_rows(spark, data_dir, JOINED_EXTRA)))
-    stored = overwrite_table(spark, report, f"{new_run_dir(spark, 'heat_summary')}/heat_summary")
+    stored = overwrite_table(spark, report, f"{new_run_dir(spark, 'heat_summary')}/heat_summary", new=True)
     return stored.orderBy(F.col("hot_days").desc(), F.col("station_code").asc())
 
 

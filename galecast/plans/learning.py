@@ -32,6 +32,7 @@ def train_condition_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         spark.createDataFrame([(accuracy, labelled.filter(held_mask).count())], "held_out_accuracy double, held_out_rows long"),
         f"{run}/evaluation",
+        new=True,
     )
     log.info("condition classifier held-out accuracy: %s", accuracy)
     phrases = typed_columns(raw_weather(spark, data_dir), ["phrase_long"]).filter(F.col("phrase_long").isNotNull()).distinct()

@@ -23,12 +23,12 @@ def limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_delivery_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the delivery export (three dates and the weight) and write the schedule table."""
     typed = typed_deliveries(raw_deliveries(spark, data_dir))
-    return overwrite_table(spark, typed, f"{new_run_dir(spark, 'ingest_delivery_schedule')}/delivery_schedule")
+    return overwrite_table(spark, typed, f"{new_run_dir(spark, 'ingest_delivery_schedule')}/delivery_schedule", new=True)
 
 
 def ingest_package_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the package weather limits and write the limits table."""
-    return overwrite_table(spark, limits(spark, data_dir), f"{new_run_dir(spark, 'ingest_package_limits')}/package_limits")
+    return overwrite_table(spark, limits(spark, data_dir), f"{new_run_dir(spark, 'ingest_package_limits')}/package_limits", new=True)
 
 
 def risked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = typed_deliveries(raw.withColumn("_raw_weight", F.col("weight_kg")), keep_exported_at=True, extra=["_raw_weight"])
     checked = deliveries.validate_deliveries(typed, limits(spark, data_dir))
     run = new_run_dir(spark, "delivery_rejects")
-    overwrite_table(spark, checked.filter(F.size("reasons") == 0).select(*DELIVERY_COLUMNS), f"{run}/delivery_schedule")
+    overwrite_table(spark, checked.filter(F.size("reasons") == 0).select(*DELIVERY_COLUMNS), f"{run}/delivery_schedule", new=True)
     rejected = checked.filter(F.size("reasons") > 0).select(
         "delivery_id", "package_type", F.col("_raw_weight").alias("weight_kg"), "exported_at", "reasons"
     )
-    return overwrite_table(spark, rejected, f"{run}/delivery_quarantine")
+    return overwrite_table(spark, rejected, f"{run}/delivery_quarantine", new=True)

@@ -38,7 +38,7 @@ def apply_change_batches(spark: SparkSession, table: SnapshotTable, changes: Dat
     A batch already in the history is skipped, so a stopped run resumes at the first unrecorded batch
     and applies none twice.
     """
-    done = {r["batch_id"] for r in table.history().filter(F.col("operation") == "MERGE").collect()}
+    done = {e["batch_id"] for e in table.entries() if e["operation"] == "MERGE"}
     for _, batch_id in change_batches(changes):
         if batch_id in done:
             continue
@@ -51,7 +51,7 @@ def apply_change_batches(spark: SparkSession, table: SnapshotTable, changes: Dat
 
 def _curated_with_changes(spark: SparkSession, data_dir: str) -> SnapshotTable:
     path = f"{new_run_dir(spark, 'monthly_changes')}/monthly_averages"
-    curate_monthly_averages(spark, data_dir, table_path=path)
+    curate_monthly_averages(spark, data_dir, table_path=path, new_table=True)
     table = SnapshotTable(spark, path)
     apply_change_batches(spark, table, read_input(spark, data_dir, "monthly_changes"))
     return table

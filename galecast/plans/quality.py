@@ -31,8 +31,8 @@ def weather_cell_quality(spark: SparkSession, data_dir: str, max_invalid_share:
     typed = {c: weather_column_type(c.lower()) for c in weather_source_columns(raw)}
     report = profiling.cell_quality(raw, {c: t for c, t in typed.items() if t in ("double", "date")})
     run = new_run_dir(spark, "weather_cell_quality")
-    stored = overwrite_table(spark, report, f"{run}/cell_quality")
-    flagged = overwrite_table(spark, profiling.flag_invalid_columns(stored, max_invalid_share), f"{run}/flagged_columns")
+    stored = overwrite_table(spark, report, f"{run}/cell_quality", new=True)
+    flagged = overwrite_table(spark, profiling.flag_invalid_columns(stored, max_invalid_share), f"{run}/flagged_columns", new=True)
     names = [r["column_name"] for r in flagged.select("column_name").collect()]
     if names:
         log.warning("columns with more than %.2f%% unreadable cells: %s", 100 * max_invalid_share, sorted(names))

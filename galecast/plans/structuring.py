@@ -31,7 +31,7 @@ def phrases(spark: SparkSession, data_dir: str, column: str = "phrase_long") ->
 
 def classify_conditions(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:
     """One weather category per distinct long phrase; labels are stored so no phrase is sent twice."""
-    store = SnapshotTable(spark, f"{new_run_dir(spark, 'classify_conditions')}/condition_labels")
+    store = SnapshotTable(spark, f"{new_run_dir(spark, 'classify_conditions')}/condition_labels", new=True)
     out = inference.classify_text(phrases(spark, data_dir), "phrase_long", WEATHER_CATEGORIES, model, store)
     return out.select(F.col("input").alias("phrase_long"), F.col("label").alias("weather_category"), "error")
 

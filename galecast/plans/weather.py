@@ -35,7 +35,7 @@ def typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_postal_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every landed weather column (bad cells to null, every row kept) and write the curated table."""
     typed = typed_weather(raw_weather(spark, data_dir))
-    stored = overwrite_table(spark, typed, f"{new_run_dir(spark, 'ingest_postal_daily')}/postal_daily")
+    stored = overwrite_table(spark, typed, f"{new_run_dir(spark, 'ingest_postal_daily')}/postal_daily", new=True)
     return stored.select(*WEATHER_VIEW_COLUMNS)
 
 
@@ -43,14 +43,14 @@ def build_station_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the station location dimension: distinct station, postal code, country and coordinates."""
     typed = typed_columns(raw_weather(spark, data_dir), stations.STATION_COLUMNS)
     return overwrite_table(
-        spark, stations.station_dimension(typed), f"{new_run_dir(spark, 'build_station_location')}/station_location"
+        spark, stations.station_dimension(typed), f"{new_run_dir(spark, 'build_station_location')}/station_location", new=True
     )
 
 
 def build_daily_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the measurement fact (typed rows without location columns); return its common columns."""
     fact = stations.measurement_fact(typed_weather(raw_weather(spark, data_dir)))
-    stored = overwrite_table(spark, fact, f"{new_run_dir(spark, 'build_daily_measurement')}/daily_measurement")
+    stored = overwrite_table(spark, fact, f"{new_run_dir(spark, 'build_daily_measurement')}/daily_measurement", new=True)
     return stored.select(*stations.MEASUREMENT_VIEW_COLUMNS)
 
 
@@ -92,19 +92,25 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return typed_view(spark, data_dir).limit(n)
 
 
-def curate_monthly_averages(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Clean the typed rows, roll them up per station and month, and fully overwrite the monthly table."""
+def curate_monthly_averages(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, new_table: bool = False
+) -> DataFrame:
+    """Clean the typed rows, roll them up per station and month, and fully overwrite the monthly table.
+
+    Without `table_path` the table goes to a fresh folder of this run; `new_table` says that a given
+    path is such a fresh folder.
+    """
     typed = typed_columns(raw_weather(spark, data_dir), cleaning.MONTHLY_INPUT_COLUMNS)
     monthly = agg.monthly_averages(cleaning.clean_for_monthly(typed))
     path = table_path or f"{new_run_dir(spark, 'curate_monthly_averages')}/monthly_averages"
-    return overwrite_table(spark, monthly, path)
+    return overwrite_table(spark, monthly, path, new=new_table or table_path is None)
 
 
 def rejected_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the monthly cleaning removes, with the reason, written to a table for logging."""
     typed = typed_columns(raw_weather(spark, data_dir), cleaning.MONTHLY_INPUT_COLUMNS)
     rejected = cleaning.rejected_rows(typed)
-    return overwrite_table(spark, rejected, f"{new_run_dir(spark, 'rejected_weather_rows')}/rejected_rows")
+    return overwrite_table(spark, rejected, f"{new_run_dir(spark, 'rejected_weather_rows')}/rejected_rows", new=True)
 
 
 def monthly_avg_view(spark: SparkSession, data_dir: str, name: str = "monthly_avg_view") -> DataFrame:
