@@ -69,3 +69,13 @@ def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivery_id", "package_type", F.col("_raw_weight").alias("weight_kg"), "exported_at", "reasons"
     )
     return overwrite_table(spark, rejected, f"{run}/delivery_quarantine", new=True)
+
+
+def carrier_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each carrier's current work is exposed to weather beyond package limits, per month."""
+    raw = raw_weather(spark, data_dir)
+    weather = typed_columns(raw, ["postal_code", "date", "landed_at", "source_file", *deliveries.RISK_WEATHER_COLUMNS])
+    latest = deliveries.latest_weather_per_day(weather, deliveries.RISK_WEATHER_COLUMNS)
+    current = deliveries.current_deliveries(typed_deliveries(raw_deliveries(spark, data_dir), keep_exported_at=True))
+    risked = deliveries.weather_risk(current, latest, limits(spark, data_dir))
+    return deliveries.weather_exposure(risked)

@@ -98,3 +98,16 @@ c AS (
   FROM deliv
 )
 SELECT * FROM c WHERE len(reasons) > 0"""
+
+CARRIER_WEATHER_EXPOSURE_SQL = RISK_SQL.replace(
+    "FROM deliv d\n  LEFT JOIN wl w",
+    "FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY delivery_id "
+    "ORDER BY exported_at DESC, status DESC) AS rn FROM deliv) WHERE rn = 1) d\n  LEFT JOIN wl w",
+)
+CARRIER_WEATHER_EXPOSURE_SQL = f"""WITH {CARRIER_WEATHER_EXPOSURE_SQL}
+SELECT carrier, CAST(date_trunc('month', expected_delivery_date) AS DATE) AS month_start, count(*) AS deliveries,
+       count(CASE WHEN risk = 'at_risk' THEN 1 END) AS at_risk, count(CASE WHEN risk = 'unknown' THEN 1 END) AS unknown,
+       CASE WHEN count(*) - count(CASE WHEN risk = 'unknown' THEN 1 END) > 0
+            THEN count(CASE WHEN risk = 'at_risk' THEN 1 END) / (count(*) - count(CASE WHEN risk = 'unknown' THEN 1 END))
+       END AS at_risk_share
+FROM risked WHERE expected_delivery_date IS NOT NULL GROUP BY 1, 2"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from galecast.operators import aggregates as agg
 from galecast.operators import cleaning, stations
 from galecast.operators.typing import WEATHER_VIEW_COLUMNS, typed_columns, typed_weather, weather_view
-from galecast.tables.snapshots import SnapshotTable, overwrite_table
+from galecast.tables.snapshots import overwrite_table
 from galecast.workspace import new_run_dir, read_input
 
 RAW_WEATHER = "postal_daily_raw"
@@ -174,5 +174,23 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return agg.approx_monthly_quantiles(typed_columns(raw_weather(spark, data_dir), ["date", "temperature_avg"]))
 
 
-def monthly_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path)
+def station_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: rows, landed files, and the median and largest delay in hours from the observation
+    date to its landing, to find stations whose data is routinely late.
+
+    The median is a bounded percentile sketch per station, so a station with a large share of all rows
+    never holds its values in one task.
+    """
+    rows = typed_columns(raw_weather(spark, data_dir), ["station_code", "date", "source_file", "landed_at"])
+    hours = (F.unix_timestamp("landed_at") - F.unix_timestamp(F.to_timestamp("date"))) / F.lit(3600.0)
+    return (
+        rows.filter(F.col("station_code").isNotNull())
+        .withColumn("_h", F.when(F.col("date").isNotNull(), hours))
+        .groupBy("station_code")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("source_file").alias("files"),
+            F.percentile_approx("_h", 0.5, 10_000).alias("median_delay_hours"),
+            F.max("_h").alias("max_delay_hours"),
+        )
+    )

@@ -45,3 +45,22 @@ def test_preview_rows_come_from_the_table(spark, test_data):
     table = Counter(tuple(r) for r in weather.typed_view(spark, data_dir).collect())
     for row, times in Counter(tuple(r) for r in shown).items():
         assert table[row] >= times
+
+
+def test_station_reporting_lag(spark, test_data):
+    data_dir = f"{test_data}/odd"
+    got = {r["station_code"]: r for r in weather.station_reporting_lag(spark, data_dir).collect()}
+    sql = f"""WITH {weather_sql.TYPED_WEATHER_SQL}
+    SELECT station_code, count(*) AS n, count(DISTINCT source_file) AS files,
+           list((epoch(landed_at) - epoch(CAST(date AS TIMESTAMP))) / 3600.0 ORDER BY
+                (epoch(landed_at) - epoch(CAST(date AS TIMESTAMP)))) FILTER (WHERE date IS NOT NULL) AS h
+    FROM typed WHERE station_code IS NOT NULL GROUP BY 1"""
+    _, rows = duckdb_rows(data_dir, sql)
+    assert set(got) == {r[0] for r in rows}
+    for code, n, n_files, hours in rows:
+        row = got[code]
+        assert (row["rows"], row["files"]) == (n, n_files)
+        if hours:
+            assert abs(row["max_delay_hours"] - hours[-1]) < 1e-6
+            ranks = [i + 1 for i, v in enumerate(hours) if abs(v - row["median_delay_hours"]) < 1e-6]
+            assert ranks and min(abs(r - 0.5 * len(hours)) for r in ranks) <= 0.01 * len(hours) + 1

@@ -30,3 +30,9 @@ def test_rejects_and_accepted_rows_add_up(spark, test_data):
     rejected = logistics.delivery_rejects(spark, data_dir).count()
     total = logistics.raw_deliveries(spark, data_dir).count()
     assert 0 < rejected < total
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_carrier_weather_exposure(spark, test_data, folder):
+    data_dir = f"{test_data}/{folder}"
+    assert_same_rows(logistics.carrier_weather_exposure(spark, data_dir), data_dir, logistics_sql.CARRIER_WEATHER_EXPOSURE_SQL)
