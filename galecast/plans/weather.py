@@ -97,13 +97,17 @@ def curate_monthly_averages(
 ) -> DataFrame:
     """Clean the typed rows, roll them up per station and month, and fully overwrite the monthly table.
 
-    Without `table_path` the table goes to a fresh folder of this run; `new_table` says that a given
-    path is such a fresh folder.
+    The rows the cleaning removes are written, with their reason, to a `rejected_rows` table beside the
+    monthly table so the drops can be logged. Without `table_path` both go to a fresh folder of this run;
+    `new_table` says that a given path is such a fresh folder.
     """
     typed = typed_columns(raw_weather(spark, data_dir), cleaning.MONTHLY_INPUT_COLUMNS)
     monthly = agg.monthly_averages(cleaning.clean_for_monthly(typed))
     path = table_path or f"{new_run_dir(spark, 'curate_monthly_averages')}/monthly_averages"
-    return overwrite_table(spark, monthly, path, new=new_table or table_path is None)
+    fresh = new_table or table_path is None
+    stored = overwrite_table(spark, monthly, path, new=fresh)
+    overwrite_table(spark, cleaning.rejected_rows(typed), f"{path.rstrip('/')}_rejected_rows", new=fresh)
+    return stored
 
 
 def rejected_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:

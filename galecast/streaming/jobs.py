@@ -6,8 +6,8 @@ folder, so stopping and restarting (or losing executors) neither loses nor repea
 * file sinks commit each micro-batch through their own metadata log, so readers see every committed row
   exactly once;
 * stateful aggregations keep their state in the checkpoint;
-* `foreachBatch` writers overwrite the partition of their own batch id, so a replayed batch replaces its
-  earlier attempt instead of adding to it.
+* `foreachBatch` writers append under their batch id and a fresh attempt id, and readers take one
+  attempt per batch id, so a replayed batch never counts twice.
 
 Runs use the `availableNow` trigger: process what has arrived, then stop; schedule them as often as
 fresh data is wanted. Each job also offers the reader of its final state.
@@ -49,20 +49,33 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _idempotent_batch_writer(path: str):
-    """foreachBatch function appending each micro-batch under its batch id, replacing a replayed one."""
+    """foreachBatch function appending each micro-batch under its batch id and a fresh attempt id.
+
+    A batch replayed after a restart lands under the same batch id with a new attempt id; readers take
+    one attempt per batch id, so a replay never counts twice and nothing has to be deleted.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        import uuid
+
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .withColumn("attempt", F.lit(uuid.uuid4().hex))
+            .write.mode("append")
+            .partitionBy("batch_id", "attempt")
             .parquet(path)
         )
 
     return write
 
 
+def read_batch_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by `_idempotent_batch_writer`, one attempt per batch id."""
+    updates = spark.read.parquet(path)
+    chosen = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return updates.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 # ---- postal daily ingest -------------------------------------------------------------------------
 
 
@@ -116,7 +129,7 @@ def daily_kpis_stream(spark: SparkSession, source: str, schema: T.StructType, ou
 
 
 def daily_kpis_current(spark: SparkSession, out: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = read_batch_updates(spark, f"{out}/updates")
     latest = latest_per_key(updates, ["date"], ["batch_id"])
     avg = F.round(F.col("temp_sum") / F.col("temp_count"), 1).cast("double")
     return latest.select("date", "observations", F.when(F.col("temp_count") > 0, avg).alias("avg_temp"), "late_rows")
@@ -138,7 +151,7 @@ def delivery_status_stream(spark: SparkSession, source: str, schema: T.StructTyp
 
 
 def delivery_status_current(spark: SparkSession, out: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out}/updates").drop("batch_id")
+    updates = read_batch_updates(spark, f"{out}/updates").drop("batch_id")
     latest = latest_per_key(updates, ["delivery_id"], ["exported_at", "status"])
     cols = [
         "delivery_id", "origin_postal_code", "destination_postal_code", "ship_date", "expected_delivery_date",

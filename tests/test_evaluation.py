@@ -59,6 +59,7 @@ class CountingModel:
 
 
 def test_classify_sends_each_distinct_text_once_and_isolates_failures(spark):
+    # Made-up condition phrases for the test, with repeats, an empty text and a null.
     texts = ["Rain", "Rain", "", "Snow", None, "Hail", "Fog", "Fog", "Odd"]
     df = spark.createDataFrame([(t,) for t in texts], "phrase string").repartition(3)
     counter = spark.sparkContext.accumulator(0)
