@@ -51,3 +51,24 @@ def read_table(spark: SparkSession, name: str, catalog: str | None = None, schem
 def change_batch(spark: SparkSession, rows, schema) -> DataFrame:
     """A small table of incoming rows, e.g. corrections to feed an upsert."""
     return spark.createDataFrame(rows, schema)
+
+
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Typed reading rows of every workbook in a folder, decoded in parallel by file.
+
+    Unreadable files give no rows; `galecast.operators.documents.workbook_errors` over
+    `decode_workbooks` lists them with the reason.
+    """
+    from galecast.operators import documents
+
+    files = read_binary_files(spark, path, glob).select("path", "content")
+    return documents.workbook_rows(documents.decode_workbooks(files))
+
+
+def read_documents(spark: SparkSession, path: str, decoder=None) -> DataFrame:
+    """Parsed documents (PDF, HTML, text) of every file in a folder, with a caller-supplied decoder."""
+    from galecast.operators import documents
+    from galecast.sources.decoders import default_decoder
+
+    files = read_binary_files(spark, path).select("path", "content")
+    return documents.parse_documents(files, decoder or default_decoder)

@@ -126,3 +126,15 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     with open(next((tmp_path / "csv").glob("part-*.csv")), encoding="utf-8") as fh:
         assert fh.readline().strip() == "station_code,month,avg_temperature,avg_wind_speed,avg_rain_lwe"
+
+
+def test_folder_readers(spark, tmp_path):
+    from tests.test_files import HEADER, _pdf, _xlsx
+
+    (tmp_path / "w.xlsx").write_bytes(_xlsx([HEADER, ["03000", "2023-04-20", 50.0, 3.0, "Rain"]]))
+    (tmp_path / "r.pdf").write_bytes(_pdf(["Line one", "Line two"]))
+    rows = readers.read_workbooks(spark, str(tmp_path)).collect()
+    assert [(r["row_number"], r["postal_code"], r["date"]) for r in rows] == [(2, "03000", dt.date(2023, 4, 20))]
+    docs = readers.read_documents(spark, str(tmp_path)).selectExpr("path", "to_json(parsed) j").collect()
+    pdf = [r["j"] for r in docs if r["path"].endswith("r.pdf")][0]
+    assert "Line one" in pdf and "Line two" in pdf
