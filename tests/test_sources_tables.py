@@ -138,3 +138,20 @@ def test_folder_readers(spark, tmp_path):
     docs = readers.read_documents(spark, str(tmp_path)).selectExpr("path", "to_json(parsed) j").collect()
     pdf = [r["j"] for r in docs if r["path"].endswith("r.pdf")][0]
     assert "Line one" in pdf and "Line two" in pdf
+
+
+def test_structure_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from galecast.functions.structure import flatten_struct, map_elements, variant_field
+
+    df = spark.createDataFrame([(1,)], "k int").select(
+        "k",
+        F.struct(F.lit("a").alias("x"), F.lit(2).alias("y")).alias("s"),
+        F.parse_json(F.lit('{"d": {"e": [{"c": "one"}, {"c": null}, {"c": "two"}]}}')).alias("v"),
+    )
+    flat = flatten_struct(df, "s")
+    assert flat.columns == ["k", "v", "x", "y"]
+    items = variant_field("v", "$.d.e", "array<variant>")
+    texts = map_elements(items, lambda x: F.try_variant_get(x, "$.c", "string"))
+    assert df.select(F.concat_ws("|", texts).alias("t")).collect()[0]["t"] == "one|two"
