@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -230,14 +231,13 @@ def register_structured_function(spark: SparkSession, name: str, build_prompt, f
 
     `build_prompt(*values) -> str | None` turns one row's arguments into a prompt (None: no call).
     """
-    import pandas as pd
-    from pyspark.sql.functions import PandasUDFType, pandas_udf
+    from pyspark.sql.functions import pandas_udf
 
     ship_package(spark)
     names = list(fields)
     ddl = "struct<" + ", ".join(f"{f}: string" for f in names) + ", error: string>"
 
-    def call(*cols):
+    def answer(cols) -> pd.DataFrame:
         prompts = [build_prompt(*vals) for vals in zip(*cols)]
         todo = sorted({p for p in prompts if p is not None})
         results = {}
@@ -255,5 +255,22 @@ def register_structured_function(spark: SparkSession, name: str, build_prompt, f
             rows.append({**{f: (values[f] if values else None) for f in names}, "error": err})
         return pd.DataFrame(rows, columns=[*names, "error"])
 
-    udf = pandas_udf(call, ddl, PandasUDFType.SCALAR)
-    spark.udf.register(name, udf.asNondeterministic())
+    arity = build_prompt.__code__.co_argcount
+    if arity == 1:
+
+        def call(a: pd.Series) -> pd.DataFrame:
+            return answer([a])
+
+    elif arity == 2:
+
+        def call(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+            return answer([a, b])
+
+    elif arity == 3:
+
+        def call(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.DataFrame:
+            return answer([a, b, c])
+
+    else:
+        raise ValueError("SQL model functions take one to three arguments")
+    spark.udf.register(name, pandas_udf(call, ddl).asNondeterministic())

@@ -26,6 +26,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the SparkContext a checkpoint folder under the shared root when none is set yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/galecast/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
