@@ -41,8 +41,18 @@ def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Run a query over what has arrived. `state_partitions` sizes the state of a stateful query when it
+    first starts; the checkpoint keeps that number for every later run."""
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+        try:
+            query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    else:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -102,7 +112,9 @@ def postal_daily_current(spark: SparkSession, out: str) -> DataFrame:
 LATE_AFTER_HOURS = 72
 
 
-def daily_kpis_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None) -> None:
+def daily_kpis_stream(
+    spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None, state_partitions=None
+) -> None:
     """Running per-date counts and mean temperature of rows arriving within three days of their date.
 
     A row is late when it lands more than 72 hours after its date's midnight (UTC); late rows are kept
@@ -125,7 +137,7 @@ def daily_kpis_stream(spark: SparkSession, source: str, schema: T.StructType, ou
         F.count(F.when(F.col("_late"), 1)).alias("late_rows"),
     )
     writer = state.writeStream.outputMode("update").foreachBatch(_idempotent_batch_writer(f"{out}/updates"))
-    _run(writer, f"{out}/_checkpoints/kpis")
+    _run(writer, f"{out}/_checkpoints/kpis", spark, state_partitions)
 
 
 def daily_kpis_current(spark: SparkSession, out: str) -> DataFrame:
@@ -138,7 +150,9 @@ def daily_kpis_current(spark: SparkSession, out: str) -> DataFrame:
 # ---- delivery status -------------------------------------------------------------------------------
 
 
-def delivery_status_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None) -> None:
+def delivery_status_stream(
+    spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None, state_partitions=None
+) -> None:
     """Keep the current state of every delivery: per id, the export with the latest time (ties to the
     larger status). The state is a running maximum in the checkpoint, so arrival order and restarts do
     not matter; each micro-batch upserts its changed deliveries under its batch id."""
@@ -147,7 +161,7 @@ def delivery_status_stream(spark: SparkSession, source: str, schema: T.StructTyp
     packed = F.struct("exported_at", "status", *rest)
     state = typed.groupBy("delivery_id").agg(F.max(packed).alias("s")).select("delivery_id", "s.*")
     writer = state.writeStream.outputMode("update").foreachBatch(_idempotent_batch_writer(f"{out}/updates"))
-    _run(writer, f"{out}/_checkpoints/status")
+    _run(writer, f"{out}/_checkpoints/status", spark, state_partitions)
 
 
 def delivery_status_current(spark: SparkSession, out: str) -> DataFrame:
@@ -195,7 +209,15 @@ def _first_alert(key, batches, state):
     )
 
 
-def heat_alerts_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, threshold_c: float = 30.0, files_per_batch=None) -> None:
+def heat_alerts_stream(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    out: str,
+    threshold_c: float = 30.0,
+    files_per_batch=None,
+    state_partitions=None,
+) -> None:
     """One alert per postal code and day, raised by the first hot version to arrive (earliest landed,
     then smallest file within a micro-batch). Alerted keys are kept in state, so a later cooler
     correction or a repeat never alerts again, also across restarts."""
@@ -218,7 +240,12 @@ def heat_alerts_stream(spark: SparkSession, source: str, schema: T.StructType, o
     alerts = hot.groupBy("postal_code", "date").applyInPandasWithState(
         _first_alert, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    _run(alerts.writeStream.format("parquet").outputMode("append").option("path", f"{out}/alerts"), f"{out}/_checkpoints/alerts")
+    _run(
+        alerts.writeStream.format("parquet").outputMode("append").option("path", f"{out}/alerts"),
+        f"{out}/_checkpoints/alerts",
+        spark,
+        state_partitions,
+    )
 
 
 def heat_alerts_current(spark: SparkSession, out: str) -> DataFrame:
