@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side (in rows) that is shipped whole to every task instead of being shuffled.
+SMALL_TABLE_ROWS = 10_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Mark a side for broadcast only after counting it (up to `max_rows` + 1 rows are looked at);
+    a larger side is left to a shuffle join, which adaptive execution may still broadcast at run time."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
