@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galecast.operators.series import latest_per_key
 from galecast.plans.weather import curate_monthly_averages
-from galecast.tables.merge import export_csv, merge_upsert, read_exported_csv
+from galecast.tables.merge import export_csv, read_exported_csv
 from galecast.tables.snapshots import SnapshotTable
 from galecast.workspace import new_run_dir, read_input
 
@@ -35,17 +35,45 @@ def batch_source(changes: DataFrame, batch_id: int) -> DataFrame:
 def apply_change_batches(spark: SparkSession, table: SnapshotTable, changes: DataFrame) -> DataFrame:
     """Upsert every change batch not yet recorded in the table history, one new version per batch.
 
-    A batch already in the history is skipped, so a stopped run resumes at the first unrecorded batch
-    and applies none twice.
+    The version after batch N holds, for each key, the values of the last change at or before N (or the
+    table's current values when no batch touched the key), so all pending versions are built in one job:
+    a window over each key's changes (at most one per batch, so a bounded group) finds how long each
+    value stays current, and the rows are written partitioned by version. The versions are recorded in
+    the history together at the end; a batch already recorded is skipped, so a stopped run resumes at the
+    first unrecorded batch and applies none twice.
     """
     done = {e["batch_id"] for e in table.entries() if e["operation"] == "MERGE"}
-    for _, batch_id in change_batches(changes):
-        if batch_id in done:
-            continue
-        merged = merge_upsert(
-            table.read(), batch_source(changes, batch_id), MONTHLY_KEYS, MONTHLY_MEASURES, check_unique=False
-        )
-        table.write(merged, "MERGE", batch_id)
+    pending = [b for _, b in change_batches(changes) if b not in done]
+    if not pending:
+        return table.read()
+    current = table.entries()[-1]["version"]
+    last = current + len(pending)
+    numbering = spark.createDataFrame(
+        [(b, current + i + 1) for i, b in enumerate(pending)], "batch_id bigint, version bigint"
+    )
+    keys, cols = list(MONTHLY_KEYS), [*MONTHLY_KEYS, *MONTHLY_MEASURES]
+    base = table.read().select(*cols)
+    keyed = F.col("station_code").isNotNull() & F.col("month").isNotNull()
+    rows = changes.filter(keyed).join(F.broadcast(numbering), "batch_id").select(
+        "station_code", F.col("month").cast("int").alias("month"), "change_id", *MONTHLY_MEASURES, "version"
+    )
+    per_batch = latest_per_key(rows, [*keys, "version"], ["change_id"]).drop("change_id")
+    events = base.filter(keyed).withColumn("version", F.lit(current).cast("bigint")).unionByName(per_batch)
+    following = F.lead("version").over(Window.partitionBy(*keys).orderBy("version"))
+    spans = events.withColumn("_until", F.coalesce(following - 1, F.lit(last)))
+    spans = spans.withColumn("_from", F.greatest(F.col("version"), F.lit(current + 1)))
+    versions = spans.filter(F.col("_until") >= F.col("_from")).select(
+        *cols, F.explode(F.sequence("_from", "_until")).alias("version")
+    )
+    unkeyed = base.filter(~keyed).select(*cols, F.explode(F.sequence(F.lit(current + 1), F.lit(last))).alias("version"))
+    firsts = events.groupBy(*keys).agg(F.min("version").alias("first")).groupBy("first").count().collect()
+    extra = base.filter(~keyed).count()
+    entries = []
+    for i, batch_id in enumerate(pending):
+        v = current + i + 1
+        count = extra + sum(r["count"] for r in firsts if r["first"] <= v)
+        entries.append((v, "MERGE", batch_id, count))
+    table.write_versions(versions.unionByName(unkeyed), entries)
     return table.read()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galecast.functions.parsing import quote_name
 from galecast.operators.series import latest_per_key
 from galecast.tables.snapshots import SnapshotTable
 
@@ -23,27 +24,26 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys, update_cols, check_
     """
     keys = list(keys)
     update_cols = list(update_cols)
-    types = {f.name: f.dataType for f in target.schema.fields}
-    src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in keys + update_cols])
-    src = src.filter(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)) if keys else src
+    types = {f.name: f.dataType.simpleString() for f in target.schema.fields}
+    q = quote_name
+    src = source.selectExpr(*[f"CAST({q(c)} AS {types[c]}) AS {q('_s_' + c)}" for c in keys + update_cols])
+    src = src.filter(" AND ".join(f"{q('_s_' + k)} IS NOT NULL" for k in keys)) if keys else src
     if check_unique:
-        dup = src.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
+        dup = src.groupBy(*[f"_s_{k}" for k in keys]).count().filter(F.col("count") > 1).limit(1).count()
         if dup:
             raise DuplicateSourceKey(f"merge source repeats a key of {keys}")
     t = target.withColumn("_t", F.lit(True))
-    s = src.select(*[F.col(c).alias(f"_s_{c}") for c in keys + update_cols]).withColumn("_s", F.lit(True))
-    cond = [F.col(k) == F.col(f"_s_{k}") for k in keys]
-    joined = t.join(s, cond, "full_outer")
-    in_source = F.col("_s").isNotNull()
+    s = src.withColumn("_s", F.lit(True))
+    cond = F.expr(" AND ".join(f"{q(k)} = {q('_s_' + k)}" for k in keys))
     out = []
     for c in target.columns:
         if c in keys:
-            out.append(F.when(F.col("_t").isNotNull(), F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
+            out.append(f"CASE WHEN _t IS NOT NULL THEN {q(c)} ELSE {q('_s_' + c)} END AS {q(c)}")
         elif c in update_cols:
-            out.append(F.when(in_source, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
+            out.append(f"CASE WHEN _s IS NOT NULL THEN {q('_s_' + c)} ELSE {q(c)} END AS {q(c)}")
         else:
-            out.append(F.when(F.col("_t").isNotNull(), F.col(c)).alias(c))
-    return joined.select(*out)
+            out.append(f"CASE WHEN _t IS NOT NULL THEN {q(c)} END AS {q(c)}")
+    return t.join(s, cond, "full_outer").selectExpr(*out)
 
 
 def merge_latest(spark: SparkSession, table: SnapshotTable, rows: DataFrame, keys, order_cols, operation="MERGE", batch_id=None) -> DataFrame:
