@@ -25,17 +25,18 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_cell_quality(spark: SparkSession, data_dir: str, max_invalid_share: float = DEFAULT_MAX_INVALID_SHARE) -> DataFrame:
-    """Null, blank, unreadable and valid cells per numeric or date column; written as a report, and
-    columns above the caller's unreadable share are flagged in a second table and the log."""
+    """Null, blank, unreadable and valid cells per numeric or date column, written as a report.
+
+    Columns whose unreadable share exceeds the caller's threshold are flagged in the log; the report has
+    one row per column, so reading the flags back is bounded by the column count.
+    """
     raw = spread_rows(raw_weather(spark, data_dir))
     typed = {c: weather_column_type(c.lower()) for c in weather_source_columns(raw)}
     report = profiling.cell_quality(raw, {c: t for c, t in typed.items() if t in ("double", "date")})
-    run = new_run_dir(spark, "weather_cell_quality")
-    stored = overwrite_table(spark, report, f"{run}/cell_quality", new=True)
-    flagged = overwrite_table(spark, profiling.flag_invalid_columns(stored, max_invalid_share), f"{run}/flagged_columns", new=True)
-    names = [r["column_name"] for r in flagged.select("column_name").collect()]
-    if names:
-        log.warning("columns with more than %.2f%% unreadable cells: %s", 100 * max_invalid_share, sorted(names))
+    stored = overwrite_table(spark, report, f"{new_run_dir(spark, 'weather_cell_quality')}/cell_quality", new=True)
+    flagged = sorted(r["column_name"] for r in profiling.flag_invalid_columns(stored, max_invalid_share).collect())
+    if flagged:
+        log.warning("columns with more than %.2f%% unreadable cells: %s", 100 * max_invalid_share, flagged)
     return stored
 
 
