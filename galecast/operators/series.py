@@ -18,7 +18,8 @@ def latest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
     """One row per key: the row with the largest `order_cols` (compared in order).
 
     Rows tied on every ordering column are expected to be copies; the remaining columns break any
-    residual tie deterministically.
+    residual tie deterministically. Spark plans this as a sort-based aggregation (struct buffers do not
+    fit hash-aggregate buffers) that still combines rows map-side before the shuffle.
     """
     keys = list(keys)
     order_cols = list(order_cols)
