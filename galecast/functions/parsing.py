@@ -34,6 +34,7 @@ def sql_string(text: str) -> str:
 
 
 def quote_name(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 

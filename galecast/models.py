@@ -26,6 +26,7 @@ _JUDGE = re.compile(r"Text: (.*)\nPredicted: (.*)\n", re.S)
 
 
 def weather_category(text: str) -> str:
+    """The first weather category whose keywords occur in the text (most severe first); Cloudy otherwise."""
     lower = (text or "").lower()
     for label, words in WEATHER_KEYWORDS:
         if any(w in lower for w in words):

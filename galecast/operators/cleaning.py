@@ -25,6 +25,7 @@ EXCLUDED_STATIONS = ("NYCG",)
 
 
 def select_columns(df: DataFrame, cols=MONTHLY_INPUT_COLUMNS) -> DataFrame:
+    """Keep the columns the monthly roll-up works on."""
     return df.select(*cols)
 
 

@@ -111,6 +111,7 @@ def accuracy_gate(metrics: DataFrame, threshold: float, on_fail: str = "alert")
 
 
 def judge_prompt(text, predicted):
+    """The prompt asking a judge model whether a predicted category fits the text."""
     return F.concat(
         F.lit("Judge a weather classification.\nText: "),
         text,

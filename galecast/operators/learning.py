@@ -44,6 +44,7 @@ def classifier_pipeline(num_features: int = 1 << 14, smoothing: float = 0.2) ->
 
 
 def train_classifier(labelled: DataFrame) -> PipelineModel:
+    """Fit the phrase classifier on labelled rows (`text`, `category`)."""
     return classifier_pipeline().fit(labelled)
 
 
@@ -56,6 +57,7 @@ def predict_categories(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def held_out_accuracy(model: PipelineModel, held: DataFrame) -> float | None:
+    """Share of held-out rows whose prediction equals their category."""
     scored = predict_categories(model, held.withColumnRenamed("category", "truth"))
     row = scored.agg(F.avg((F.col("predicted_category") == F.col("truth")).cast("double")).alias("a")).collect()[0]
     return row["a"]

@@ -41,6 +41,7 @@ def null_key_rows(df: DataFrame, keys) -> DataFrame:
 
 
 def with_key(df: DataFrame, keys) -> DataFrame:
+    """Rows with every key column present."""
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()

@@ -15,10 +15,12 @@ DEFAULT_ACCURACY_THRESHOLD = 0.8
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged model calls."""
     return read_input(spark, data_dir, "model_runs")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand labels of condition phrases."""
     return read_input(spark, data_dir, "condition_labels")
 
 
@@ -29,23 +31,28 @@ def benchmark_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision and recall of logged classifications per prompt version and label."""
     pairs = evaluation.labelled_predictions(runs(spark, data_dir), labels(spark, data_dir))
     return evaluation.classification_metrics(pairs)
 
 
 def judge_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged judge answers on classification calls, normalised to Correct, Incorrect or null."""
     return evaluation.judge_verdicts(runs(spark, data_dir))
 
 
 def agreement_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of classifications the judge accepts, per run date and prompt version."""
     return evaluation.agreement_over_time(evaluation.judge_verdicts(runs(spark, data_dir)))
 
 
 def accuracy_gate(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_ACCURACY_THRESHOLD, on_fail: str = "alert") -> DataFrame:
+    """Each prompt version's accuracy against a threshold; failing versions raise or alert."""
     return evaluation.accuracy_gate(classification_metrics(spark, data_dir), threshold, on_fail)
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed members of logged structured replies, with a status telling malformed from empty."""
     return evaluation.parse_model_replies(runs(spark, data_dir))
 
 

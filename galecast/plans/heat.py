@@ -27,6 +27,7 @@ def joined_rows(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
 
 
 def station_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurement rows with the coordinates of one location of their station."""
     joined = joined_rows(spark, data_dir)
     return joined.select(*stations.MEASUREMENT_VIEW_COLUMNS, *stations.LOCATION_COLUMNS)
 
@@ -44,26 +45,31 @@ def heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heat_summary_raleigh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat report restricted to hot rows within 100 km of Raleigh."""
     lat, lon, metres = RALEIGH
     hot = stations.hot_rows(joined_rows(spark, data_dir, JOINED_EXTRA))
     return stations.heat_summary(stations.filter_within_radius(hot, lat, lon, metres))
 
 
 def climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature and wind per station, its coordinates and month number."""
     return stations.climate_summary(joined_rows(spark, data_dir))
 
 
 def climate_summary_seattle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly climate summary of stations within 200 km of Seattle."""
     lat, lon, metres = SEATTLE
     return stations.filter_within_radius(stations.climate_summary(joined_rows(spark, data_dir)), lat, lon, metres)
 
 
 def stations_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station locations within 100 km of Raleigh, with their distance in metres."""
     lat, lon, metres = RALEIGH
     dim = stations.station_dimension(typed_columns(raw_weather(spark, data_dir), stations.STATION_COLUMNS))
     return stations.stations_within_radius(dim, lat, lon, metres)
 
 
 def station_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations with more than one location row, which would multiply joined rows."""
     dim = stations.station_dimension(typed_columns(raw_weather(spark, data_dir), stations.STATION_COLUMNS))
     return stations.station_location_conflicts(dim)

@@ -4,6 +4,7 @@ from galecast.plans.weather_sql import TYPED_WEATHER_SQL
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL text of the great-circle distance in metres (null when a coordinate is null)."""
     a = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)"

@@ -13,10 +13,12 @@ from galecast.workspace import new_run_dir, read_input
 
 
 def raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed delivery exports."""
     return read_input(spark, data_dir, "delivery_raw")
 
 
 def limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed package weather limits."""
     return typed_limits(read_input(spark, data_dir, "package_limits_raw"))
 
 
@@ -40,20 +42,24 @@ def risked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery row with the package limits its destination weather breaches and a risk class."""
     return risked_deliveries(spark, data_dir).select(
         "delivery_id", "destination_postal_code", "expected_delivery_date", "package_type", "breaches", "risk"
     )
 
 
 def delay_by_weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, completed deliveries and mean delay in days per weather risk class."""
     return deliveries.delay_by_risk(risked_deliveries(spark, data_dir))
 
 
 def risk_deliveries_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, those at risk and those of unknown risk per expected date and package type."""
     return deliveries.risk_by_day(risked_deliveries(spark, data_dir))
 
 
 def carrier_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered and on-time counts and the on-time rate per carrier and expected month."""
     current = deliveries.current_deliveries(typed_deliveries(raw_deliveries(spark, data_dir), keep_exported_at=True))
     return deliveries.on_time_rate(current)
 

@@ -41,6 +41,7 @@ def weather_cell_quality(spark: SparkSession, data_dir: str, max_invalid_share:
 
 
 def approx_top_conditions(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """The eight most frequent short phrases with estimated counts, from one bounded-memory pass."""
     phrases = typed_columns(raw_weather(spark, data_dir), ["phrase_short"])
     top = profiling.approx_top_values(phrases, "phrase_short", k)
     return top.select(F.col("value").alias("weather_condition"), F.col("estimated_count").cast("bigint"))

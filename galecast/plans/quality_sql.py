@@ -19,6 +19,7 @@ def profile_columns_sql(columns: dict[str, str]) -> str:
 
 
 def cell_quality_sql(columns: dict[str, str]) -> str:
+    """Cell-quality rows for the given raw columns (name -> 'double' | 'date')."""
     parts = []
     for name, kind in columns.items():
         if kind == "double":

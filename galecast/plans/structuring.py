@@ -26,6 +26,7 @@ DEFAULT_MODEL = KeywordModel()
 
 
 def phrases(spark: SparkSession, data_dir: str, column: str = "phrase_long") -> DataFrame:
+    """One typed phrase column of the landed weather rows."""
     return typed_columns(raw_weather(spark, data_dir), [column])
 
 
@@ -37,21 +38,25 @@ def classify_conditions(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL)
 
 
 def event_suitability(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:
+    """One outdoor-event class per distinct long phrase, chosen by the model."""
     out = inference.classify_text(phrases(spark, data_dir), "phrase_long", EVENT_CLASSES, model)
     return out.select(F.col("input").alias("phrase_long"), F.col("label").alias("event_class"), "error")
 
 
 def extract_condition_fields(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:
+    """Precipitation type, sky condition and solar intensity per distinct long phrase."""
     out = inference.extract_fields(phrases(spark, data_dir), "phrase_long", WEATHER_FIELDS, model)
     return out.select(F.col("input").alias("phrase_long"), *WEATHER_FIELDS, "error")
 
 
 def event_fields(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:
+    """Recommended clothing, outdoor risk and best activity per distinct long phrase."""
     out = inference.extract_fields(phrases(spark, data_dir), "phrase_long", EVENT_FIELDS, model)
     return out.select(F.col("input").alias("phrase_long"), *EVENT_FIELDS, "error")
 
 
 def condition_prompt(phrase):
+    """The free-form prompt built from a condition phrase."""
     return F.concat(F.lit("Describe in one sentence what this weather means for a delivery driver: "), phrase)
 
 
@@ -75,10 +80,12 @@ ADVICE_PROMPT = (
 
 
 def flight_prompt_text(phrase):
+    """The flight-suitability prompt for one phrase (None: no call)."""
     return None if phrase is None else FLIGHT_PROMPT.format(phrase=phrase)
 
 
 def advice_prompt_text(phrase, temperature, wind):
+    """The wedding-advice prompt for one row; None when any value is missing, so no prompt says 'null'."""
     if phrase is None or temperature is None or wind is None:
         return None
     return ADVICE_PROMPT.format(phrase=phrase, temperature=temperature, wind=wind)

@@ -25,6 +25,7 @@ EXAMPLE_MEMBER = "user007@example.org"
 
 
 def raw_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed weather rows, every value still text."""
     return read_input(spark, data_dir, RAW_WEATHER)
 
 
@@ -135,11 +136,13 @@ def monthly_avg_view(spark: SparkSession, data_dir: str, name: str = "monthly_av
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures: rows, distinct postal codes and one-decimal means."""
     cols = ["postal_code", "temperature_avg", "precipitation_probability", "humidity_relative_avg", "wind_speed_avg"]
     return agg.summary_kpis(typed_columns(raw_weather(spark, data_dir), cols))
 
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-decimal daily means of temperature, highs, lows, precipitation, humidity and wind."""
     cols = [
         "date",
         "temperature_avg",
@@ -153,31 +156,38 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight most frequent short condition phrases."""
     return agg.top_conditions(typed_columns(raw_weather(spark, data_dir), ["phrase_short"]))
 
 
 def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-day means per whole-degree cell with more than twenty rows."""
     cols = ["date", "latitude", "longitude", "temperature_avg", "precipitation_probability"]
     return agg.temperature_grid(typed_columns(raw_weather(spark, data_dir), cols))
 
 
 def metric_view_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature by day, week and calendar month."""
     return agg.metric_by_grains(typed_columns(raw_weather(spark, data_dir), ["date", "temperature_avg"]))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per postal code, its reporting span and the days missing within it."""
     return agg.coverage_gaps(typed_columns(raw_weather(spark, data_dir), ["postal_code", "date"]))
 
 
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, its date span, arrival time and delay in whole hours."""
     return agg.late_landings(typed_columns(raw_weather(spark, data_dir), ["date", "source_file", "landed_at"]))
 
 
 def approx_unique_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the number of distinct postal codes."""
     return agg.approx_unique_locations(typed_columns(raw_weather(spark, data_dir), ["postal_code"]))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of mean temperature per calendar month."""
     return agg.approx_monthly_quantiles(typed_columns(raw_weather(spark, data_dir), ["date", "temperature_avg"]))
 
 

@@ -9,6 +9,7 @@ NUMBER_TEXT = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*"
 
 
 def number_sql(col: str) -> str:
+    """SQL text (for the cross-checking engine) of the number rule."""
     return (
         f"CASE WHEN regexp_full_match({col}, '{NUMBER_TEXT}') "
         f"THEN CAST(regexp_extract({col}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AS DOUBLE) END"
@@ -16,6 +17,7 @@ def number_sql(col: str) -> str:
 
 
 def date_sql(col: str) -> str:
+    """SQL text (for the cross-checking engine) of the date rule."""
     return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE) END"
 
 

@@ -141,6 +141,7 @@ def daily_kpis_stream(
 
 
 def daily_kpis_current(spark: SparkSession, out: str) -> DataFrame:
+    """The per-date figures as of the last committed micro-batch."""
     updates = read_batch_updates(spark, f"{out}/updates")
     latest = latest_per_key(updates, ["date"], ["batch_id"])
     avg = F.round(F.col("temp_sum") / F.col("temp_count"), 1).cast("double")
@@ -165,6 +166,7 @@ def delivery_status_stream(
 
 
 def delivery_status_current(spark: SparkSession, out: str) -> DataFrame:
+    """The current state of every delivery."""
     updates = read_batch_updates(spark, f"{out}/updates").drop("batch_id")
     latest = latest_per_key(updates, ["delivery_id"], ["exported_at", "status"])
     cols = [
@@ -249,6 +251,7 @@ def heat_alerts_stream(
 
 
 def heat_alerts_current(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert raised so far."""
     return spark.read.parquet(f"{out}/alerts")
 
 
@@ -268,10 +271,12 @@ def parse_files_stream(spark: SparkSession, source: str, schema: T.StructType, o
 
 
 def parsed_files_current(spark: SparkSession, out: str) -> DataFrame:
+    """Every decoded file with its parsed value."""
     rows = spark.read.parquet(f"{out}/parsed")
     return rows.select("path", F.parse_json("parsed_json").alias("parsed"))
 
 
 def parse_failures(spark: SparkSession, out: str) -> DataFrame:
+    """Files the decoder could not read, with their error."""
     return spark.read.parquet(f"{out}/parsed").filter(F.col("error_status").isNotNull()).select("path", "error_status")
 
