@@ -89,24 +89,44 @@ def read_batch_updates(spark: SparkSession, path: str) -> DataFrame:
 # ---- postal daily ingest -------------------------------------------------------------------------
 
 
-def ingest_postal_daily_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None) -> None:
-    """Append every arriving weather row, typed, to the table history; rows without a postal code or a
-    valid date go, as raw text, to quarantine. Each input row lands in exactly one of the two."""
+def ingest_postal_daily_stream(
+    spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None, state_partitions=None
+) -> None:
+    """Keep the curated postal daily table current as weather rows arrive.
+
+    Three queries share the arriving files: every typed row is appended to the table history; rows
+    without a postal code or a valid date go, as raw text, to quarantine (each input row lands in
+    exactly one of the two); and the latest landed version of every postal-code day is kept in the
+    stream state, each micro-batch upserting the days it changed into the current table.
+    """
     raw = read_arrivals(spark, source, schema, files_per_batch)
     key_ok = F.expr(f"{typed_value_sql(raw, 'postal_code')} IS NOT NULL AND ({typed_value_sql(raw, 'date')}) IS NOT NULL")
     typed = typed_weather(raw.filter(key_ok), keep_landing=True)
     _run(typed.writeStream.format("parquet").option("path", f"{out}/history"), f"{out}/_checkpoints/history")
     quarantined = raw.filter(~key_ok)
     _run(quarantined.writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{out}/_checkpoints/quarantine")
+    rest = [c for c in typed.columns if c not in ("postal_code", "date", "landed_at", "source_file")]
+    packed = F.struct("landed_at", "source_file", *rest)
+    latest = typed.groupBy("postal_code", "date").agg(F.max(packed).alias("s")).select("postal_code", "date", "s.*")
+    writer = latest.writeStream.outputMode("update").foreachBatch(_idempotent_batch_writer(f"{out}/current"))
+    _run(writer, f"{out}/_checkpoints/current", spark, state_partitions)
 
 
 def postal_daily_current(spark: SparkSession, out: str) -> DataFrame:
-    """The curated table: per postal code and day, the version landed last (ties: larger file name)."""
-    history = spark.read.parquet(f"{out}/history")
-    latest = latest_per_key(history, ["postal_code", "date"], ["landed_at", "source_file"])
+    """The curated table: per postal code and day, the version landed last (ties: larger file name).
+
+    Each key's newest upsert is its current row, because the state only ever moves to later versions.
+    """
+    upserts = read_batch_updates(spark, f"{out}/current")
+    latest = latest_per_key(upserts, ["postal_code", "date"], ["batch_id"])
     return latest.select(*WEATHER_VIEW_COLUMNS, *LANDING_COLUMNS)
 
 
+def postal_daily_history(spark: SparkSession, out: str) -> DataFrame:
+    """Every arrived row with a key, typed, as appended."""
+    return spark.read.parquet(f"{out}/history")
+
+
 # ---- daily KPIs of on-time rows --------------------------------------------------------------------
 
 LATE_AFTER_HOURS = 72
