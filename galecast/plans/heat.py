@@ -11,7 +11,7 @@ from galecast.plans.weather import raw_weather
 from galecast.tables.snapshots import overwrite_table
 from galecast.workspace import new_run_dir
 
-# Points the reference reports are centred on: (latitude, longitude, radius in metres).
+# Points the regional heat and climate reports are centred on: (latitude, longitude, radius in metres).
 RALEIGH = (35.7796, -78.6382, 100_000.0)
 SEATTLE = (47.6061, -122.3328, 200_000.0)
 

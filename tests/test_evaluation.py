@@ -1,4 +1,4 @@
-"""Evaluation jobs against DuckDB, and the inference jobs' contract with a fake model."""
+"""Evaluation jobs against DuckDB, and the inference jobs' guarantees checked with a fake model."""
 
 from __future__ import annotations
 
