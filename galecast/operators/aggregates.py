@@ -139,7 +139,8 @@ def late_landings(typed_with_landing: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.max("landed_at").alias("landed_at"),
     )
-    seconds = F.unix_timestamp("landed_at") - F.unix_timestamp(F.to_timestamp("first_date"))
+    # Midnight UTC of the first date, in epoch seconds, whatever the session time zone.
+    seconds = F.unix_seconds("landed_at") - F.unix_date("first_date").cast("bigint") * F.lit(86400)
     return agg.withColumn("delay_hours", F.floor(seconds / F.lit(3600)).cast("bigint"))
 
 

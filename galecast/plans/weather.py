@@ -199,7 +199,7 @@ def station_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     never holds its values in one task.
     """
     rows = typed_columns(raw_weather(spark, data_dir), ["station_code", "date", "source_file", "landed_at"])
-    hours = (F.unix_timestamp("landed_at") - F.unix_timestamp(F.to_timestamp("date"))) / F.lit(3600.0)
+    hours = (F.unix_seconds("landed_at") - F.unix_date("date").cast("bigint") * F.lit(86400)) / F.lit(3600.0)
     return (
         rows.filter(F.col("station_code").isNotNull())
         .withColumn("_h", F.when(F.col("date").isNotNull(), hours))

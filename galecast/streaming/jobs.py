@@ -145,7 +145,8 @@ def daily_kpis_stream(
     rows = raw.selectExpr(
         "*", f"{typed_value_sql(raw, 'date')} AS _date", f"{typed_value_sql(raw, 'temperature_avg')} AS _temp"
     ).filter(F.col("_date").isNotNull())
-    deadline = F.to_timestamp(F.col("_date")) + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    # Midnight UTC of the row's date plus the allowance, whatever the session time zone.
+    deadline = F.timestamp_seconds(F.unix_date("_date").cast("bigint") * 86400 + LATE_AFTER_HOURS * 3600)
     flagged = rows.withColumn("_late", F.col("landed_at") > deadline)
     late_rows = flagged.filter(F.col("_late")).drop("_late", "_date", "_temp")
     _run(late_rows.writeStream.format("parquet").option("path", f"{out}/late_rows"), f"{out}/_checkpoints/late_rows")
