@@ -30,9 +30,16 @@ def phrases(spark: SparkSession, data_dir: str, column: str = "phrase_long") ->
     return typed_columns(raw_weather(spark, data_dir), [column])
 
 
-def classify_conditions(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:
-    """One weather category per distinct long phrase; labels are stored so no phrase is sent twice."""
-    store = SnapshotTable(spark, f"{new_run_dir(spark, 'classify_conditions')}/condition_labels", new=True)
+def classify_conditions(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL, store_path: str | None = None) -> DataFrame:
+    """One weather category per distinct long phrase; labels are stored so no phrase is sent twice.
+
+    Pass `store_path` to keep the labels between runs (for one model): later runs send only phrases the
+    store has never seen. Without it the store lives in this run's folder.
+    """
+    if store_path:
+        store = SnapshotTable(spark, store_path)
+    else:
+        store = SnapshotTable(spark, f"{new_run_dir(spark, 'classify_conditions')}/condition_labels", new=True)
     out = inference.classify_text(phrases(spark, data_dir), "phrase_long", WEATHER_CATEGORIES, model, store)
     return out.select(F.col("input").alias("phrase_long"), F.col("label").alias("weather_category"), "error")
 

@@ -111,3 +111,14 @@ def test_structuring_jobs_shapes(spark, test_data):
     same = spark.sql("SELECT flight_suitability('Sunny') AS r").collect()[0]["r"]
     if job:
         assert (same["suitability"], same["reason"]) == (job[0]["suitability"], job[0]["reason"])
+
+
+def test_classify_conditions_reuses_a_persistent_store(spark, test_data, tmp_path):
+    counter = spark.sparkContext.accumulator(0)
+    model = CountingModel(counter)
+    store = str(tmp_path / "labels")
+    first = structuring.classify_conditions(spark, f"{test_data}/sf0.001", model, store_path=store).count()
+    sent = counter.value
+    assert sent == first
+    again = structuring.classify_conditions(spark, f"{test_data}/sf0.001", model, store_path=store).count()
+    assert again == first and counter.value == sent
