@@ -52,3 +52,14 @@ def test_report_order(spark, sf_small):
     assert rows == sorted(rows, key=lambda r: (-r[0], r[1]))
     counts = [r["obs_count"] for r in weather.temperature_grid(spark, sf_small).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_command_line_finds_jobs():
+    import pytest
+
+    from galecast.__main__ import find_job
+
+    assert find_job("summary_kpis") is weather.summary_kpis
+    assert find_job("heat.climate_summary") is heat.climate_summary
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
