@@ -93,3 +93,25 @@ def test_number_rule_accepts_exactly_plain_decimals(spark, values):
             assert value is not None and math.isclose(value, float(text.strip()), rel_tol=0, abs_tol=0), text
         else:
             assert value is None, text
+
+
+globe = st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180)), min_size=2, max_size=40)
+
+
+@SETTINGS
+@given(pts=globe, radius=st.sampled_from([1_000.0, 50_000.0, 700_000.0, 3_000_000.0]))
+def test_grid_pairs_equal_brute_force_anywhere(spark, pts, radius):
+    from galecast.operators.proximity import pairs_within
+
+    rows = [(f"p{i:02d}", la, lo) for i, (la, lo) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "k string, latitude double, longitude double")
+    got = {(r["k"], r["o"]) for r in pairs_within(df, df.withColumnRenamed("k", "o"), radius, "k", "o").collect()}
+
+    def dist(a, b):
+        la1, lo1, la2, lo2 = map(math.radians, (a[1], a[2], b[1], b[2]))
+        h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin((lo2 - lo1) / 2) ** 2
+        return 2 * 6_371_008.8 * math.asin(math.sqrt(min(1.0, max(0.0, h))))
+
+    want = {(a[0], b[0]) for a in rows for b in rows if dist(a, b) <= radius}
+    near_edge = {(a[0], b[0]) for a in rows for b in rows if abs(dist(a, b) - radius) < 1e-6}
+    assert got - near_edge == want - near_edge
