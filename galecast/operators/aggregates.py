@@ -95,20 +95,28 @@ def top_conditions(typed: DataFrame, k: int = 8) -> DataFrame:
     )
 
 
-def metric_by_grains(typed: DataFrame, measure: str = "temperature_avg", name: str = "avg_temperature") -> DataFrame:
-    """One measure defined once and answered by day, week (starting Monday) and calendar month.
+GRAIN_UNITS = {"day": None, "week": "week", "month": "month", "quarter": "quarter", "year": "year"}
 
-    The three grains come from one scan: each row is expanded to its three period starts and the result
-    aggregated once.
+
+def metric_by_grains(
+    typed: DataFrame,
+    measure: str = "temperature_avg",
+    name: str = "avg_temperature",
+    grains=("day", "week", "month"),
+) -> DataFrame:
+    """One measure defined once and answered by several calendar grains (weeks start on Monday).
+
+    All grains come from one scan: each row is expanded to one period start per grain and the result is
+    aggregated once, so adding a grain adds rows, not jobs.
     """
     dated = typed.filter(F.col("date").isNotNull()).select("date", measure)
-    periods = F.array(
-        F.struct(F.lit("day").alias("grain"), F.col("date").alias("period_start")),
-        F.struct(F.lit("week").alias("grain"), F.to_date(F.date_trunc("week", "date")).alias("period_start")),
-        F.struct(F.lit("month").alias("grain"), F.to_date(F.date_trunc("month", "date")).alias("period_start")),
-    )
+    periods = []
+    for grain in grains:
+        unit = GRAIN_UNITS[grain]
+        start = F.col("date") if unit is None else F.to_date(F.date_trunc(unit, "date"))
+        periods.append(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")))
     return (
-        dated.select(F.inline(periods), measure)
+        dated.select(F.inline(F.array(*periods)), measure)
         .groupBy("grain", "period_start")
         .agg(F.avg(measure).alias(name), F.count(F.lit(1)).alias("observations"))
     )
