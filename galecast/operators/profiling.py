@@ -25,13 +25,16 @@ def _type_name(dt) -> str:
     return dt.simpleString()
 
 
-def profile_table(df: DataFrame) -> DataFrame:
-    """Per column: type, rows, nulls, exact distinct non-null values, and smallest and largest values.
+def profile_table(df: DataFrame, approximate: bool = False, relative_error: float = 0.02) -> DataFrame:
+    """Per column: type, rows, nulls, distinct non-null values, and smallest and largest values.
 
-    The table is unpivoted to (column, value) pairs once; a first aggregation removes repeated values
-    map-side, a second one summarises each column. Numbers compare as numbers, text by code point and
-    dates as 'YYYY-MM-DD'.
+    Exact by default: the table is unpivoted to (column, value) pairs once; a first aggregation removes
+    repeated values map-side, a second one summarises each column. With `approximate=True` all columns
+    are summarised in one aggregation pass and distinct counts are HyperLogLog estimates. Numbers
+    compare as numbers, text by code point and dates as 'YYYY-MM-DD'.
     """
+    if approximate:
+        return _profile_approximate(df, relative_error)
     items = []
     for f in df.schema.fields:
         name = quote_name(f.name)
@@ -53,6 +56,42 @@ def profile_table(df: DataFrame) -> DataFrame:
     )
 
 
+def _profile_approximate(df: DataFrame, relative_error: float) -> DataFrame:
+    aggs = ["count(1) AS n"]
+    rows = []
+    for i, f in enumerate(df.schema.fields):
+        name = quote_name(f.name)
+        kind = _type_name(f.dataType)
+        value = f"CAST({name} AS DOUBLE)" if kind == "double" else f"CAST({name} AS STRING)"
+        aggs += [
+            f"count({name}) AS c{i}",
+            f"approx_count_distinct({name}, {relative_error}) AS d{i}",
+            f"min({value}) AS lo{i}",
+            f"max({value}) AS hi{i}",
+        ]
+        if kind == "double":
+            rows.append(f"{sql_string(f.name)}, {sql_string(kind)}, c{i}, d{i}, lo{i}, hi{i}, CAST(NULL AS STRING), CAST(NULL AS STRING)")
+        else:
+            rows.append(f"{sql_string(f.name)}, {sql_string(kind)}, c{i}, d{i}, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), lo{i}, hi{i}")
+    wide = df.selectExpr(*aggs)
+    long = wide.selectExpr(
+        "n",
+        f"stack({len(rows)}, {', '.join(rows)}) AS (column_name, data_type, non_null, distinct_count, "
+        "min_number, max_number, min_text, max_text)",
+    )
+    return long.select(
+        "column_name",
+        "data_type",
+        F.col("n").alias("row_count"),
+        (F.col("n") - F.col("non_null")).alias("null_count"),
+        "distinct_count",
+        "min_number",
+        "max_number",
+        "min_text",
+        "max_text",
+    )
+
+
 def cell_quality(raw: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Per raw text column: null, blank, unreadable and valid cells under its typing rule.
 

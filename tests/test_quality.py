@@ -67,3 +67,18 @@ def test_infer_types(spark):
     )
     out = profiling.infer_types(df)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "date", "bigint", "string"]
+
+
+def test_approximate_profile_is_close(spark, test_data):
+    from galecast.operators.typing import typed_weather
+    from galecast.plans.weather import raw_weather
+
+    typed = typed_weather(raw_weather(spark, f"{test_data}/sf0.01"))
+    exact = {r["column_name"]: r for r in profiling.profile_table(typed).collect()}
+    approx = {r["column_name"]: r for r in profiling.profile_table(typed, approximate=True).collect()}
+    assert set(exact) == set(approx)
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a["row_count"], a["null_count"], a["min_number"], a["max_number"], a["min_text"], a["max_text"]) == (
+            e["row_count"], e["null_count"], e["min_number"], e["max_number"], e["min_text"], e["max_text"])
+        assert abs(a["distinct_count"] - e["distinct_count"]) <= max(2, 0.1 * e["distinct_count"])
