@@ -37,6 +37,24 @@ def weather_category(text: str) -> str:
 class KeywordModel:
     """Deterministic keyword and template answers standing in for a hosted model."""
 
+    def classify_expression(self, text, labels):
+        """The same classification as `classify`, as a native Column expression (no Python workers)."""
+        from pyspark.sql import functions as F
+
+        lower = F.lower(text)
+        chosen = None
+        for category, words in WEATHER_KEYWORDS:
+            hit = None
+            for w in words:
+                c = lower.contains(w)
+                hit = c if hit is None else hit | c
+            target = category if category in labels else EVENT_BY_WEATHER[category]
+            target = target if target in labels else labels[0]
+            chosen = F.when(hit, F.lit(target)) if chosen is None else chosen.when(hit, F.lit(target))
+        fallback = "Cloudy" if "Cloudy" in labels else EVENT_BY_WEATHER["Cloudy"]
+        fallback = fallback if fallback in labels else labels[0]
+        return chosen.otherwise(F.lit(fallback))
+
     def classify(self, texts, labels):
         out = []
         for t in texts:

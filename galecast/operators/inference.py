@@ -73,7 +73,14 @@ def _classify_batches(model, labels):
 
 
 def classify_distinct(inputs: DataFrame, labels, model) -> DataFrame:
-    """(input, label, error) for each distinct input; label is exactly one of `labels` or null on failure."""
+    """(input, label, error) for each distinct input; label is exactly one of `labels` or null on failure.
+
+    A model that can state its rule as a Column expression (`classify_expression`) is applied natively,
+    without Python workers; any other model is called in Arrow batches.
+    """
+    if hasattr(model, "classify_expression"):
+        label = model.classify_expression(F.col("input"), list(labels))
+        return inputs.select("input", label.alias("label"), F.lit(None).cast("string").alias("error"))
     ship_package(inputs.sparkSession)
     return inputs.mapInPandas(_classify_batches(model, labels), CLASSIFY_SCHEMA)
 

@@ -122,3 +122,15 @@ def test_classify_conditions_reuses_a_persistent_store(spark, test_data, tmp_pat
     assert sent == first
     again = structuring.classify_conditions(spark, f"{test_data}/sf0.001", model, store_path=store).count()
     assert again == first and counter.value == sent
+
+
+def test_native_keyword_rule_equals_python_rule(spark, test_data):
+    from galecast.functions.text import EVENT_CLASSES
+    from galecast.models import KeywordModel
+
+    phrases = structuring.phrases(spark, f"{test_data}/odd").filter("phrase_long IS NOT NULL").distinct()
+    texts = [r["phrase_long"] for r in phrases.collect()]
+    model = KeywordModel()
+    for labels in (list(WEATHER_CATEGORIES), list(EVENT_CLASSES)):
+        native = {r["input"]: r["label"] for r in inference.classify_text(phrases, "phrase_long", labels, model).collect()}
+        assert native == dict(zip(texts, model.classify(texts, labels)))
