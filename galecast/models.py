@@ -21,6 +21,17 @@ WEATHER_KEYWORDS = (
 # How each weather category maps onto the outdoor-event classes.
 EVENT_BY_WEATHER = {"Clear": "Perfect", "Cloudy": "Manageable", "Precipitation": "Indoor Only", "Severe": "Dangerous"}
 
+# Template answers of the stand-in model, by weather category.
+SOLAR_BY_WEATHER = {"Clear": "high", "Cloudy": "low", "Precipitation": "low", "Severe": "low"}
+CLOTHING_BY_WEATHER = {
+    "Clear": "light layers and sun protection",
+    "Cloudy": "a light jacket",
+    "Precipitation": "waterproof jacket and shoes",
+    "Severe": "stay indoors",
+}
+RISK_BY_WEATHER = {"Clear": "low", "Cloudy": "low", "Precipitation": "medium", "Severe": "high"}
+ACTIVITY_BY_WEATHER = {"Clear": "hiking", "Cloudy": "a city walk", "Precipitation": "a museum visit", "Severe": "indoor games"}
+
 _MEMBERS = re.compile(r"string members: ([A-Za-z_, ]+)")
 _JUDGE = re.compile(r"Text: (.*)\nPredicted: (.*)\n", re.S)
 
@@ -68,6 +79,37 @@ class KeywordModel:
                 out.append(labels[0])
         return out
 
+    def extract_expression(self, text, fields):
+        """The same extraction as `extract`, as native Column expressions keyed by field name."""
+        from pyspark.sql import functions as F
+
+        lower = F.lower(text)
+        category = self.classify_expression(text, ["Clear", "Cloudy", "Precipitation", "Severe"])
+
+        def first_of(words):
+            expr = None
+            for w in words:
+                expr = F.when(lower.contains(w), F.lit(w)) if expr is None else expr.when(lower.contains(w), F.lit(w))
+            return expr
+
+        def by_category(mapping):
+            expr = None
+            for cat, value in mapping.items():
+                c = category == cat
+                expr = F.when(c, F.lit(value)) if expr is None else expr.when(c, F.lit(value))
+            return expr
+
+        exprs = {
+            "precipitation_type": first_of(("snow", "sleet", "hail", "drizzle", "rain", "shower")),
+            "sky_condition": first_of(("overcast", "cloudy", "clouds", "fog", "sunny", "clear")),
+            "solar_intensity": by_category(SOLAR_BY_WEATHER),
+            "intensity": F.when(lower.contains("heavy") | (category == "Severe"), F.lit("heavy")).otherwise(F.lit("light")),
+            "recommended_clothing": by_category(CLOTHING_BY_WEATHER),
+            "outdoor_risk": by_category(RISK_BY_WEATHER),
+            "best_activity": by_category(ACTIVITY_BY_WEATHER),
+        }
+        return {f: exprs.get(f, F.lit(None).cast("string")) for f in fields}
+
     def extract(self, texts, fields):
         out = []
         for t in texts:
@@ -76,21 +118,11 @@ class KeywordModel:
             values = {
                 "precipitation_type": next((w for w in ("snow", "sleet", "hail", "drizzle", "rain", "shower") if w in lower), None),
                 "sky_condition": next((w for w in ("overcast", "cloudy", "clouds", "fog", "sunny", "clear") if w in lower), None),
-                "solar_intensity": {"Clear": "high", "Cloudy": "low", "Precipitation": "low", "Severe": "low"}[category],
+                "solar_intensity": SOLAR_BY_WEATHER[category],
                 "intensity": "heavy" if "heavy" in lower or category == "Severe" else "light",
-                "recommended_clothing": {
-                    "Clear": "light layers and sun protection",
-                    "Cloudy": "a light jacket",
-                    "Precipitation": "waterproof jacket and shoes",
-                    "Severe": "stay indoors",
-                }[category],
-                "outdoor_risk": {"Clear": "low", "Cloudy": "low", "Precipitation": "medium", "Severe": "high"}[category],
-                "best_activity": {
-                    "Clear": "hiking",
-                    "Cloudy": "a city walk",
-                    "Precipitation": "a museum visit",
-                    "Severe": "indoor games",
-                }[category],
+                "recommended_clothing": CLOTHING_BY_WEATHER[category],
+                "outdoor_risk": RISK_BY_WEATHER[category],
+                "best_activity": ACTIVITY_BY_WEATHER[category],
             }
             out.append({f: values.get(f) for f in fields})
         return out

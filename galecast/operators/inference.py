@@ -135,9 +135,18 @@ def _extract_batches(model, fields):
 
 
 def extract_fields(df: DataFrame, col: str, fields, model) -> DataFrame:
-    """One string column per requested field for each distinct non-null text; null when absent or failed."""
+    """One string column per requested field for each distinct non-null text; null when absent or failed.
+
+    A model offering `extract_expression` is applied natively; any other model in Arrow batches.
+    """
+    inputs = _distinct_inputs(df, col)
+    if hasattr(model, "extract_expression"):
+        exprs = model.extract_expression(F.col("input"), list(fields))
+        return inputs.select(
+            "input", *[exprs[f].cast("string").alias(f) for f in fields], F.lit(None).cast("string").alias("error")
+        )
     ship_package(df.sparkSession)
-    return _distinct_inputs(df, col).mapInPandas(_extract_batches(model, fields), _extract_schema(fields))
+    return inputs.mapInPandas(_extract_batches(model, fields), _extract_schema(fields))
 
 
 GENERATE_SCHEMA = T.StructType(

@@ -134,3 +134,16 @@ def test_native_keyword_rule_equals_python_rule(spark, test_data):
     for labels in (list(WEATHER_CATEGORIES), list(EVENT_CLASSES)):
         native = {r["input"]: r["label"] for r in inference.classify_text(phrases, "phrase_long", labels, model).collect()}
         assert native == dict(zip(texts, model.classify(texts, labels)))
+
+
+def test_native_keyword_extraction_equals_python(spark, test_data):
+    from galecast.models import KeywordModel
+    from galecast.plans.structuring import EVENT_FIELDS, WEATHER_FIELDS
+
+    phrases = structuring.phrases(spark, f"{test_data}/odd").filter("phrase_long IS NOT NULL").distinct()
+    texts = [r["phrase_long"] for r in phrases.collect()]
+    model = KeywordModel()
+    for fields in (list(WEATHER_FIELDS), list(EVENT_FIELDS)):
+        rows = inference.extract_fields(phrases, "phrase_long", fields, model).collect()
+        native = {r["input"]: {f: r[f] for f in fields} for r in rows}
+        assert native == dict(zip(texts, model.extract(texts, fields)))
