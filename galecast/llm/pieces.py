@@ -42,7 +42,7 @@ class PieceLattice:
     of rank r then has probability in proportion to 1 / (r + 1).
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, n_best: int = 1):
         import sentencepiece
 
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -64,9 +64,10 @@ class PieceLattice:
             self.texts[i] = bytes([value])
         spanning = any(re.search("[^ ] ", piece) for piece in self.pieces)
         self.parts = re.compile("(?s).+" if spanning else " +[^ ]*|[^ ]+")
+        self.n_best = n_best
         self.remembered: dict = {}
 
-    def n_best(self, text: str, n: int) -> tuple[tuple[float, bytes], ...]:
+    def search(self, text: str) -> tuple[tuple[float, bytes], ...]:
         """The n best segmentations of one part, best first, with ids packed as 32-bit numbers."""
         size, longest, pieces = len(text), self.longest, self.pieces
         arcs: list = [None]  # for each place the (score from the start, start, ids) of the pieces that end there
@@ -87,7 +88,7 @@ class PieceLattice:
         ranked: dict = {}
         agenda: list = [(0.0, 0, size, 0, None)]
         pushed = 0
-        while agenda and len(found) < n:
+        while agenda and len(found) < self.n_best:
             loss, _, place, rank, path = heapq.heappop(agenda)
             total = loss
             while place:
@@ -105,21 +106,21 @@ class PieceLattice:
             found.append((ahead[size] - loss, ids.tobytes()))
         return tuple(found)
 
-    def recall(self, part: str, n: int) -> tuple:
+    def recall(self, part: str) -> tuple:
         """(score, ids, loss of the second choice, all choices) of one part."""
         if len(self.remembered) >= REMEMBERED:
             self.remembered.clear()
-        choices = self.n_best(part, n)
+        choices = self.search(part)
         loss = choices[0][0] - choices[1][0] if len(choices) > 1 else math.inf
         self.remembered[part] = entry = (choices[0][0], choices[0][1], loss, choices)
         return entry
 
-    def encode(self, text: str, n: int) -> tuple[float, bytes, list[dict]]:
+    def encode(self, text: str) -> tuple[float, bytes, list[dict]]:
         """Score and packed ids of the best segmentation, and the next n - 1 as edits of it, best first."""
         if not text:
             return 0.0, b"", []
-        get, recall = self.remembered.get, self.recall
-        words = [get(part) or recall(part, n) for part in self.parts.findall(" " + text)]
+        n, get, recall = self.n_best, self.remembered.get, self.recall
+        words = [get(part) or recall(part) for part in self.parts.findall(" " + text)]
         ids = [word[1] for word in words]
         score = math.fsum([word[0] for word in words])
         if n == 1:
@@ -142,8 +143,8 @@ class PieceLattice:
 
 
 @lru_cache(maxsize=2)
-def _lattice(model) -> PieceLattice:
-    return PieceLattice(model.value)
+def _lattice(model, n_best: int) -> PieceLattice:
+    return PieceLattice(model.value, n_best)
 
 
 class PieceCodec:
@@ -158,10 +159,10 @@ class PieceCodec:
 
         @F.arrow_udf(_ENCODED)
         def encode(texts: pa.Array) -> pa.Array:
-            lattice = _lattice(sent)
+            lattice = _lattice(sent, n_best)
             scores, ids, others = [], [], []
             for text in texts.to_pylist():
-                score, packed, more = lattice.encode(text or "", n_best)
+                score, packed, more = lattice.encode(text or "")
                 scores.append(score)
                 ids.append(packed)
                 others.append(more)
@@ -172,7 +173,7 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            lattice = _lattice(sent)
+            lattice = _lattice(sent, n_best)
             flat, offsets = ids.values.to_numpy(zero_copy_only=False).tolist(), ids.offsets.to_numpy().tolist()
             return pa.array([lattice.decode(flat[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
 
