@@ -33,6 +33,9 @@ PHRASE_GRAM, NOTICE_GRAM = 2, 4
 #: Diagonals this close belong to one copy, which must hold this share of the notice's k-grams.
 DRIFT, SHARE = 3, 0.6
 
+#: Template k-grams that are sent to all executors; for more, the texts' k-grams are shuffled to them instead.
+BROADCAST_GRAMS = 200_000
+
 _WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -49,7 +52,8 @@ def _templates(spark: SparkSession, phrases, notices) -> DataFrame:
         k = PHRASE_GRAM if exact else NOTICE_GRAM
         rows += [(number, label, exact, len(words), len(words) - k + 1, at, " ".join(words[at:at + k])) for at in range(len(words) - k + 1)]
     templates = spark.createDataFrame(rows, "template int, label string, exact boolean, length int, grams int, place int, gram string")
-    return templates.withColumn("hash", F.xxhash64("gram"))
+    templates = templates.withColumn("hash", F.xxhash64("gram"))
+    return F.broadcast(templates) if len(rows) <= BROADCAST_GRAMS else templates
 
 
 def license_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases=PHRASES, notices=NOTICES) -> DataFrame:
