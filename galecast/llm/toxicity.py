@@ -37,7 +37,8 @@ ORDER, DECAY = 3, 0.7
 LETTERS = 64
 #: Longer words are read in overlapping windows of this many letters.
 WINDOW = 16
-REMEMBERED = 400_000
+#: Words whose margin a Python worker remembers, and texts that it splits into words at a time.
+REMEMBERED, PART = 200_000, 500
 
 
 def _letters(words: list[str]) -> np.ndarray:
@@ -228,13 +229,15 @@ def toxicity(spark: SparkSession, model: ToxicityModel):
     def score(texts: pa.Array) -> pa.Array:
         model = sent.value
         known = _remembered(sent)
-        rows = [words_of(text or "") for text in texts.to_pylist()]
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(set().union(*rows).difference(known))
-        for part in range(0, len(new), 50_000):
-            known.update(zip(new[part:part + 50_000], model.margins(new[part:part + 50_000]).tolist()))
-        highest = np.array([max(map(known.__getitem__, row), default=-9.0) for row in rows], float)
+        highest: list = []
+        for start in range(0, len(texts), PART):
+            rows = [words_of(text or "") for text in texts[start:start + PART].to_pylist()]
+            if len(known) > REMEMBERED:
+                known.clear()
+            if new := list(set().union(*rows).difference(known)):
+                known.update(zip(new, model.margins(new).tolist()))
+            highest += [max(map(known.__getitem__, row), default=-9.0) for row in rows]
+        highest = np.array(highest, float)
         return pa.array(model.probability(highest), pa.float64())
 
     return score
