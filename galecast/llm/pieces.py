@@ -5,8 +5,8 @@ runs backwards from the end; the forward scores are exact bounds for what is lef
 for each wanted segmentation and never opens a path that none of them needs.
 
 Where no piece of the vocabulary spans a word end, the lattice of a text is a chain of the lattices of its words.
-Each distinct word is then searched once and remembered, and the n best segmentations of the whole text differ from
-the best one only in the n - 1 words whose second choice costs least.
+The best way through each distinct word is remembered, and the n best segmentations of the whole text differ from
+the best one only in the n - 1 words whose second choice costs least; those are searched for their n best.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from galecast.workspace import read_input, ship_package
 #: What a byte costs more than the rarest piece, for characters that the vocabulary lacks.
 BYTE_COST = 4.0
 #: Words that a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 _ENCODED = "struct<score: double, ids: array<int>, alternatives: array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>>"
 _EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
@@ -56,6 +56,8 @@ class PieceLattice:
             scores = {i: -math.log(rank + 1) - total for rank, i in enumerate(ranked, 1)}
         self.pieces = {loaded.id_to_piece(i).replace("▁", " "): (i, scores[i]) for i in usual}
         self.longest = max(map(len, self.pieces), default=1)
+        #: The pieces again, with False for texts that are no piece but begin one.
+        self.begun = {piece[:size]: False for piece in self.pieces for size in range(1, len(piece))} | self.pieces
         self.byte_score = min(scores.values(), default=0.0) - BYTE_COST
         self.texts = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
@@ -106,13 +108,39 @@ class PieceLattice:
             found.append((ahead[size] - loss, ids.tobytes()))
         return tuple(found)
 
-    def recall(self, part: str) -> tuple:
-        """(score, ids, loss of the second choice, all choices) of one part."""
+    def recall(self, part: str) -> tuple[float, bytes, float]:
+        """(score, packed ids, loss of the second choice) of the best segmentation of one part."""
         if len(self.remembered) >= REMEMBERED:
             self.remembered.clear()
-        choices = self.search(part)
-        loss = choices[0][0] - choices[1][0] if len(choices) > 1 else math.inf
-        self.remembered[part] = entry = (choices[0][0], choices[0][1], loss, choices)
+        size, longest, get = len(part), self.longest, self.begun.get
+        best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
+        best[0] = 0.0
+        back: list = [None] * (size + 1)
+        for start in range(size):
+            here = best[start]
+            arcs = []
+            for end in range(start + 1, min(size, start + longest) + 1):
+                piece = get(part[start:end])
+                if piece:
+                    arcs.append((end, here + piece[1], piece[0]))
+                elif piece is None:
+                    break
+            if not arcs or arcs[0][0] != start + 1:
+                raw = part[start].encode()
+                arcs.append((start + 1, here + self.byte_score * len(raw), [self.bytes[b] for b in raw]))
+            for end, score, ids in arcs:
+                if score > best[end]:
+                    best[end], second[end], back[end] = score, best[end], (start, ids)
+                elif score > second[end]:
+                    second[end] = score
+        # The second choice leaves the best path at the place where another arc costs least.
+        ids, place, loss = array("i"), size, math.inf
+        while place:
+            loss = min(loss, best[place] - second[place])
+            place, piece = back[place]
+            ids.append(piece) if type(piece) is int else ids.extend(reversed(piece))
+        ids.reverse()
+        self.remembered[part] = entry = (best[size], ids.tobytes(), loss)
         return entry
 
     def encode(self, text: str) -> tuple[float, bytes, list[dict]]:
@@ -120,19 +148,21 @@ class PieceLattice:
         if not text:
             return 0.0, b"", []
         n, get, recall = self.n_best, self.remembered.get, self.recall
-        words = [get(part) or recall(part) for part in self.parts.findall(" " + text)]
+        parts = self.parts.findall(" " + text)
+        words = [get(part) or recall(part) for part in parts]
         ids = [word[1] for word in words]
         score = math.fsum([word[0] for word in words])
         if n == 1:
             return score, b"".join(ids), []
         losses = np.array([word[2] for word in words])
         open_to_change = sorted(i for i in np.argsort(losses, kind="stable")[:n - 1].tolist() if losses[i] < math.inf)
-        ways = [(sum(words[i][0] - words[i][3][c][0] for i, c in zip(open_to_change, choice)), choice)
-                for choice in product(*(range(len(words[i][3])) for i in open_to_change))]
+        choices = {i: self.search(parts[i]) for i in open_to_change}
+        ways = [(sum(choices[i][0][0] - choices[i][c][0] for i, c in zip(open_to_change, choice)), choice)
+                for choice in product(*(range(len(choices[i])) for i in open_to_change))]
         begins = {i: len(b"".join(ids[:i])) // 4 for i in open_to_change}
         others = []
         for loss, choice in sorted(ways)[1:n]:
-            edits = [{"start": begins[i], "stop": begins[i] + len(ids[i]) // 4, "ids": np.frombuffer(words[i][3][c][1], np.int32)}
+            edits = [{"start": begins[i], "stop": begins[i] + len(ids[i]) // 4, "ids": np.frombuffer(choices[i][c][1], np.int32)}
                      for i, c in zip(open_to_change, choice) if c]
             others.append({"score": score - loss, "edits": edits})
         return score, b"".join(ids), others
@@ -174,8 +204,8 @@ class PieceCodec:
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
             lattice = _lattice(sent, n_best)
-            flat, offsets = ids.values.to_numpy(zero_copy_only=False).tolist(), ids.offsets.to_numpy().tolist()
-            return pa.array([lattice.decode(flat[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+            flat, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy().tolist()
+            return pa.array((lattice.decode(flat[a:b].tolist()) for a, b in zip(offsets, offsets[1:])), pa.string())
 
         #: text -> struct of score, ids (best segmentation) and alternatives; a null text counts as empty.
         self.encode = encode
