@@ -23,11 +23,13 @@ from pyspark.sql import types as T
 from galecast.workspace import read_input, ship_package
 
 #: Characters of text that one table holds before it spills.
-TABLE_CHARS = 48 << 20
+TABLE_CHARS = 32 << 20
 #: Spill files of one level.
 FANOUT = 16
 #: Characters of text in one output batch.
-BATCH_CHARS = 8 << 20
+BATCH_CHARS = 4 << 20
+#: Rows that are unpacked from a batch at a time.
+PART = 500
 
 
 def merge_copies(records: Iterable[tuple], table_chars: int = TABLE_CHARS, level: int = 0) -> Iterator[list]:
@@ -89,8 +91,9 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         nonlocal schema
         for batch in batches:
             schema = batch.schema
-            for digest, text, rank, row, copies in zip(*(column.to_pylist() for column in batch.columns)):
-                yield digest, text, (rank["known"], rank["id"], rank["tie"]), row, copies
+            for at in range(0, len(batch), PART):
+                for digest, text, rank, row, copies in zip(*(column.to_pylist() for column in batch[at:at + PART].columns)):
+                    yield digest, text, (rank["known"], rank["id"], rank["tie"]), row, copies
 
     def packed(rows: list) -> pa.RecordBatch:
         digests, texts, ranks, kept, copies = zip(*rows)

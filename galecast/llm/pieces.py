@@ -27,8 +27,8 @@ from galecast.workspace import read_input, ship_package
 
 #: What a byte costs more than the rarest piece, for characters that the vocabulary lacks.
 BYTE_COST = 4.0
-#: Words that a Python worker remembers.
-REMEMBERED = 400_000
+#: Words that a Python worker remembers, and texts that it encodes at a time.
+REMEMBERED, PART = 300_000, 200
 
 _ENCODED = "struct<score: double, ids: array<int>, alternatives: array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>>"
 _EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
@@ -187,20 +187,16 @@ class PieceCodec:
         ship_package(spark)
         sent = spark.sparkContext.broadcast(model)
 
-        @F.arrow_udf(_ENCODED)
-        def encode(texts: pa.Array) -> pa.Array:
-            lattice = _lattice(sent, n_best)
-            scores, ids, others = [], [], []
-            for text in texts.to_pylist():
-                score, packed, more = lattice.encode(text or "")
-                scores.append(score)
-                ids.append(packed)
-                others.append(more)
+        def coded(texts: pa.Array) -> pa.Array:
+            scores, ids, others = zip(*map(_lattice(sent, n_best).encode, (text or "" for text in texts.to_pylist())))
             offsets = np.cumsum([0, *(len(packed) // 4 for packed in ids)], dtype=np.int32)
-            flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            best = pa.ListArray.from_arrays(pa.array(offsets), flat)
+            best = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
             return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), best, pa.array(others, pa.list_(_ALTERNATIVE))], ["score", "ids", "alternatives"])
 
+        @F.arrow_udf(_ENCODED)
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([coded(texts[at:at + PART]) for at in range(0, len(texts), PART)])
+
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
             lattice = _lattice(sent, n_best)

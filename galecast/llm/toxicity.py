@@ -38,7 +38,7 @@ LETTERS = 64
 #: Longer words are read in overlapping windows of this many letters.
 WINDOW = 16
 #: Words whose margin a Python worker remembers, and texts that it splits into words at a time.
-REMEMBERED, PART = 200_000, 500
+REMEMBERED, PART = 60_000, 300
 
 
 def _letters(words: list[str]) -> np.ndarray:
