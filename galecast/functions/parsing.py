@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"
 
 # A calendar date written exactly as YYYY-MM-DD; impossible dates such as 2023-02-29 still fail.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def sql_string(text: str) -> str:

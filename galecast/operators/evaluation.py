@@ -135,8 +135,11 @@ def parse_model_replies(runs: DataFrame) -> DataFrame:
         "prediction_id",
         "task",
         "reply_text",
-        F.expr(r"try_parse_json(regexp_replace(reply_text, '^\\s+|\\s+$', ''))").alias("_v"),
+        # The parser stops after the first value; a closing element shows whether anything else followed it.
+        F.expr(r"try_parse_json('[' || regexp_replace(reply_text, '^\\s+|\\s+$', '') || ',0]')").alias("_closed"),
     )
+    alone = F.expr("try_variant_get(_closed, '$[1]', 'variant') IS NOT NULL AND to_json(try_variant_get(_closed, '$[1]', 'variant')) = '0' AND try_variant_get(_closed, '$[2]', 'variant') IS NULL")
+    rows = rows.withColumn("_v", F.when(alone, F.expr("try_variant_get(_closed, '$[0]', 'variant')")))
     is_object = F.expr("_v IS NOT NULL AND schema_of_variant(_v) LIKE 'OBJECT%'")
 
     def member(name):

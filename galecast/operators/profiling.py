@@ -169,36 +169,10 @@ def infer_types(raw: DataFrame, sample_fraction: float | None = None) -> DataFra
     return raw.selectExpr(*exprs)
 
 
-def _misra_gries(capacity: int):
-    def run(batches):
-        import pandas as pd
-
-        counters: dict = {}
-        for pdf in batches:
-            for v, c in pdf["value"].dropna().value_counts().items():
-                counters[v] = counters.get(v, 0) + int(c)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        if counters:
-            yield pd.DataFrame({"value": list(counters), "count": list(counters.values())})
-
-    return run
-
-
-SUMMARY_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("count", T.LongType())])
-
-
 def approx_top_values(df: DataFrame, col: str, k: int, capacity: int = 2000) -> DataFrame:
     """Approximate k most frequent non-null values of `col` with estimated counts, in one pass.
 
-    Each task keeps a Misra-Gries summary of at most `capacity` counters (bounded memory) over its rows;
-    summaries are merged by adding counters. Every estimate undercounts by at most N / (capacity + 1)
-    over N non-null rows, so values are ranked on estimates that are within that bound of the truth.
+    Each task keeps a frequent-items sketch of at most `capacity` values over its rows, and sketches merge.
     """
-    from galecast.workspace import ship_package
-
-    ship_package(df.sparkSession)
-    summaries = df.select(F.col(col).alias("value")).mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-    merged = summaries.filter(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("estimated_count"))
-    return merged.orderBy(F.col("estimated_count").desc(), F.col("value").asc()).limit(k)
+    top = df.where(F.col(col).isNotNull()).select(F.explode(F.expr(f"approx_top_k({quote_name(col)}, {k}, {capacity})")).alias("top"))
+    return top.select(F.col("top.item").alias("value"), F.col("top.count").alias("estimated_count")).orderBy(F.desc("estimated_count"), "value")

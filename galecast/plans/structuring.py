@@ -6,6 +6,9 @@ input once.
 
 from __future__ import annotations
 
+import math
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,9 +96,10 @@ def flight_prompt_text(phrase):
 
 def advice_prompt_text(phrase, temperature, wind):
     """The wedding-advice prompt for one row; None when any value is missing, so no prompt says 'null'."""
-    if phrase is None or temperature is None or wind is None:
+    if phrase is None or any(value is None or math.isnan(value) for value in (temperature, wind)):
         return None
-    return ADVICE_PROMPT.format(phrase=phrase, temperature=temperature, wind=wind)
+    tenths = [Decimal(repr(float(value))).quantize(Decimal("0.1"), ROUND_HALF_UP) for value in (temperature, wind)]
+    return ADVICE_PROMPT.format(phrase=phrase, temperature=tenths[0], wind=tenths[1])
 
 
 def flight_suitability(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:

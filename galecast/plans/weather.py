@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from galecast.operators import aggregates as agg
 from galecast.operators import cleaning, stations
-from galecast.operators.joins import broadcast_if_small
 from galecast.operators.typing import WEATHER_VIEW_COLUMNS, typed_columns, typed_weather, weather_view
 from galecast.tables.snapshots import overwrite_table
 from galecast.workspace import new_run_dir, read_input
@@ -86,7 +85,7 @@ def my_station_rows(spark: SparkSession, data_dir: str, member: str = EXAMPLE_ME
     """Typed rows of the stations granted to `member` (exact text), each weather row once."""
     grants = read_input(spark, data_dir, "access_grants")
     granted = grants.filter(F.col("member") == F.lit(member)).select("station_code").distinct()
-    return typed_view(spark, data_dir).join(broadcast_if_small(granted), "station_code", "left_semi").select(
+    return typed_view(spark, data_dir).join(granted, "station_code", "left_semi").select(
         *WEATHER_VIEW_COLUMNS
     )
 

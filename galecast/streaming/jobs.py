@@ -68,21 +68,27 @@ def _idempotent_batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         import uuid
 
+        attempt = uuid.uuid4().hex
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .withColumn("attempt", F.lit(uuid.uuid4().hex))
+            .withColumn("attempt", F.lit(attempt))
             .write.mode("append")
             .partitionBy("batch_id", "attempt")
             .parquet(path)
         )
+        finished = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        finished.coalesce(1).write.mode("append").parquet(f"{path}_finished")
 
     return write
 
 
 def read_batch_updates(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by `_idempotent_batch_writer`, one attempt per batch id."""
+    """Rows written by `_idempotent_batch_writer`, one finished attempt per batch id.
+
+    An attempt counts as finished once its id is recorded, which happens after all its rows are written.
+    """
     updates = spark.read.parquet(path)
-    chosen = updates.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    chosen = spark.read.parquet(f"{path}_finished").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return updates.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 

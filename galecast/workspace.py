@@ -78,18 +78,3 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
-
-
-def spread_rows(df):
-    """Round-robin rows over all task slots when the scan yields fewer partitions than slots.
-
-    A small file with a single Parquet row group is read by one task, which then does all the
-    CPU-heavy text parsing alone; spreading it first uses every core. Large inputs already arrive in
-    many partitions and are returned unchanged, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

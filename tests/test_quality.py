@@ -51,7 +51,7 @@ def test_approx_top_conditions_within_bounds(spark, test_data, folder):
         assert abs(est - exact[value]) <= 0.001 * n
 
 
-def test_misra_gries_bound_with_tiny_capacity(spark):
+def test_sketch_bound_with_tiny_capacity(spark):
     # Made-up skewed values: one value holds a third of the rows.
     rows = [("hot",)] * 3000 + [(f"v{i % 500}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "v string").repartition(4)
