@@ -48,24 +48,6 @@ def weather_category(text: str) -> str:
 class KeywordModel:
     """Deterministic keyword and template answers standing in for a hosted model."""
 
-    def classify_expression(self, text, labels):
-        """The same classification as `classify`, as a native Column expression (no Python workers)."""
-        from pyspark.sql import functions as F
-
-        lower = F.lower(text)
-        chosen = None
-        for category, words in WEATHER_KEYWORDS:
-            hit = None
-            for w in words:
-                c = lower.contains(w)
-                hit = c if hit is None else hit | c
-            target = category if category in labels else EVENT_BY_WEATHER[category]
-            target = target if target in labels else labels[0]
-            chosen = F.when(hit, F.lit(target)) if chosen is None else chosen.when(hit, F.lit(target))
-        fallback = "Cloudy" if "Cloudy" in labels else EVENT_BY_WEATHER["Cloudy"]
-        fallback = fallback if fallback in labels else labels[0]
-        return chosen.otherwise(F.lit(fallback))
-
     def classify(self, texts, labels):
         out = []
         for t in texts:
@@ -79,37 +61,6 @@ class KeywordModel:
                 out.append(labels[0])
         return out
 
-    def extract_expression(self, text, fields):
-        """The same extraction as `extract`, as native Column expressions keyed by field name."""
-        from pyspark.sql import functions as F
-
-        lower = F.lower(text)
-        category = self.classify_expression(text, ["Clear", "Cloudy", "Precipitation", "Severe"])
-
-        def first_of(words):
-            expr = None
-            for w in words:
-                expr = F.when(lower.contains(w), F.lit(w)) if expr is None else expr.when(lower.contains(w), F.lit(w))
-            return expr
-
-        def by_category(mapping):
-            expr = None
-            for cat, value in mapping.items():
-                c = category == cat
-                expr = F.when(c, F.lit(value)) if expr is None else expr.when(c, F.lit(value))
-            return expr
-
-        exprs = {
-            "precipitation_type": first_of(("snow", "sleet", "hail", "drizzle", "rain", "shower")),
-            "sky_condition": first_of(("overcast", "cloudy", "clouds", "fog", "sunny", "clear")),
-            "solar_intensity": by_category(SOLAR_BY_WEATHER),
-            "intensity": F.when(lower.contains("heavy") | (category == "Severe"), F.lit("heavy")).otherwise(F.lit("light")),
-            "recommended_clothing": by_category(CLOTHING_BY_WEATHER),
-            "outdoor_risk": by_category(RISK_BY_WEATHER),
-            "best_activity": by_category(ACTIVITY_BY_WEATHER),
-        }
-        return {f: exprs.get(f, F.lit(None).cast("string")) for f in fields}
-
     def extract(self, texts, fields):
         out = []
         for t in texts:

@@ -22,16 +22,6 @@ def monthly_averages(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_averages_uncleaned(typed: DataFrame) -> DataFrame:
-    """The same grain without cleaning, plus mean precipitation probability."""
-    return typed.groupBy("station_code", month_of("date").alias("month")).agg(
-        F.avg("temperature_avg").alias("avg_temperature"),
-        F.avg("wind_speed_avg").alias("avg_wind_speed"),
-        F.avg("precipitation_probability").alias("avg_precip_probability"),
-        F.avg("rain_lwe_total").alias("avg_rain_lwe"),
-    )
-
-
 def summary_kpis(typed: DataFrame) -> DataFrame:
     """One row of headline figures: rows, exact distinct postal codes and one-decimal means."""
     return typed.agg(

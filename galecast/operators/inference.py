@@ -73,14 +73,7 @@ def _classify_batches(model, labels):
 
 
 def classify_distinct(inputs: DataFrame, labels, model) -> DataFrame:
-    """(input, label, error) for each distinct input; label is exactly one of `labels` or null on failure.
-
-    A model that can state its rule as a Column expression (`classify_expression`) is applied natively,
-    without Python workers; any other model is called in Arrow batches.
-    """
-    if hasattr(model, "classify_expression"):
-        label = model.classify_expression(F.col("input"), list(labels))
-        return inputs.select("input", label.alias("label"), F.lit(None).cast("string").alias("error"))
+    """(input, label, error) for each distinct input; label is exactly one of `labels` or null on failure."""
     ship_package(inputs.sparkSession)
     return inputs.mapInPandas(_classify_batches(model, labels), CLASSIFY_SCHEMA)
 
@@ -88,13 +81,13 @@ def classify_distinct(inputs: DataFrame, labels, model) -> DataFrame:
 def classify_text(df: DataFrame, col: str, labels, model, store: SnapshotTable | None = None) -> DataFrame:
     """Label every distinct non-null text of `col` with exactly one of `labels`.
 
-    With a `store`, labels already stored are reused and only texts never seen are sent to the model;
-    the new labels are added to the store as its next version.
+    With a `store`, labels already stored are reused and only texts without a label are sent to the model,
+    those that failed in an earlier run among them; the outcome is added to the store as its next version.
     """
     inputs = _distinct_inputs(df, col)
     if store is None:
         return classify_distinct(inputs, labels, model)
-    known = store.read() if store.exists() else None
+    known = store.read().where("error IS NULL") if store.exists() else None
     todo = inputs if known is None else inputs.join(known.select("input"), "input", "left_anti")
     fresh = classify_distinct(todo, labels, model)
     combined = fresh if known is None else known.unionByName(fresh)
@@ -135,16 +128,8 @@ def _extract_batches(model, fields):
 
 
 def extract_fields(df: DataFrame, col: str, fields, model) -> DataFrame:
-    """One string column per requested field for each distinct non-null text; null when absent or failed.
-
-    A model offering `extract_expression` is applied natively; any other model in Arrow batches.
-    """
+    """One string column per requested field for each distinct non-null text; null when absent or failed."""
     inputs = _distinct_inputs(df, col)
-    if hasattr(model, "extract_expression"):
-        exprs = model.extract_expression(F.col("input"), list(fields))
-        return inputs.select(
-            "input", *[exprs[f].cast("string").alias(f) for f in fields], F.lit(None).cast("string").alias("error")
-        )
     ship_package(df.sparkSession)
     return inputs.mapInPandas(_extract_batches(model, fields), _extract_schema(fields))
 

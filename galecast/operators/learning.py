@@ -63,14 +63,19 @@ def held_out_accuracy(model: PipelineModel, held: DataFrame) -> float | None:
     return row["a"]
 
 
+#: What stations send for a measure that they do not have.
+NO_READING = -999.0
 WEATHER_FEATURES = ("temperature_avg", "humidity_relative_avg", "wind_speed_avg", "precipitation_probability")
 
 
 def kmeans_days(days: DataFrame, k: int = 4, features=WEATHER_FEATURES, seed: int = 7):
-    """Cluster days on standardised measures with k-means||; returns (rows with `cluster`, fitted model)."""
+    """Cluster days on standardised measures with k-means||; returns (rows with `cluster`, fitted model).
+
+    Days that lack a measure, as null, NaN or `NO_READING`, belong to no cluster and are left out.
+    """
     complete = days
     for f in features:
-        complete = complete.filter(F.col(f).isNotNull() & ~F.isnan(F.col(f)))
+        complete = complete.filter(F.col(f).isNotNull() & ~F.isnan(F.col(f)) & (F.col(f) != NO_READING))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="raw_features"),

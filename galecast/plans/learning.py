@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from galecast.operators import learning
 from galecast.operators.typing import typed_columns
+from galecast.plans.series import latest_weather
 from galecast.plans.weather import raw_weather
 from galecast.tables.snapshots import overwrite_table
 from galecast.workspace import new_run_dir, read_input
@@ -41,7 +42,7 @@ def train_condition_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_kmeans(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Typed weather rows with complete measures, each with the k-means cluster of similar days."""
+    """The latest version of each postal-code day with complete measures, with the k-means cluster of similar days."""
     cols = ["postal_code", "date", *learning.WEATHER_FEATURES]
-    clustered, _ = learning.kmeans_days(typed_columns(raw_weather(spark, data_dir), cols), k)
+    clustered, _ = learning.kmeans_days(latest_weather(spark, data_dir, learning.WEATHER_FEATURES), k)
     return clustered.select(*cols, F.col("cluster").cast("int"))

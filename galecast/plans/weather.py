@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galecast.functions.parsing import quote_name
 from galecast.operators import aggregates as agg
 from galecast.operators import cleaning, stations
-from galecast.operators.typing import WEATHER_VIEW_COLUMNS, typed_columns, typed_weather, weather_view
+from galecast.operators.typing import WEATHER_VIEW_COLUMNS, typed_column_sql, typed_columns, typed_weather, weather_view
 from galecast.tables.snapshots import overwrite_table
-from galecast.workspace import new_run_dir, read_input
+from galecast.workspace import new_run_dir, read_input, table_input
 
 RAW_WEATHER = "postal_daily_raw"
 
@@ -123,14 +124,18 @@ def rejected_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_avg_view(spark: SparkSession, data_dir: str, name: str = "monthly_avg_view") -> DataFrame:
     """Define the uncleaned monthly averages as a named view and query it.
 
-    The view holds the query, not its result: every read re-scans the landed rows.
+    The view is stored as SQL text over the path of the landed rows, so every read sees the files present then.
     """
-    agg.monthly_averages_uncleaned(
-        typed_columns(
-            raw_weather(spark, data_dir),
-            ["station_code", "date", "temperature_avg", "wind_speed_avg", "precipitation_probability", "rain_lwe_total"],
-        )
-    ).createOrReplaceTempView(name)
+    raw = raw_weather(spark, data_dir)
+    names = ["station_code", "date", "temperature_avg", "wind_speed_avg", "precipitation_probability", "rain_lwe_total"]
+    typed = ", ".join(typed_column_sql(raw, column) for column in names)
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW {quote_name(name)} AS
+        SELECT station_code, month(date) AS month, avg(temperature_avg) AS avg_temperature, avg(wind_speed_avg) AS avg_wind_speed,
+               avg(precipitation_probability) AS avg_precip_probability, avg(rain_lwe_total) AS avg_rain_lwe
+        FROM (SELECT {typed} FROM parquet.{quote_name(table_input(data_dir, RAW_WEATHER))})
+        GROUP BY station_code, month(date)"""
+    )
     return spark.table(name)
 
 

@@ -58,8 +58,8 @@ def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_parti
         raise query.exception()
 
 
-def _idempotent_batch_writer(path: str):
-    """foreachBatch function appending each micro-batch under its batch id and a fresh attempt id.
+def _idempotent_batch_writer(path: str, reduce=None):
+    """foreachBatch function appending each micro-batch, `reduce`d first if given, under its batch id and a fresh attempt id.
 
     A batch replayed after a restart lands under the same batch id with a new attempt id; readers take
     one attempt per batch id, so a replay never counts twice and nothing has to be deleted.
@@ -69,8 +69,9 @@ def _idempotent_batch_writer(path: str):
         import uuid
 
         attempt = uuid.uuid4().hex
+        rows = reduce(batch) if reduce else batch
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .withColumn("attempt", F.lit(attempt))
             .write.mode("append")
             .partitionBy("batch_id", "attempt")
@@ -96,14 +97,14 @@ def read_batch_updates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_postal_daily_stream(
-    spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None, state_partitions=None
+    spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None
 ) -> None:
     """Keep the curated postal daily table current as weather rows arrive.
 
     Three queries share the arriving files: every typed row is appended to the table history; rows
     without a postal code or a valid date go, as raw text, to quarantine (each input row lands in
-    exactly one of the two); and the latest landed version of every postal-code day is kept in the
-    stream state, each micro-batch upserting the days it changed into the current table.
+    exactly one of the two); and each micro-batch upserts the latest version of the postal-code days it
+    brought into the current table. No state is kept, so the stream runs on however many days there are.
     """
     raw = read_arrivals(spark, source, schema, files_per_batch)
     key_ok = F.expr(f"{typed_value_sql(raw, 'postal_code')} IS NOT NULL AND ({typed_value_sql(raw, 'date')}) IS NOT NULL")
@@ -111,21 +112,18 @@ def ingest_postal_daily_stream(
     _run(typed.writeStream.format("parquet").option("path", f"{out}/history"), f"{out}/_checkpoints/history")
     quarantined = raw.filter(~key_ok)
     _run(quarantined.writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{out}/_checkpoints/quarantine")
-    rest = [c for c in typed.columns if c not in ("postal_code", "date", "landed_at", "source_file")]
-    packed = F.struct("landed_at", "source_file", *rest)
-    latest = typed.groupBy("postal_code", "date").agg(F.max(packed).alias("s")).select("postal_code", "date", "s.*")
-    writer = latest.writeStream.outputMode("update").foreachBatch(_idempotent_batch_writer(f"{out}/current"))
-    _run(writer, f"{out}/_checkpoints/current", spark, state_partitions)
+    writer = typed.writeStream.foreachBatch(_idempotent_batch_writer(f"{out}/current", _latest_days))
+    _run(writer, f"{out}/_checkpoints/current")
 
 
-def postal_daily_current(spark: SparkSession, out: str) -> DataFrame:
-    """The curated table: per postal code and day, the version landed last (ties: larger file name).
+def _latest_days(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["postal_code", "date"], ["landed_at", "source_file"])
 
-    Each key's newest upsert is its current row, because the state only ever moves to later versions.
-    """
-    upserts = read_batch_updates(spark, f"{out}/current")
-    latest = latest_per_key(upserts, ["postal_code", "date"], ["batch_id"])
-    return latest.select(*WEATHER_VIEW_COLUMNS, *LANDING_COLUMNS)
+
+def postal_daily_current(spark: SparkSession, out: str) -> DataFrame:
+    """The curated table: per postal code and day, the version landed last (ties: larger file name)."""
+    upserts = read_batch_updates(spark, f"{out}/current").drop("batch_id")
+    return _latest_days(upserts).select(*WEATHER_VIEW_COLUMNS, *LANDING_COLUMNS)
 
 
 def postal_daily_history(spark: SparkSession, out: str) -> DataFrame:

@@ -87,6 +87,24 @@ def test_classify_store_skips_known_texts(spark, tmp_path):
     assert sorted(r["input"] for r in out) == ["a", "b", "c"]
 
 
+def test_failed_texts_are_sent_again_on_the_next_run(spark, tmp_path):
+    class Flaky:
+        def __init__(self, up):
+            self.up = up
+
+        def classify(self, texts, labels):
+            if not self.up and "b" in texts:
+                raise RuntimeError("model is down")
+            return [labels[0]] * len(texts)
+
+    store = SnapshotTable(spark, str(tmp_path / "labels"))
+    texts = spark.createDataFrame([("a",), ("b",)], "t string")
+    first = {r["input"]: r["error"] for r in inference.classify_text(texts, "t", WEATHER_CATEGORIES, Flaky(False), store).collect()}
+    assert first["a"] is None and "down" in first["b"]
+    second = inference.classify_text(texts, "t", WEATHER_CATEGORIES, Flaky(True), store).collect()
+    assert sorted((r["input"], r["error"]) for r in second) == [("a", None), ("b", None)]
+
+
 def test_structured_replies_are_checked(spark):
     df = spark.createDataFrame([("p1",), ("bad",), ("boom",)], "input string")
     counter = spark.sparkContext.accumulator(0)
@@ -124,7 +142,7 @@ def test_classify_conditions_reuses_a_persistent_store(spark, test_data, tmp_pat
     assert again == first and counter.value == sent
 
 
-def test_native_keyword_rule_equals_python_rule(spark, test_data):
+def test_classify_job_gives_the_models_labels(spark, test_data):
     from galecast.functions.text import EVENT_CLASSES
     from galecast.models import KeywordModel
 
@@ -132,11 +150,11 @@ def test_native_keyword_rule_equals_python_rule(spark, test_data):
     texts = [r["phrase_long"] for r in phrases.collect()]
     model = KeywordModel()
     for labels in (list(WEATHER_CATEGORIES), list(EVENT_CLASSES)):
-        native = {r["input"]: r["label"] for r in inference.classify_text(phrases, "phrase_long", labels, model).collect()}
-        assert native == dict(zip(texts, model.classify(texts, labels)))
+        answers = {r["input"]: r["label"] for r in inference.classify_text(phrases, "phrase_long", labels, model).collect()}
+        assert answers == dict(zip(texts, model.classify(texts, labels)))
 
 
-def test_native_keyword_extraction_equals_python(spark, test_data):
+def test_extract_job_gives_the_models_fields(spark, test_data):
     from galecast.models import KeywordModel
     from galecast.plans.structuring import EVENT_FIELDS, WEATHER_FIELDS
 
@@ -145,5 +163,5 @@ def test_native_keyword_extraction_equals_python(spark, test_data):
     model = KeywordModel()
     for fields in (list(WEATHER_FIELDS), list(EVENT_FIELDS)):
         rows = inference.extract_fields(phrases, "phrase_long", fields, model).collect()
-        native = {r["input"]: {f: r[f] for f in fields} for r in rows}
-        assert native == dict(zip(texts, model.extract(texts, fields)))
+        answers = {r["input"]: {f: r[f] for f in fields} for r in rows}
+        assert answers == dict(zip(texts, model.extract(texts, fields)))

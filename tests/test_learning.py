@@ -35,3 +35,13 @@ def test_kmeans_assigns_every_complete_day(spark, test_data):
     out = plans.condition_kmeans(spark, f"{test_data}/sf0.01", k=4)
     assert {r[0] for r in out.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
     assert out.filter("temperature_avg IS NULL OR wind_speed_avg IS NULL").count() == 0
+    means = sorted(r[0] for r in out.groupBy("cluster").agg(F.avg("temperature_avg")).select("avg(temperature_avg)").collect())
+    assert len(means) == 4 and means[-1] - means[0] > 8
+
+
+def test_kmeans_leaves_out_missing_readings(spark):
+    rows = [(float(10 * (i % 2) + i / 10), 50.0, 5.0, 10.0) for i in range(20)] + [(-999.0, 50.0, 5.0, 10.0)]
+    days = spark.createDataFrame(rows, ", ".join(f"{f} double" for f in learning.WEATHER_FEATURES))
+    clustered, _ = learning.kmeans_days(days, k=2)
+    assert clustered.count() == 20
+    assert clustered.where("temperature_avg = -999").count() == 0

@@ -33,3 +33,12 @@ CASES = [
 def test_matches_sql(spark, test_data, name, sql, folder):
     data_dir = f"{test_data}/{folder}"
     assert_same_rows(getattr(weather, name)(spark, data_dir), data_dir, sql)
+
+
+def test_monthly_view_sees_files_that_arrive_later(spark, test_data, tmp_path):
+    raw = weather.raw_weather(spark, f"{test_data}/odd")
+    folder = str(tmp_path / "postal_daily_raw.parquet")
+    raw.limit(5).write.parquet(folder)
+    weather.monthly_avg_view(spark, str(tmp_path), "late_view").collect()
+    raw.limit(1).selectExpr("* EXCEPT (station_code)", "'NEW1' AS station_code").write.mode("append").parquet(folder)
+    assert spark.table("late_view").where("station_code = 'NEW1'").count() == 1
