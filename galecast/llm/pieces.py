@@ -35,6 +35,22 @@ _EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_
 _ALTERNATIVE = pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))])
 
 
+def _letter_tree(pieces: dict):
+    """A look-up from a first letter to (look-up of the next letter, score, id); texts that are no piece have no id."""
+    root: dict = {}
+    for piece, (number, score) in pieces.items():
+        level = root
+        for letter in piece[:-1]:
+            level = level.setdefault(letter, [{}, -math.inf, None])[0]
+        level.setdefault(piece[-1], [{}, -math.inf, None])[1:] = score, number
+    levels = [root]
+    for level in levels:
+        for letter, (below, score, number) in level.items():
+            level[letter] = (below.get, score, number)
+            levels.append(below)
+    return root.get
+
+
 class PieceLattice:
     """The vocabulary of a SentencePiece model with a log probability for each piece.
 
@@ -56,8 +72,7 @@ class PieceLattice:
             scores = {i: -math.log(rank + 1) - total for rank, i in enumerate(ranked, 1)}
         self.pieces = {loaded.id_to_piece(i).replace("▁", " "): (i, scores[i]) for i in usual}
         self.longest = max(map(len, self.pieces), default=1)
-        #: The pieces again, with False for texts that are no piece but begin one.
-        self.begun = {piece[:size]: False for piece in self.pieces for size in range(1, len(piece))} | self.pieces
+        self.first_letter = _letter_tree(self.pieces)
         self.byte_score = min(scores.values(), default=0.0) - BYTE_COST
         self.texts = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
@@ -112,33 +127,41 @@ class PieceLattice:
         """(score, packed ids, loss of the second choice) of the best segmentation of one part."""
         if len(self.remembered) >= REMEMBERED:
             self.remembered.clear()
-        size, longest, get = len(part), self.longest, self.begun.get
+        size, longest, first_letter = len(part), self.longest, self.first_letter
         best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
         best[0] = 0.0
-        back: list = [None] * (size + 1)
+        begin = [0] * (size + 1)
         for start in range(size):
-            here = best[start]
-            arcs = []
-            for end in range(start + 1, min(size, start + longest) + 1):
-                piece = get(part[start:end])
-                if piece:
-                    arcs.append((end, here + piece[1], piece[0]))
-                elif piece is None:
+            here, end, follow = best[start], start, first_letter
+            for letter in part[start:start + longest]:
+                node = follow(letter)
+                if node is None:
                     break
-            if not arcs or arcs[0][0] != start + 1:
-                raw = part[start].encode()
-                arcs.append((start + 1, here + self.byte_score * len(raw), [self.bytes[b] for b in raw]))
-            for end, score, ids in arcs:
+                end += 1
+                follow, gain, piece = node
+                if piece is not None:
+                    score = here + gain
+                    if score > best[end]:
+                        second[end] = best[end]
+                        best[end] = score
+                        begin[end] = start
+                    elif score > second[end]:
+                        second[end] = score
+            node = first_letter(part[start])
+            if node is None or node[2] is None:  # a character that is no piece becomes its bytes
+                end = start + 1
+                score = here + self.byte_score * len(part[start].encode())
                 if score > best[end]:
-                    best[end], second[end], back[end] = score, best[end], (start, ids)
+                    second[end], best[end], begin[end] = best[end], score, start
                 elif score > second[end]:
                     second[end] = score
         # The second choice leaves the best path at the place where another arc costs least.
         ids, place, loss = array("i"), size, math.inf
         while place:
             loss = min(loss, best[place] - second[place])
-            place, piece = back[place]
-            ids.append(piece) if type(piece) is int else ids.extend(reversed(piece))
+            text, place = part[begin[place]:place], begin[place]
+            piece = self.pieces.get(text)
+            ids.append(piece[0]) if piece else ids.extend(self.bytes[b] for b in reversed(text.encode()))
         ids.reverse()
         self.remembered[part] = entry = (best[size], ids.tobytes(), loss)
         return entry
