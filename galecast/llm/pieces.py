@@ -15,11 +15,14 @@ import heapq
 import math
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import chain, pairwise, product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,28 +30,47 @@ from galecast.workspace import read_input, ship_package
 
 #: What a byte costs more than the rarest piece, for characters that the vocabulary lacks.
 BYTE_COST = 4.0
-#: Words that a Python worker remembers, and texts that it encodes at a time.
-REMEMBERED, PART = 300_000, 200
+#: Words that a Python worker remembers, and letters that it works on at a time.
+REMEMBERED, LETTERS = 150_000, 1 << 17
+#: Letters of each word through which all words are searched at once.
+TOGETHER = 64
+#: Parts the words of a list; no text has this code point as a character.
+WORD_END = "\uffff"
 
 _ENCODED = "struct<score: double, ids: array<int>, alternatives: array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>>"
 _EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVE = pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))])
+_CODED = pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32())), ("alternatives", pa.list_(_ALTERNATIVE))])
 
 
-def _letter_tree(pieces: dict):
-    """A look-up from a first letter to (look-up of the next letter, score, id); texts that are no piece have no id."""
-    root: dict = {}
-    for piece, (number, score) in pieces.items():
-        level = root
-        for letter in piece[:-1]:
-            level = level.setdefault(letter, [{}, -math.inf, None])[0]
-        level.setdefault(piece[-1], [{}, -math.inf, None])[1:] = score, number
-    levels = [root]
-    for level in levels:
-        for letter, (below, score, number) in level.items():
-            level[letter] = (below.get, score, number)
-            levels.append(below)
-    return root.get
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every run, one run after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def _portions(sizes: np.ndarray) -> list[slice]:
+    """Neighbours with about LETTERS in total each, or a single larger one."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // LETTERS)) + 1
+    return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(sizes)]) if a < b]
+
+
+def _n_bytes(codes: np.ndarray) -> np.ndarray:
+    """The UTF-8 bytes of characters."""
+    return 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+
+
+def _alike(inside: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Indices of arcs with equal place in their word and equal size, by place, for the first TOGETHER places."""
+    for some in _grouped(inside)[:TOGETHER]:
+        for same in _grouped(size[some]):
+            if len(same):
+                yield some[same]
+
+
+def _grouped(keys: np.ndarray) -> list[np.ndarray]:
+    """The indices of each key from 0 on."""
+    return np.split(np.argsort(keys, kind="stable"), np.cumsum(np.bincount(keys))[:-1])
 
 
 class PieceLattice:
@@ -72,17 +94,41 @@ class PieceLattice:
             scores = {i: -math.log(rank + 1) - total for rank, i in enumerate(ranked, 1)}
         self.pieces = {loaded.id_to_piece(i).replace("▁", " "): (i, scores[i]) for i in usual}
         self.longest = max(map(len, self.pieces), default=1)
-        self.first_letter = _letter_tree(self.pieces)
         self.byte_score = min(scores.values(), default=0.0) - BYTE_COST
-        self.texts = [b""] * len(ids)
+        texts = [b""] * len(ids)
         for piece, (i, _) in self.pieces.items():
-            self.texts[i] = piece.encode()
+            texts[i] = piece.encode()
         for value, i in self.bytes.items():
-            self.texts[i] = bytes([value])
-        spanning = any(re.search("[^ ] ", piece) for piece in self.pieces)
-        self.parts = re.compile("(?s).+" if spanning else " +[^ ]*|[^ ]+")
+            texts[i] = bytes([value])
+        self.text_bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.text_sizes = np.array([len(text) for text in texts])
+        self.text_begins = np.cumsum(self.text_sizes) - self.text_sizes
+        self.spanning = any(re.search("[^ ] ", piece) for piece in self.pieces)
         self.n_best = n_best
-        self.remembered: dict = {}
+        self._index_beginnings(scores)
+        self._forget()
+
+    def _index_beginnings(self, scores: dict) -> None:
+        """Number all beginnings of pieces, so that many places of a text can follow their letters at once."""
+        numbers = {"": 0}
+        for piece in self.pieces:
+            for stop in range(1, len(piece) + 1):
+                numbers.setdefault(piece[:stop], len(numbers))
+        letters = {letter: k for k, letter in enumerate(sorted(set("".join(self.pieces)) - {WORD_END}), 1)}
+        self.letter = np.zeros(0x110000, np.int32)
+        self.letter[[ord(letter) for letter in letters]] = list(letters.values())
+        self.n_letters = len(letters) + 1
+        #: Beginning number k + 1 is the k-th of these pairs of a shorter beginning and its next letter.
+        self.longer = pd.Index([numbers[text[:-1]] * self.n_letters + letters.get(text[-1], 0) for text in numbers if text], dtype="int64")
+        self.piece_at = np.array([self.pieces.get(text, (-1, 0))[0] + 1 for text in numbers], np.int32)
+        self.gains = np.zeros(len(self.text_sizes) + 1)
+        self.gains[[i + 1 for i in scores]] = list(scores.values())
+
+    def _forget(self) -> None:
+        self.searched: dict = {}  # word -> its n best segmentations
+        self.known: dict = {}  # word -> its place in the following arrays
+        self.scores, self.losses = np.empty(0), np.empty(0)
+        self.begins, self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
 
     def search(self, text: str) -> tuple[tuple[float, bytes], ...]:
         """The n best segmentations of one part, best first, with ids packed as 32-bit numbers."""
@@ -109,7 +155,7 @@ class PieceLattice:
             loss, _, place, rank, path = heapq.heappop(agenda)
             total = loss
             while place:
-                ways = ranked.get(place) or ranked.setdefault(place, sorted(arcs[place], reverse=True))
+                ways = ranked.get(place) or ranked.setdefault(place, sorted(arcs[place], key=lambda arc: (-arc[0], arc[1])))
                 if rank + 1 < len(ways):
                     pushed += 1
                     heapq.heappush(agenda, (total + ways[rank][0] - ways[rank + 1][0], pushed, place, rank + 1, path))
@@ -123,76 +169,125 @@ class PieceLattice:
             found.append((ahead[size] - loss, ids.tobytes()))
         return tuple(found)
 
-    def recall(self, part: str) -> tuple[float, bytes, float]:
-        """(score, packed ids, loss of the second choice) of the best segmentation of one part."""
-        if len(self.remembered) >= REMEMBERED:
-            self.remembered.clear()
-        size, longest, first_letter = len(part), self.longest, self.first_letter
-        best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
-        best[0] = 0.0
-        begin = [0] * (size + 1)
-        for start in range(size):
-            here, end, follow = best[start], start, first_letter
-            for letter in part[start:start + longest]:
-                node = follow(letter)
-                if node is None:
-                    break
-                end += 1
-                follow, gain, piece = node
-                if piece is not None:
-                    score = here + gain
-                    if score > best[end]:
-                        second[end] = best[end]
-                        best[end] = score
-                        begin[end] = start
-                    elif score > second[end]:
-                        second[end] = score
-            node = first_letter(part[start])
-            if node is None or node[2] is None:  # a character that is no piece becomes its bytes
-                end = start + 1
-                score = here + self.byte_score * len(part[start].encode())
-                if score > best[end]:
-                    second[end], best[end], begin[end] = best[end], score, start
-                elif score > second[end]:
-                    second[end] = score
+    def _arcs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, size, id + 1) of all pieces in a text, by start; a character that is no piece has minus its code."""
+        letters = np.r_[self.letter[codes], np.zeros(self.longest, np.int32)].astype(np.int64)
+        found = []
+        for first in range(0, len(codes), LETTERS):
+            part = codes[first:first + LETTERS]
+            arcs = np.zeros((len(part), self.longest), np.int32)
+            places, beginning = np.arange(len(part)), np.zeros(len(part), np.int64)
+            for size in range(self.longest):
+                beginning = self.longer.get_indexer(beginning * self.n_letters + letters[first + size + places]) + 1
+                places, beginning = places[beginning > 0], beginning[beginning > 0]
+                arcs[places, size] = self.piece_at[beginning]
+            arcs[:, 0] = np.where(arcs[:, 0] == 0, -part, arcs[:, 0])
+            start, size = np.nonzero(arcs)
+            found.append(((start + first).astype(np.int32), (size + 1).astype(np.int16), arcs[start, size]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _learn(self, words: list[str]) -> None:
+        """Find the best segmentation of each word, and what the second choice costs more."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        stops = np.cumsum(lengths + 1) - 1
+        codes = np.frombuffer("".join([f" {word}{WORD_END}" for word in words]).encode("utf-32-le"), np.int32)
+        start, size, piece = self._arcs(codes)
+        inside = np.minimum(np.arange(len(codes)) - np.repeat(stops - lengths, lengths + 1), TOGETHER).astype(np.int16)[start]
+        gain = self.gains[np.maximum(piece, 0)]
+        unknown = np.flatnonzero(piece <= 0)
+        gain[unknown] = self.byte_score * _n_bytes(-piece[unknown])
+        best, second = (np.full(len(codes) + 1, -math.inf) for _ in range(2))
+        begin, chosen = (np.zeros(len(codes) + 1, np.int32) for _ in range(2))
+        best[stops - lengths] = 0.0  # what goes on from the end of the word before cannot beat this
+        # Pieces of one size at the same place of different words end at different places, so they go on together.
+        for arcs in _alike(inside, size):
+            place = start[arcs]
+            stop, score = place + size[arcs[0]], best[place] + gain[arcs]
+            before = best[stop]
+            second[stop] = np.maximum(second[stop], np.minimum(before, score))
+            better = score > before
+            stop = stop[better]
+            best[stop], begin[stop], chosen[stop] = score[better], place[better], piece[arcs[better]]
+        for arc in np.flatnonzero(inside >= TOGETHER).tolist():  # the rest of very long words
+            place, stop = start[arc], start[arc] + size[arc]
+            score = best[place] + gain[arc]
+            if score > best[stop]:
+                second[stop], best[stop], begin[stop], chosen[stop] = best[stop], score, place, piece[arc]
+            elif score > second[stop]:
+                second[stop] = score
+        used, place, first = np.zeros(len(codes) + 1, bool), stops, stops - lengths
+        while len(place):
+            used[place] = True
+            place = begin[place]
+            place, first = place[place > first], first[place > first]
+        cuts = np.flatnonzero(used)
+        heads = np.r_[0, np.searchsorted(cuts, stops[:-1], side="right")]
+        piece = chosen[cuts]
+        n_ids = np.where(piece > 0, 1, _n_bytes(-piece))
+        ids, at = np.repeat(piece - 1, n_ids), np.cumsum(n_ids) - n_ids
+        for cut in np.flatnonzero(piece <= 0).tolist():
+            ids[at[cut]:at[cut] + n_ids[cut]] = [self.bytes[b] for b in chr(-piece[cut]).encode()]
+        sizes = np.add.reduceat(n_ids, heads)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.begins = np.r_[self.begins, len(self.ids) + np.cumsum(sizes) - sizes]
+        self.sizes = np.r_[self.sizes, sizes]
+        self.scores = np.r_[self.scores, best[stops]]
         # The second choice leaves the best path at the place where another arc costs least.
-        ids, place, loss = array("i"), size, math.inf
-        while place:
-            loss = min(loss, best[place] - second[place])
-            text, place = part[begin[place]:place], begin[place]
-            piece = self.pieces.get(text)
-            ids.append(piece[0]) if piece else ids.extend(self.bytes[b] for b in reversed(text.encode()))
-        ids.reverse()
-        self.remembered[part] = entry = (best[size], ids.tobytes(), loss)
-        return entry
-
-    def encode(self, text: str) -> tuple[float, bytes, list[dict]]:
-        """Score and packed ids of the best segmentation, and the next n - 1 as edits of it, best first."""
-        if not text:
-            return 0.0, b"", []
-        n, get, recall = self.n_best, self.remembered.get, self.recall
-        parts = self.parts.findall(" " + text)
-        words = [get(part) or recall(part) for part in parts]
-        ids = [word[1] for word in words]
-        score = math.fsum([word[0] for word in words])
-        if n == 1:
-            return score, b"".join(ids), []
-        losses = np.array([word[2] for word in words])
-        open_to_change = sorted(i for i in np.argsort(losses, kind="stable")[:n - 1].tolist() if losses[i] < math.inf)
-        choices = {i: self.search(parts[i]) for i in open_to_change}
+        self.losses = np.r_[self.losses, np.minimum.reduceat(best[cuts] - second[cuts], heads)]
+        self.ids = np.r_[self.ids, ids]
+
+    def _words(self, text: str) -> list[str]:
+        """The parts of a text whose lattices are independent, each without the space that it begins with."""
+        if not text or self.spanning:
+            return [text] if text else []
+        return text.split(" ") if "  " not in text and text[0] != " " else [part[1:] for part in re.findall(" +[^ ]*", " " + text)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[dict]]]:
+        """Best segmentations: scores, where each text's ids end, and all ids; then the next n - 1 as edits of it, best first."""
+        split = [self._words(text) for text in texts]
+        words = list(chain.from_iterable(split))
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self._forget()
+            new = set(words)
+        new = list(new)
+        for some in _portions(np.fromiter(map(len, new), np.int64, len(new)) + 2):
+            self._learn(new[some])
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        scores = np.bincount(np.repeat(np.arange(len(texts)), counts), self.scores[at], len(texts))
+        sizes, losses = self.sizes[at], self.losses[at]
+        places = np.r_[0, np.cumsum(sizes)]
+        ends = np.cumsum(counts)
+        others = []
+        for text, (first, last) in enumerate(zip((ends - counts).tolist(), ends.tolist())):
+            begins = places[first:last + 1] - places[first]
+            others.append(self._others(split[text], scores[text], losses[first:last], begins) if self.n_best > 1 else [])
+        return scores, places[ends], self.ids[_runs(self.begins[at], sizes)], others
+
+    def _others(self, words: list[str], score: float, losses: np.ndarray, begins: np.ndarray) -> list[dict]:
+        """The next best segmentations of a text; its words' ids start at `begins`."""
+        cheapest = np.argsort(losses, kind="stable")[:self.n_best - 1].tolist()
+        open_to_change = sorted(i for i in cheapest if losses[i] < math.inf)
+        choices = {i: self.searched.get(words[i]) or self.searched.setdefault(words[i], self.search(" " + words[i])) for i in open_to_change}
         ways = [(sum(choices[i][0][0] - choices[i][c][0] for i, c in zip(open_to_change, choice)), choice)
                 for choice in product(*(range(len(choices[i])) for i in open_to_change))]
-        begins = {i: len(b"".join(ids[:i])) // 4 for i in open_to_change}
         others = []
-        for loss, choice in sorted(ways)[1:n]:
-            edits = [{"start": begins[i], "stop": begins[i] + len(ids[i]) // 4, "ids": np.frombuffer(choices[i][c][1], np.int32)}
+        for loss, choice in sorted(ways)[1:self.n_best]:
+            edits = [{"start": int(begins[i]), "stop": int(begins[i + 1]), "ids": np.frombuffer(choices[i][c][1], np.int32)}
                      for i, c in zip(open_to_change, choice) if c]
             others.append({"score": score - loss, "edits": edits})
-        return score, b"".join(ids), others
+        return others
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation; bytes that form no character are replaced by U+FFFD."""
-        return b"".join(map(self.texts.__getitem__, ids))[1:].decode(errors="replace")
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[str]:
+        """The texts of segmentations, whose ids end at `ends`; bytes that form no character are replaced by U+FFFD."""
+        starts = np.r_[0, ends[:-1]]
+        for some in _portions(ends - starts):
+            part = ids[starts[some][0]:ends[some][-1]]
+            sizes = self.text_sizes[part]
+            raw = self.text_bytes[_runs(self.text_begins[part], sizes)].tobytes()
+            places = np.r_[0, np.cumsum(sizes)][np.r_[0, ends[some] - starts[some][0]]].tolist()
+            yield from (raw[start + 1:stop].decode(errors="replace") for start, stop in pairwise(places))
 
 
 @lru_cache(maxsize=2)
@@ -210,21 +305,22 @@ class PieceCodec:
         ship_package(spark)
         sent = spark.sparkContext.broadcast(model)
 
-        def coded(texts: pa.Array) -> pa.Array:
-            scores, ids, others = zip(*map(_lattice(sent, n_best).encode, (text or "" for text in texts.to_pylist())))
-            offsets = np.cumsum([0, *(len(packed) // 4 for packed in ids)], dtype=np.int32)
-            best = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), best, pa.array(others, pa.list_(_ALTERNATIVE))], ["score", "ids", "alternatives"])
+        def coded(texts: list[str]) -> pa.Array:
+            scores, ends, ids, others = _lattice(sent, n_best).encode(texts)
+            best = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
+            return pa.StructArray.from_arrays([pa.array(scores), best, pa.array(others, pa.list_(_ALTERNATIVE))], ["score", "ids", "alternatives"])
 
         @F.arrow_udf(_ENCODED)
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([coded(texts[at:at + PART]) for at in range(0, len(texts), PART)])
+            sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+            parts = [coded([text or "" for text in texts[some].to_pylist()]) for some in _portions(sizes)]
+            return pa.concat_arrays(parts) if parts else pa.array([], _CODED)
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            lattice = _lattice(sent, n_best)
-            flat, offsets = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy().tolist()
-            return pa.array((lattice.decode(flat[a:b].tolist()) for a, b in zip(offsets, offsets[1:])), pa.string())
+            offsets = ids.offsets.to_numpy()
+            flat = ids.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]]
+            return pa.array(_lattice(sent, n_best).decode(flat, offsets[1:] - offsets[0]), pa.string())
 
         #: text -> struct of score, ids (best segmentation) and alternatives; a null text counts as empty.
         self.encode = encode

@@ -27,17 +27,37 @@ def spliced(ids, edits):
 
 
 def test_best_segmentations_equal_trying_all_cuts():
-    for n, text in itertools.product((1, 2, 4), ["hello", "a b", "on the way", "…x é", " ", "▁ \n"]):
+    for n, text in itertools.product((1, 2, 4), ["hello", "a b", "on the way", "…x é", " ", "▁ \n", "aaaaaaa", "  a  a "]):
         lattice = PieceLattice(read_model(), n)
-        score, packed, others = lattice.encode(text)
-        best = np.frombuffer(packed, np.int32).tolist()
+        [score], ends, ids, [others] = lattice.encode([text])
+        best = ids.tolist()
         scores = sorted((way for way in all_ways(lattice, " " + text)), reverse=True)
         found = [(score, best)] + [(o["score"], spliced(best, o["edits"])) for o in others]
         assert len(found) == min(n, len(scores))
         assert all(math.isclose(a[0], b[0]) for a, b in zip(found, scores))
         assert all(any(tuple(ids) == way and math.isclose(s, t) for t, way in scores) for s, ids in found)
         assert len({tuple(ids) for _, ids in found}) == len(found)
-        assert all(lattice.decode(ids) == text for _, ids in found)
+        assert all(list(lattice.decode(np.array(ids), np.array([len(ids)]))) == [text] for _, ids in found)
+
+
+def test_texts_encoded_together_equal_texts_encoded_alone(odd_documents):
+    texts = [row.text or "" for row in odd_documents.select("text").collect()] + ["ab" * 300 + "\uffff" + "é" * 99]
+    together = PieceLattice(read_model(), 2)
+    for _ in range(2):  # the second time all words are known
+        scores, ends, ids, others = together.encode(texts)
+        for k, text in enumerate(texts):
+            [score], [end], alone, [other] = PieceLattice(read_model(), 2).encode([text]) if k % 5 == 0 else together.encode([text])
+            assert math.isclose(score, scores[k]) and ids[ends[k] - end:ends[k]].tolist() == alone.tolist()
+            assert [o["score"] for o in other] == [o["score"] for o in others[k]]
+        assert list(together.decode(ids, ends)) == texts
+
+
+def test_very_long_words_are_cut_as_well_as_short_ones():
+    lattice = PieceLattice(read_model(), 1)
+    word = "theringation" * 40
+    [score], _, ids, _ = lattice.encode([word])
+    [(searched, packed)] = lattice.search(" " + word)
+    assert math.isclose(score, searched) and ids.tolist() == np.frombuffer(packed, np.int32).tolist()
 
 
 def test_documents_come_back_exactly(odd_documents, clashing_documents, no_documents):
