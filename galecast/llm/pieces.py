@@ -290,9 +290,10 @@ class PieceLattice:
             yield from (raw[start + 1:stop].decode(errors="replace") for start, stop in pairwise(places))
 
 
-@lru_cache(maxsize=2)
-def _lattice(model, n_best: int) -> PieceLattice:
-    return PieceLattice(model.value, n_best)
+@lru_cache(maxsize=1)
+def _lattice(model: bytes, n_best: int) -> PieceLattice:
+    """One lattice for each Python worker; later jobs with the same model go on with the words it has learnt."""
+    return PieceLattice(model, n_best)
 
 
 class PieceCodec:
@@ -306,7 +307,7 @@ class PieceCodec:
         sent = spark.sparkContext.broadcast(model)
 
         def coded(texts: list[str]) -> pa.Array:
-            scores, ends, ids, others = _lattice(sent, n_best).encode(texts)
+            scores, ends, ids, others = _lattice(sent.value, n_best).encode(texts)
             best = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
             return pa.StructArray.from_arrays([pa.array(scores), best, pa.array(others, pa.list_(_ALTERNATIVE))], ["score", "ids", "alternatives"])
 
@@ -320,7 +321,7 @@ class PieceCodec:
         def decode(ids: pa.Array) -> pa.Array:
             offsets = ids.offsets.to_numpy()
             flat = ids.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]]
-            return pa.array(_lattice(sent, n_best).decode(flat, offsets[1:] - offsets[0]), pa.string())
+            return pa.array(_lattice(sent.value, n_best).decode(flat, offsets[1:] - offsets[0]), pa.string())
 
         #: text -> struct of score, ids (best segmentation) and alternatives; a null text counts as empty.
         self.encode = encode
