@@ -6,15 +6,16 @@ of an inflected insult cost little. Letters written apart (`i d i o t`) are read
 
 Nyström landmarks make the kernel cheap: a word is described by its likeness to a few dozen known words. The
 learnt weights of all landmarks fold into one table of weights for letter sequences, so scoring a word needs no
-landmark at all. A sentence is as toxic as its most toxic word, and a text as its most toxic sentence.
+landmark at all. A text adds up what its words say: how much likelier words of such a weight are in toxic texts than
+in clean ones. So one clear insult counts, and so do several words of which each alone would prove little.
 """
 
 from __future__ import annotations
 
 import re
+import string
 import zlib
-from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -30,11 +31,17 @@ SAMPLE = 1500
 CLEAN_WORDS = 150_000
 #: Landmarks of either class.
 LANDMARKS = 64
-#: Length of the letter runs that point to telling words, and the evidence (log-likelihood ratio) they need.
-RUN, EVIDENCE = 4, 24.0
+#: Words of toxic documents to learn from at most, the most frequent first.
+TOXIC_WORDS = 4000
+#: Evidence (log-likelihood ratio) that a beginning or ending of words needs to count as a sign of toxic documents.
+EVIDENCE = 24.0
+#: Margins that part the words of a text into steps; each step has a weight of its own.
+STEPS = np.arange(-1.0, 2.01, 0.25)
 
 ORDER, DECAY = 3, 0.7
 LETTERS = 64
+#: Marks that may stand around a word.
+MARKS = string.punctuation
 #: Longer words are read in overlapping windows of this many letters.
 WINDOW = 16
 #: Words whose margin a Python worker remembers, and texts that it splits into words at a time.
@@ -86,8 +93,8 @@ def likeness(words: list[str], others: list[str]) -> np.ndarray:
 
 
 def words_of(text: str) -> set[str]:
-    """The distinct words of a text in lower case; runs of single letters also count as one word."""
-    words = text.lower().split()
+    """The distinct words of a text in lower case, without marks around them; runs of single letters also count as one word."""
+    words = [word for piece in text.lower().split() if (word := piece.strip(MARKS))]
     single = "".join(["x" if len(word) == 1 else " " for word in words])
     spelt = {"".join(words[run.start():run.end()]) for run in re.finditer("x{3,}", single)}
     return {piece for word in spelt.union(words) for piece in ([word] if len(word) <= WINDOW else _windows(word))}
@@ -99,10 +106,11 @@ def _windows(word: str) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Weights of letter sequences, and how a text's highest word margin becomes a probability."""
+    """Weights of letter sequences, what a word of each step of margins says, and how their sum becomes a probability."""
 
     weights: np.ndarray
     bias: float
+    evidence: np.ndarray = field(default_factory=lambda: np.zeros(len(STEPS) + 1))
     slope: float = 1.0
     shift: float = 0.0
 
@@ -119,8 +127,9 @@ class ToxicityModel:
             result[at] = total / _own(letters)
         return result + self.bias
 
-    def probability(self, margin):
-        return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """For texts given by their number of words in each step."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * (counts @ self.evidence) + self.shift, -30, 30)))
 
 
 def _fit_margin(features: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
@@ -150,57 +159,90 @@ def _fit_probability(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, flo
 
 
 def train(sentences: DataFrame) -> ToxicityModel:
-    """Learn from sentences (columns doc, sentence, toxic); those of one document share its label.
+    """Learn the weights of words from sentences (columns doc, sentence, toxic); those of one document share its label.
 
-    In a toxic document only some words are toxic, so the words to learn from are those with letter runs that toxic
-    documents have and clean ones lack; the most telling word of each document stands for it. Every word of a clean sentence is an example of a clean word.
+    In a toxic document only some words are toxic. The words to learn from are those with a beginning or an ending, of
+    any length, that is tied to toxic documents, as closely as tells toxic and clean documents apart best; words of clean
+    sentences are examples of clean words.
     Without toxic or without clean sentences nothing can be learnt, and every text gets the share of toxic ones.
     """
-    words = sentences.select("doc", "toxic", F.explode(F.split(F.lower("sentence"), r"\s+")).alias("word")).where("length(word) between 2 and 40").distinct().checkpoint()
+    words = sentences.select("doc", "toxic", F.explode(F.split(F.lower("sentence"), r"\s+")).alias("word"))
+    words = words.withColumn("word", F.btrim("word", F.lit(MARKS))).where("length(word) between 2 and 40").distinct().checkpoint()
     totals = {row["toxic"]: row["n"] for row in words.groupBy("toxic").agg(F.count_distinct("doc").alias("n")).collect()}
     bad, good = totals.get(True, 0), totals.get(False, 0)
     if not bad or not good:
-        return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, 0.0, 30.0 if bad else -30.0)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("word") + 3 - RUN)), lambda i: F.substr(F.concat(F.lit(" "), "word", F.lit(" ")), i, F.lit(RUN)))
-    counts = words.select("doc", "toxic", F.explode(runs).alias("run")).distinct().groupBy("run").agg(
-        F.count_if("toxic").alias("a"), F.count_if(~F.col("toxic")).alias("b")
-    )
+        return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, slope=0.0, shift=30.0 if bad else -30.0)
+    marked = F.concat(F.lit(" "), "word", F.lit(" "))
+    sizes = F.sequence(F.lit(4), F.length("word") + 2)
+    parts = F.array_union(F.transform(sizes, lambda n: F.substr(marked, F.lit(1), n)), F.transform(sizes, lambda n: F.substr(marked, F.length("word") + 3 - n, n)))
+    in_texts = [F.count_if("toxic").alias("a"), F.count_if(~F.col("toxic")).alias("b")]
+    counts = words.select("doc", "toxic", F.explode(parts).alias("part")).distinct().groupBy("part").agg(*in_texts)
     share = bad / (bad + good)
     term = lambda n, p: F.when(n > 0, n * F.log(n / ((F.col("a") + F.col("b")) * p))).otherwise(0.0)
     evidence = 2 * (term(F.col("a"), share) + term(F.col("b"), 1 - share))
-    telling = {
-        row["run"]: row["evidence"]
-        for row in counts.withColumn("evidence", evidence)
-        .where((F.col("evidence") > EVIDENCE) & (F.col("a") * good > 9 * F.col("b") * bad))
-        .orderBy(F.desc("evidence"), "run").limit(6 * LANDMARKS).collect()
-    }
-    if not telling:
-        return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    witnesses: dict = {}
-    marked = words.where("toxic").where(F.arrays_overlap(runs, F.array(*map(F.lit, telling))))
-    for row in marked.select("doc", "word").collect():  # a few words for each document of the sample
-        word = f" {row['word']} "
-        strength = sum(telling.get(word[i:i + RUN], 0.0) for i in range(len(word) - RUN + 1)) / len(word)
-        witnesses[row["doc"]] = max(witnesses.get(row["doc"], (0.0, "")), (strength, row["word"]))
-    toxic = [word[:WINDOW] for word, _ in Counter(word for _, word in witnesses.values()).most_common()]
-    clean = [row["word"][:WINDOW] for row in words.where("not toxic").select("word").distinct().orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()]
-    clean = sorted(set(clean), key=lambda word: (zlib.crc32(word.encode()), word))
-    toxic = [word for word in dict.fromkeys(toxic) if word not in set(clean)]
-    landmarks = toxic[:LANDMARKS] + clean[:LANDMARKS]
+    odds = F.log((F.col("a") + 0.5) / (F.col("b") + 0.5) * (good + 1) / (bad + 1))
+    telling = counts.where((evidence > EVIDENCE) & (odds > 0)).select("part", odds.alias("odds"))
+    by_word = words.groupBy("word").agg(*in_texts).checkpoint()
+    signs = by_word.select("word", "a", F.explode(parts).alias("part")).join(telling, "part").groupBy("word", "a").agg(F.max("odds").alias("odds")).checkpoint()
+    clearest = words.join(signs, "word").groupBy("doc", "toxic").agg(F.max("odds").alias("odds")).collect()  # a row for each document of the sample
+    least = best_cut([(row["odds"], row["toxic"]) for row in clearest], bad, good)
+    toxic = list(dict.fromkeys(row["word"][:WINDOW] for row in signs.where((F.col("a") > 0) & (F.col("odds") >= least)).orderBy(F.desc("a"), "word").limit(TOXIC_WORDS).collect()))
+    clean = {row["word"][:WINDOW] for row in by_word.where("b > 0").select("word").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()}
+    toxic = [word for word in toxic if word not in clean]
+    if not toxic:
+        return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, slope=0.0, shift=float(np.log(share / (1 - share))))
+    return learn_words(toxic, sorted(clean, key=lambda word: (zlib.crc32(word.encode()), word)))
+
+
+def best_cut(clearest: list, bad: int, good: int) -> float:
+    """The odds that most toxic and fewest clean documents reach, given the (highest odds, toxic) of documents."""
+    reached, best, cut = 0.0, 0.0, float("inf")
+    ordered = sorted(clearest, reverse=True)
+    for at, (odds, toxic) in enumerate(ordered):
+        reached += 1 / bad if toxic else -1 / good
+        if reached > best and (at + 1 == len(ordered) or ordered[at + 1][0] < odds):
+            best, cut = reached, odds
+    return cut
+
+
+def _unlike(words: list[str], wanted: int) -> list[str]:
+    """Words that span the others best: each is the one least explained by those before it (pivoted Cholesky)."""
+    left = likeness(words, words).astype(float)
+    chosen: list[int] = []
+    while len(chosen) < min(wanted, len(words)) and left.diagonal().max() > 1e-3:
+        at = int(left.diagonal().argmax())
+        chosen.append(at)
+        left -= np.outer(left[:, at], left[at]) / left[at, at]
+    return [words[at] for at in chosen]
+
+
+def learn_words(toxic: list[str], clean: list[str]) -> ToxicityModel:
+    """The support vector machine that parts toxic from clean words."""
+    landmarks = _unlike(toxic[:10 * LANDMARKS], LANDMARKS) + clean[:LANDMARKS]
     own = likeness(landmarks, landmarks).astype(float)
     values, vectors = np.linalg.eigh(own)
     keep = values > 1e-3
     whiten = vectors[:, keep] / np.sqrt(values[keep])
-    examples = clean[:4000]
-    for _ in range(3):  # each time, learn once more with the clean words that look most toxic so far
-        known = toxic + examples
-        weight, bias = _fit_margin(likeness(known, landmarks) @ whiten, np.arange(len(known)) < len(toxic))
+    known, examples = toxic + clean[:4000], likeness(toxic + clean[:4000], landmarks) @ whiten
+    for step in range(3):  # each time, learn once more with the clean words that look most toxic so far
+        weight, bias = _fit_margin(examples, np.arange(len(known)) < len(toxic))
         model = ToxicityModel(_sequence_weights(landmarks, whiten @ weight), bias)
-        nearest = np.argsort(-model.margins(clean), kind="stable")[:2000]
-        examples = list(dict.fromkeys(examples + [clean[i] for i in nearest]))
+        if step < 2:
+            nearest = [clean[i] for i in np.argsort(-model.margins(clean), kind="stable")[:2000]]
+            if new := [word for word in nearest if word not in set(known)]:
+                known, examples = known + new, np.r_[examples, likeness(new, landmarks) @ whiten]
     return model
 
 
+def weigh_texts(model: ToxicityModel, counts: np.ndarray, toxic: np.ndarray) -> None:
+    """Set what each step says, and the curve of probabilities, from the step counts of labelled texts."""
+    bad, good = counts[toxic].sum(axis=0) + 1.0, counts[~toxic].sum(axis=0) + 1.0
+    evidence = np.log(bad / bad.sum()) - np.log(good / good.sum())
+    seen = np.flatnonzero(counts.sum(axis=0) >= 10)  # what steps with fewer words say lies between their neighbours
+    model.evidence = np.interp(np.arange(len(evidence)), seen, evidence[seen]) if len(seen) else evidence
+    model.slope, model.shift = _fit_probability(counts @ model.evidence, toxic)
+
+
 def _sequence_weights(landmarks: list[str], weight: np.ndarray) -> np.ndarray:
     """The landmarks' weights as one table over sequences of three letters."""
     table = np.zeros(LETTERS**3)
@@ -216,10 +258,24 @@ def _sequence_weights(landmarks: list[str], weight: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _remembered(model) -> dict:
-    """The margins of words that this Python worker has scored with a model."""
+    """The steps of words that this Python worker has looked up with a model."""
     return {}
 
 
+def count_steps(model: ToxicityModel, known: dict, texts: list) -> np.ndarray:
+    """How many distinct words of each text lie in each step (texts x steps); known holds the steps of words."""
+    counts = np.zeros((len(texts), len(STEPS) + 1))
+    for start in range(0, len(texts), PART):
+        rows = [words_of(text or "") for text in texts[start:start + PART]]
+        if len(known) > REMEMBERED:
+            known.clear()
+        if new := list(set().union(*rows).difference(known)):
+            known.update(zip(new, np.searchsorted(STEPS, model.margins(new)).tolist()))
+        for at, row in enumerate(rows, start):
+            counts[at] = np.bincount(list(map(known.__getitem__, row)), minlength=len(STEPS) + 1)
+    return counts
+
+
 def toxicity(spark: SparkSession, model: ToxicityModel):
     """A function of a text column: the probability, 0 to 1, that the text is toxic; null counts as empty."""
     ship_package(spark)
@@ -227,22 +283,23 @@ def toxicity(spark: SparkSession, model: ToxicityModel):
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        model = sent.value
-        known = _remembered(sent)
-        highest: list = []
-        for start in range(0, len(texts), PART):
-            rows = [words_of(text or "") for text in texts[start:start + PART].to_pylist()]
-            if len(known) > REMEMBERED:
-                known.clear()
-            if new := list(set().union(*rows).difference(known)):
-                known.update(zip(new, model.margins(new).tolist()))
-            highest += [max(map(known.__getitem__, row), default=-9.0) for row in rows]
-        highest = np.array(highest, float)
-        return pa.array(model.probability(highest), pa.float64())
+        return pa.array(sent.value.probability(count_steps(sent.value, _remembered(sent), texts.to_pylist())), pa.float64())
 
     return score
 
 
+def _steps(spark: SparkSession, model: ToxicityModel):
+    """A function of a text column: the number of its words in each step."""
+    ship_package(spark)
+    sent = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(count_steps(sent.value, _remembered(sent), texts.to_pylist()).tolist(), pa.list_(pa.float64()))
+
+    return count
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
     """Train on documents that have a label, at most `sample` of either class.
 
@@ -256,10 +313,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     known = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc").checkpoint()  # 2 * sample ids at most
     model = train(known.select("doc", "toxic", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence")))
     if model.slope:
-        raw = ToxicityModel(model.weights, model.bias)
-        scored = known.select("toxic", toxicity(spark, raw)(F.col("text")).alias("p")).collect()
-        p = np.clip(np.array([row["p"] for row in scored]), 1e-9, 1 - 1e-9)
-        model.slope, model.shift = _fit_probability(np.log(p / (1 - p)), np.array([row["toxic"] for row in scored]))
+        rows = known.select("toxic", _steps(spark, model)(F.col("text")).alias("counts")).collect()  # a few numbers for each document of the sample
+        weigh_texts(model, np.array([row["counts"] for row in rows]), np.array([row["toxic"] for row in rows]))
     return model
 
 

@@ -50,3 +50,18 @@ def test_nothing_to_learn(spark, odd_documents):
     assert {r.p < 0.3 for r in odd_documents.select(score(odd_documents.text).alias("p")).collect()} == {True}
     one_sided = spark.createDataFrame([(1, "all fine", False)], "doc long, sentence string, toxic boolean")
     assert train(one_sided).slope == 0
+
+
+def test_several_weak_signs_add_up(spark):
+    """Made-up prose: toxic texts hold five words with one stem, and some clean texts hold one."""
+    made = random.Random(8)
+    ends = [a + b for a in ("ra", "tion", "ment", "sch", "ing", "lo", "berg", "heit", "ung", "zu") for b in ("au", "pf", "tz", "ber", "ge", "te", "ie", "er", "st", "keit")]
+    texts, marks = [], []
+    for k in range(600):
+        stems = 5 if k % 2 else int(made.random() < 0.15)
+        texts.append((k, " ".join([*words(k, 60).split(), *("vorklich" + made.choice(ends) for _ in range(stems))])))
+        marks.append((k, k % 2))
+    documents, marks = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(marks, "doc_id long, toxic int")
+    score = toxicity(spark, fit_toxicity(documents, marks.where("doc_id < 400")))
+    rows = documents.where("doc_id >= 400").select("doc_id", score(documents.text).alias("p")).collect()
+    assert sum((r.p >= 0.3) == bool(r.doc_id % 2) for r in rows) >= 190
