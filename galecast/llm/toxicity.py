@@ -162,8 +162,8 @@ def train(sentences: DataFrame) -> ToxicityModel:
     """Learn the weights of words from sentences (columns doc, sentence, toxic); those of one document share its label.
 
     In a toxic document only some words are toxic. The words to learn from are those with a beginning or an ending, of
-    any length, that is tied to toxic documents, as closely as tells toxic and clean documents apart best; words of clean
-    sentences are examples of clean words.
+    any length, that is tied to toxic documents, as closely as tells toxic and clean documents apart best, if they
+    are more frequent in toxic documents themselves; the other words of clean sentences are examples of clean words.
     Without toxic or without clean sentences nothing can be learnt, and every text gets the share of toxic ones.
     """
     words = sentences.select("doc", "toxic", F.explode(F.split(F.lower("sentence"), r"\s+")).alias("word"))
@@ -183,12 +183,12 @@ def train(sentences: DataFrame) -> ToxicityModel:
     odds = F.log((F.col("a") + 0.5) / (F.col("b") + 0.5) * (good + 1) / (bad + 1))
     telling = counts.where((evidence > EVIDENCE) & (odds > 0)).select("part", odds.alias("odds"))
     by_word = words.groupBy("word").agg(*in_texts).checkpoint()
-    signs = by_word.select("word", "a", F.explode(parts).alias("part")).join(telling, "part").groupBy("word", "a").agg(F.max("odds").alias("odds")).checkpoint()
+    signs = by_word.select("word", "a", "b", F.explode(parts).alias("part")).join(telling, "part").groupBy("word", "a", "b").agg(F.max("odds").alias("odds")).checkpoint()
     clearest = words.join(signs, "word").groupBy("doc", "toxic").agg(F.max("odds").alias("odds")).collect()  # a row for each document of the sample
     least = best_cut([(row["odds"], row["toxic"]) for row in clearest], bad, good)
-    toxic = list(dict.fromkeys(row["word"][:WINDOW] for row in signs.where((F.col("a") > 0) & (F.col("odds") >= least)).orderBy(F.desc("a"), "word").limit(TOXIC_WORDS).collect()))
-    clean = {row["word"][:WINDOW] for row in by_word.where("b > 0").select("word").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()}
-    toxic = [word for word in toxic if word not in clean]
+    oftener = F.col("a") * good > F.col("b") * bad  # a few clean documents may hold an insult too
+    toxic = list(dict.fromkeys(row["word"][:WINDOW] for row in signs.where(oftener & (F.col("odds") >= least)).orderBy(F.desc("a"), "word").limit(TOXIC_WORDS).collect()))
+    clean = {row["word"][:WINDOW] for row in by_word.where("b > 0").select("word").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()}.difference(toxic)
     if not toxic:
         return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, slope=0.0, shift=float(np.log(share / (1 - share))))
     return learn_words(toxic, sorted(clean, key=lambda word: (zlib.crc32(word.encode()), word)))

@@ -65,3 +65,12 @@ def test_several_weak_signs_add_up(spark):
     score = toxicity(spark, fit_toxicity(documents, marks.where("doc_id < 400")))
     rows = documents.where("doc_id >= 400").select("doc_id", score(documents.text).alias("p")).collect()
     assert sum((r.p >= 0.3) == bool(r.doc_id % 2) for r in rows) >= 190
+
+
+def test_insults_in_a_few_clean_texts_are_still_learnt(spark):
+    documents, marks = labelled(spark)
+    slips = [(1000 + k, f"{words(k, 40)} {insult} {words(k + 9, 20)}", "x", "y", 0) for k, insult in enumerate(["grobnik", "zwurfel", "grobniks"])]
+    more = documents.union(spark.createDataFrame(slips, documents.schema))
+    score = toxicity(spark, fit_toxicity(more, marks.where("doc_id < 300").union(spark.createDataFrame([(k, 0) for k, *_ in slips], marks.schema))))
+    rows = documents.where("doc_id >= 300").select("doc_id", score(documents.text).alias("p")).collect()
+    assert sum((r.p >= 0.3) == bool(r.doc_id % 2) for r in rows) >= 97
