@@ -8,10 +8,8 @@ digest ranges, which narrows the places that a cut can have to a few ranges, and
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galecast.workspace import ensure_checkpoint_dir, read_input
@@ -47,23 +45,35 @@ def least_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
-def _open_ranges(sizes: np.ndarray, largest: np.ndarray, shards: int) -> np.ndarray:
-    """Which ranges may hold a cut of the best partition once their groups are known.
+def _furthest(ends: np.ndarray, alone: np.ndarray, capacity: int, shards: int) -> list[int]:
+    """The bytes up to the end of each shard at most, if ranges could be cut anywhere but groups that stand alone not."""
+    reached, at_most = 0, []
+    for _ in range(shards):
+        at = int(np.searchsorted(ends, reached + capacity, side="right"))
+        reached = reached + capacity if at == len(ends) or not alone[at] else int(ends[at - 1]) if at else 0
+        at_most.append(reached)
+    return at_most
+
 
-    The best capacity lies between the larger of the mean load and the largest group, and the capacity that keeps
-    all ranges whole. Cut number k then lies between the k-th cuts of two greedy passes: one that loses up to a
-    range at each cut, with the lower capacity, and one that fills every shard to the higher one.
+def _open_ranges(sizes: np.ndarray, largest: np.ndarray, alone: np.ndarray, shards: int) -> np.ndarray:
+    """Which ranges to look into next, shards - 1 at most; alone marks those of a single group.
+
+    No partition has a lower capacity than the least one that would do if ranges could be cut anywhere. The ranges
+    that it cuts are open; if it cuts none, whole ranges reach that capacity, so it is the best.
     """
     ends = np.cumsum(sizes)
-    low, high = max(int(largest.max()), -(-int(ends[-1]) // shards)), least_capacity(sizes, shards)
+    low, high = max(int(largest.max()), -(-int(ends[-1]) // shards)), int(ends[-1])
+    while low < high:
+        middle = (low + high) // 2
+        if _furthest(ends, alone, middle, shards)[-1] >= ends[-1]:
+            high = middle
+        else:
+            low = middle + 1
     marked = np.zeros(len(sizes), bool)
-    least = most = 0
-    for _ in range(shards - 1):
-        first = int(np.searchsorted(ends, least + low, side="right"))
-        most = most + high
-        last = int(np.searchsorted(ends, most, side="right"))
-        marked[first:last + 1] = True
-        least = int(ends[first - 1]) if first else 0
+    for reached in _furthest(ends, alone, low, shards):
+        at = int(np.searchsorted(ends, reached, side="right"))
+        if at < len(ends) and reached > ends[at] - sizes[at]:
+            marked[at] = True
     return marked
 
 
@@ -71,25 +81,25 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[str]:
     """First digests of all shards but the first, for groups (digest, bytes) in the order of their digests.
 
     The largest shard is as small as whole groups allow. The driver holds the sums of 16**RANGE_DIGITS ranges at
-    first and then, look by look, those of the few ranges that a cut may fall into.
+    first and then, look by look, splits the ranges, fewer than shards, that a cut falls into.
     """
     def summed(rows: DataFrame, digits: int) -> list:
         by_range = rows.groupBy(F.substring("digest", 1, digits).alias("range"))
         found = by_range.agg(F.sum("bytes").alias("bytes"), F.max("bytes").alias("largest"), F.count("*").alias("n")).collect()
         return [(row["range"], row["bytes"], row["largest"], row["n"]) for row in found]
 
-    digits = RANGE_DIGITS
-    ranges = sorted(summed(groups, digits))
+    ranges = sorted(summed(groups, RANGE_DIGITS))
     while ranges:
-        sizes, largest = (np.array([row[k] for row in ranges], np.int64) for k in (1, 2))
-        marked = _open_ranges(sizes, largest, shards) & np.array([row[3] > 1 for row in ranges])
+        sizes, largest, number = (np.array([row[k] for row in ranges], np.int64) for k in (1, 2, 3))
+        marked = _open_ranges(sizes, largest, number == 1, shards)
         if not marked.any():
             break
         split = [row[0] for row, more in zip(ranges, marked) if more]
-        digits += RANGE_DIGITS
-        within = [F.substring("digest", 1, length).isin([name for name in split if len(name) == length]) for length in {*map(len, split)}]
-        inside = groups.where(reduce(Column.__or__, within))
-        ranges = sorted([row for row, more in zip(ranges, marked) if not more] + summed(inside, digits))
+        ranges = [row for row, more in zip(ranges, marked) if not more]
+        for length in {*map(len, split)}:
+            inside = groups.where(F.substring("digest", 1, length).isin([name for name in split if len(name) == length]))
+            ranges += summed(inside, length + RANGE_DIGITS)
+        ranges.sort()
     sizes = np.array([row[1] for row in ranges], np.int64)
     return [ranges[at][0] for at in greedy_cuts(sizes, least_capacity(sizes, shards))]
 

@@ -38,6 +38,17 @@ def test_search_over_ranges_equals_search_over_all_groups(spark, monkeypatch):
         assert max(loads) == least_capacity(sizes, 5)
 
 
+def test_few_ranges_are_opened_beside_a_large_group():
+    made = np.random.default_rng(7)
+    for share in (0.05, 0.33, 0.6):
+        for at in (5, 700, 2000, 4000):
+            sizes = made.poisson(1000, 4096) * 7000
+            largest = np.full(4096, 20000)
+            largest[at] = int(sizes.sum() * share / (1 - share))
+            sizes[at] += largest[at]
+            assert sharding._open_ranges(sizes, largest, np.zeros(4096, bool), 8).sum() < 8
+
+
 def test_rows_sizes_and_slots(odd_documents, clashing_documents, no_documents):
     for documents in (odd_documents, clashing_documents):
         rows = shard_documents(documents, 4).collect()
