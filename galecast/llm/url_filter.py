@@ -8,6 +8,8 @@ of them is explicitly allowed: allow comes first.
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,17 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     tag = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     canonical = F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*?url\s*=\s*["']?([^"'\s>]+)""", 1)
-    stated = html.contains("canonical") | html.contains("refresh") | html.contains("REFRESH") | html.contains("Refresh")
+    stated = html.rlike("(?i)canonical|refresh")
+
+    @F.udf("string")
+    def absolute(page: str, address: str):
+        try:
+            return urljoin(page or "", address)
+        except ValueError:  # not an address
+            return None
+
     found = pages.where(stated).select(url.alias("src"), F.explode(F.array(canonical, refresh)).alias("dst"))
-    return found.where(F.col("dst").contains("://"))
+    return found.where("dst != ''").select("src", absolute("src", "dst").alias("dst")).where(F.col("dst").contains("://"))
 
 
 def matched_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

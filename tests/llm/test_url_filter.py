@@ -39,6 +39,7 @@ def test_links_that_pages_state(spark):
     html = [
         '<head><link rel="canonical" href="http://a.com/x"></head>', "<LINK href='http://b.com/' rel=canonical>", '<meta http-equiv="Refresh" content="0; url=http://c.com/1">',
         '<link rel="canonical" href="/relative">', "canonical refresh", None, "",
+        '<link rel="Canonical" href="http://d.com/">', '<link rel="CANONICAL" href="../up?x=1">', '<link rel="canonical" href="http://[bad">',
     ]
     pages = spark.createDataFrame([(f"http://p/{k}", h) for k, h in enumerate(html)], "url string, html string")
-    assert sorted(map(tuple, page_links(pages).collect())) == [("http://p/0", "http://a.com/x"), ("http://p/1", "http://b.com/"), ("http://p/2", "http://c.com/1")]
+    assert sorted(map(tuple, page_links(pages).collect())) == [("http://p/0", "http://a.com/x"), ("http://p/1", "http://b.com/"), ("http://p/2", "http://c.com/1"), ("http://p/3", "http://p/relative"), ("http://p/7", "http://d.com/"), ("http://p/8", "http://p/up?x=1")]
