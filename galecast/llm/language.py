@@ -145,8 +145,13 @@ def fit_languages(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     if not frequencies[-1]:
         return None
     rarity = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1.0
+    # A hash draws about twice as many documents of each language as can be needed, so that none gathers in one task;
+    # the model holds a column for each language anyway, so there are few of them to broadcast.
+    numbered = known.select("id", "lang", F.xxhash64("id").alias("draw"))
+    share = numbered.groupBy("lang").agg((F.lit(2.0 * sample) / F.count(F.lit(1))).alias("share"))
+    likely = numbered.join(F.broadcast(share), "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("share") * (1 << 20))
     by_hash = Window.partitionBy("lang").orderBy("draw", "id")
-    drawn = known.select("id", "lang", F.xxhash64("id").alias("draw")).withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample)
+    drawn = likely.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample)
     drawn = drawn.orderBy("place", "lang").limit(sample).select("id", "lang", "place").checkpoint()
 
     @F.arrow_udf("struct<used: array<int>, counts: array<int>>")
