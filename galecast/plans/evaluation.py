@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from galecast.models import KeywordModel
 from galecast.operators import evaluation, inference
-from galecast.tables.snapshots import overwrite_table
-from galecast.workspace import new_run_dir, read_input
+from galecast.tables.named import replace_table
+from galecast.workspace import read_input
 
 # Accuracy a prompt version must reach before its classifications are trusted.
 DEFAULT_ACCURACY_THRESHOLD = 0.8
@@ -24,10 +24,9 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "condition_labels")
 
 
-def benchmark_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the ground-truth table with 100 hand-labelled phrases chosen by a fixed hash order."""
-    chosen = evaluation.benchmark_set(labels(spark, data_dir))
-    return overwrite_table(spark, chosen, f"{new_run_dir(spark, 'benchmark_set')}/benchmark", new=True)
+def benchmark_set(spark: SparkSession, data_dir: str, table: str = "benchmark_set") -> DataFrame:
+    """Replace the ground-truth table with 100 hand-labelled phrases chosen by a fixed hash order."""
+    return replace_table(evaluation.benchmark_set(labels(spark, data_dir)), table)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from galecast.operators import stations
 from galecast.operators.typing import typed_columns
 from galecast.plans.weather import raw_weather
-from galecast.tables.snapshots import overwrite_table
-from galecast.workspace import new_run_dir
+from galecast.tables.named import replace_table
 
 # Points the regional heat and climate reports are centred on: (latitude, longitude, radius in metres).
 RALEIGH = (35.7796, -78.6382, 100_000.0)
@@ -37,11 +36,10 @@ def hot_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.hot_rows(joined_rows(spark, data_dir)).agg(F.count(F.lit(1)).alias("hot_rows"))
 
 
-def heat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-station heat report over hot rows, overwritten as a table and read back in report order."""
+def heat_summary(spark: SparkSession, data_dir: str, table: str = "heat_summary") -> DataFrame:
+    """Per-station heat report over hot rows, which replaces a table, read back in report order."""
     report = stations.heat_summary(stations.hot_rows(joined_rows(spark, data_dir, JOINED_EXTRA)))
-    stored = overwrite_table(spark, report, f"{new_run_dir(spark, 'heat_summary')}/heat_summary", new=True)
-    return stored.orderBy(F.col("hot_days").desc(), F.col("station_code").asc())
+    return replace_table(report, table).orderBy(F.col("hot_days").desc(), F.col("station_code").asc())
 
 
 def heat_summary_raleigh(spark: SparkSession, data_dir: str) -> DataFrame:

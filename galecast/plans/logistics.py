@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from galecast.operators import deliveries
 from galecast.operators.typing import DELIVERY_COLUMNS, typed_columns, typed_deliveries, typed_limits
 from galecast.plans.weather import raw_weather
+from galecast.tables.named import replace_table
 from galecast.tables.snapshots import overwrite_table
 from galecast.workspace import new_run_dir, read_input
 
 
+# Fixed names of the curated tables; each run of a job replaces its table.
+DELIVERY_TABLE = "delivery_schedule"
+LIMITS_TABLE = "package_weather_sensitivity"
+
+
 def raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed delivery exports."""
     return read_input(spark, data_dir, "delivery_raw")
@@ -22,15 +28,14 @@ def limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_limits(read_input(spark, data_dir, "package_limits_raw"))
 
 
-def ingest_delivery_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the delivery export (three dates and the weight) and write the schedule table."""
-    typed = typed_deliveries(raw_deliveries(spark, data_dir))
-    return overwrite_table(spark, typed, f"{new_run_dir(spark, 'ingest_delivery_schedule')}/delivery_schedule", new=True)
+def ingest_delivery_schedule(spark: SparkSession, data_dir: str, table: str = DELIVERY_TABLE) -> DataFrame:
+    """Type the delivery export (three dates and the weight) and replace the schedule table."""
+    return replace_table(typed_deliveries(raw_deliveries(spark, data_dir)), table)
 
 
-def ingest_package_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the package weather limits and write the limits table."""
-    return overwrite_table(spark, limits(spark, data_dir), f"{new_run_dir(spark, 'ingest_package_limits')}/package_limits", new=True)
+def ingest_package_limits(spark: SparkSession, data_dir: str, table: str = LIMITS_TABLE) -> DataFrame:
+    """Type the package weather limits and replace the limits table."""
+    return replace_table(limits(spark, data_dir), table)
 
 
 def risked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,20 @@ k AS (
 SELECT postal_code, date, count(*) AS row_count, count(DISTINCT source_file) AS file_count,
        count(DISTINCT v) > 1 AS conflicting
 FROM k WHERE postal_code IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"""
+
+# After each month of arrivals: the newest row so far of each postal code and day.
+MERGE_LANDED_MONTHS_SQL = f"""WITH {TYPED_WEATHER_SQL},
+a AS (SELECT *, CAST(date_trunc('month', landed_at) AS DATE) AS m, postal_code IS NOT NULL AND date IS NOT NULL AS keyed FROM typed),
+months AS (SELECT m, count(*) AS arrived_rows FROM a GROUP BY m),
+firsts AS (SELECT postal_code, date, min(m) AS m FROM a WHERE keyed GROUP BY 1, 2),
+keys AS (SELECT DISTINCT postal_code, date, m FROM a WHERE keyed),
+newest AS (
+  SELECT months.m, k.temperature_avg FROM months JOIN a k ON k.m <= months.m AND k.keyed
+  QUALIFY row_number() OVER (PARTITION BY months.m, postal_code, date ORDER BY landed_at DESC, source_file DESC) = 1
+)
+SELECT months.m AS landing_month, arrived_rows,
+       (SELECT count(*) FROM firsts f WHERE f.m = months.m) AS inserted,
+       (SELECT count(*) FROM keys k JOIN firsts f USING (postal_code, date) WHERE k.m = months.m AND f.m < k.m) AS replaced,
+       (SELECT count(*) FROM newest n WHERE n.m = months.m) AS table_rows,
+       (SELECT avg(temperature_avg) FROM newest n WHERE n.m = months.m) AS avg_temperature
+FROM months"""

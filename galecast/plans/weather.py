@@ -14,11 +14,18 @@ from galecast.functions.parsing import quote_name
 from galecast.operators import aggregates as agg
 from galecast.operators import cleaning, stations
 from galecast.operators.typing import WEATHER_VIEW_COLUMNS, typed_column_sql, typed_columns, typed_weather, weather_view
+from galecast.tables.catalog import filter_by_parameter
+from galecast.tables.named import replace_table
 from galecast.tables.snapshots import overwrite_table
 from galecast.workspace import new_run_dir, read_input, table_input
 
 RAW_WEATHER = "postal_daily_raw"
 
+# Fixed names of the curated tables; each run of a job replaces its table.
+WEATHER_TABLE = "us_postal_daily_metric"
+STATION_TABLE = "station_location"
+MEASUREMENT_TABLE = "daily_weather_measurement"
+
 # The station looked up by the run-time filter example, and the caller of the access example.
 EXAMPLE_STATION = "NQI"
 EXAMPLE_MEMBER = "user007@example.org"
@@ -34,36 +41,32 @@ def typed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_view(raw_weather(spark, data_dir))
 
 
-def ingest_postal_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every landed weather column (bad cells to null, every row kept) and write the curated table."""
-    typed = typed_weather(raw_weather(spark, data_dir))
-    stored = overwrite_table(spark, typed, f"{new_run_dir(spark, 'ingest_postal_daily')}/postal_daily", new=True)
-    return stored.select(*WEATHER_VIEW_COLUMNS)
+def ingest_postal_daily(spark: SparkSession, data_dir: str, table: str = WEATHER_TABLE) -> DataFrame:
+    """Type every landed weather column (bad cells to null, every row kept) and replace the curated table."""
+    return replace_table(typed_weather(raw_weather(spark, data_dir)), table).select(*WEATHER_VIEW_COLUMNS)
 
 
-def build_station_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the station location dimension: distinct station, postal code, country and coordinates."""
+def build_station_location(spark: SparkSession, data_dir: str, table: str = STATION_TABLE) -> DataFrame:
+    """Replace the station location dimension: distinct station, postal code, country and coordinates."""
     typed = typed_columns(raw_weather(spark, data_dir), stations.STATION_COLUMNS)
-    return overwrite_table(
-        spark, stations.station_dimension(typed), f"{new_run_dir(spark, 'build_station_location')}/station_location", new=True
-    )
+    return replace_table(stations.station_dimension(typed), table)
 
 
-def build_daily_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the measurement fact (typed rows without location columns); return its common columns."""
+def build_daily_measurement(spark: SparkSession, data_dir: str, table: str = MEASUREMENT_TABLE) -> DataFrame:
+    """Replace the measurement fact (typed rows without location columns); return its common columns."""
     fact = stations.measurement_fact(typed_weather(raw_weather(spark, data_dir)))
-    stored = overwrite_table(spark, fact, f"{new_run_dir(spark, 'build_daily_measurement')}/daily_measurement", new=True)
-    return stored.select(*stations.MEASUREMENT_VIEW_COLUMNS)
+    return replace_table(fact, table).select(*stations.MEASUREMENT_VIEW_COLUMNS)
 
 
-def filter_by_station(spark: SparkSession, data_dir: str, station: str = EXAMPLE_STATION) -> DataFrame:
-    """Typed rows of one station; the table and the code are bound as parameters, never spliced into SQL."""
-    view = "typed_weather_rows"
-    typed_view(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(
-        "SELECT * FROM IDENTIFIER(:table) WHERE station_code = :station",
-        args={"table": view, "station": station},
-    )
+def filter_by_station(spark: SparkSession, data_dir: str, station: str = EXAMPLE_STATION, table: str | None = None) -> DataFrame:
+    """Typed rows of one station; the table and the code are bound as parameters, never spliced into SQL.
+
+    `table` names a typed weather table or view; without it the landed rows of the folder are read.
+    """
+    if table is None:
+        table = "typed_weather_rows"
+        typed_view(spark, data_dir).createOrReplaceTempView(table)
+    return filter_by_parameter(spark, table, "station_code", station).select(*WEATHER_VIEW_COLUMNS)
 
 
 def weather_date_range(spark: SparkSession, data_dir: str, start: str = "2023-04-25", end: str = "2023-04-30") -> DataFrame:
