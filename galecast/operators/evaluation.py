@@ -26,11 +26,14 @@ def benchmark_set(labels: DataFrame, n: int = 100) -> DataFrame:
     return valid.orderBy(F.md5(F.col("label_id").cast("string"))).limit(n)
 
 
-def labelled_predictions(runs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Classification calls whose label id has a valid hand label, with normalised truth and prediction."""
+def labelled_predictions(runs: DataFrame, labels: DataFrame, extra=()) -> DataFrame:
+    """Classification calls whose label id has a valid hand label, with normalised truth and prediction.
+
+    `extra` names further columns of the calls, or is made of expressions over them.
+    """
     truth = labels.select("label_id", normalise_label("category").alias("truth")).filter(F.col("truth").isNotNull())
     calls = runs.filter(F.col("task") == "classify").select(
-        "prompt_version", "label_id", normalise_label("predicted").alias("prediction")
+        "prompt_version", "label_id", normalise_label("predicted").alias("prediction"), *extra
     )
     return calls.join(truth, "label_id")
 
@@ -161,3 +164,51 @@ def parse_model_replies(runs: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return rows.select("prediction_id", "task", status.alias("status"), *[cols[c].alias(c) for c in REPLY_COLUMNS])
+
+
+def right(prediction="prediction", truth="truth"):
+    """Whether a normalised prediction equals the truth; an invalid or missing one doesn't."""
+    return F.coalesce(F.col(prediction) == F.col(truth), F.lit(False))
+
+
+def compare_versions(pairs: DataFrame) -> DataFrame:
+    """What each newer prompt version got newly right and newly wrong on the phrases both were tried on.
+
+    Reads labelled predictions with run_date and prediction_id. Of a version's repeated calls on a phrase the last one
+    counts. The few versions tried on a phrase are gathered in one row and paired there.
+    """
+    last = pairs.groupBy("label_id", "prompt_version").agg(F.max(F.struct("run_date", "prediction_id", right().alias("right"))).alias("call"))
+    tried = last.groupBy("label_id").agg(F.sort_array(F.collect_list(F.struct("prompt_version", "call.right"))).alias("v"))
+    couples = F.expr(
+        "flatten(transform(v, (old, i) -> transform(slice(v, i + 2, size(v)), new -> named_struct("
+        "'old_version', old.prompt_version, 'new_version', new.prompt_version, 'was', old.right, 'now', new.right))))"
+    )
+    return (
+        tried.select(F.inline(couples))
+        .groupBy("old_version", "new_version")
+        .agg(
+            F.count(F.lit(1)).alias("shared"),
+            F.count_if(~F.col("was") & F.col("now")).alias("newly_right"),
+            F.count_if(F.col("was") & ~F.col("now")).alias("newly_wrong"),
+        )
+        .withColumn("accuracy_change", (F.col("newly_right") - F.col("newly_wrong")) / F.col("shared"))
+    )
+
+
+def judge_agreement(pairs: DataFrame) -> DataFrame:
+    """Per run date and prompt version, how often the judge's verdict and the hand label say the same.
+
+    Reads labelled predictions with run_date and judge_verdict; calls without a verdict are left out.
+    """
+    accepted = F.col("judge_verdict") == "Correct"
+    return (
+        pairs.filter(F.col("judge_verdict").isNotNull())
+        .groupBy("run_date", "prompt_version")
+        .agg(
+            F.count(F.lit(1)).alias("judged"),
+            F.count_if(accepted == right()).alias("agreed"),
+            F.count_if(accepted & ~right()).alias("wrongly_accepted"),
+            F.count_if(~accepted & right()).alias("wrongly_rejected"),
+        )
+        .withColumn("agreement", F.col("agreed") / F.col("judged"))
+    )

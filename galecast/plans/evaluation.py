@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galecast.functions.text import normalise_label
 from galecast.models import KeywordModel
 from galecast.operators import evaluation, inference
 from galecast.tables.named import replace_table
@@ -63,3 +64,15 @@ def judge_predictions(spark: SparkSession, data_dir: str, model=None) -> DataFra
     replies = inference.generate_distinct(prompted.select("input").distinct(), model)
     verdict = F.when(F.col("reply").isin(*evaluation.VERDICTS), F.col("reply"))
     return prompted.join(replies, "input", "left").select("prediction_id", verdict.alias("judge_verdict"))
+
+
+def compare_prompt_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each newer prompt version got newly right and newly wrong on the same labelled phrases."""
+    pairs = evaluation.labelled_predictions(runs(spark, data_dir), labels(spark, data_dir), ["run_date", "prediction_id"])
+    return evaluation.compare_versions(pairs)
+
+
+def judge_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the judge model agrees with the hand labels, by run date and prompt version."""
+    verdict = normalise_label("judge_reply", evaluation.VERDICTS).alias("judge_verdict")
+    return evaluation.judge_agreement(evaluation.labelled_predictions(runs(spark, data_dir), labels(spark, data_dir), ["run_date", verdict]))

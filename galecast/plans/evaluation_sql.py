@@ -73,3 +73,23 @@ SELECT prediction_id, task,
        WHEN coalesce(suitability, reason, recommendation, risk_level) IS NULL THEN 'empty' ELSE 'ok' END AS status,
   suitability, reason, recommendation, risk_level
 FROM m"""
+
+CALLS_SQL = f"""c AS (
+  SELECT r.*, coalesce({label_sql('r.predicted')} = t.truth, false) AS is_right, {label_sql('r.judge_reply', ('Correct', 'Incorrect'))} AS verdict
+  FROM model_runs r JOIN (SELECT label_id, {label_sql('category')} AS truth FROM condition_labels) t ON r.label_id = t.label_id
+  WHERE r.task = 'classify' AND t.truth IS NOT NULL
+)"""
+
+COMPARE_PROMPT_VERSIONS_SQL = f"""WITH {CALLS_SQL},
+l AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY prompt_version, label_id ORDER BY run_date DESC, prediction_id DESC) = 1)
+SELECT a.prompt_version AS old_version, b.prompt_version AS new_version, count(*) AS shared,
+       count(*) FILTER (NOT a.is_right AND b.is_right) AS newly_right, count(*) FILTER (a.is_right AND NOT b.is_right) AS newly_wrong,
+       (count(*) FILTER (NOT a.is_right AND b.is_right) - count(*) FILTER (a.is_right AND NOT b.is_right)) / count(*) AS accuracy_change
+FROM l a JOIN l b ON a.label_id = b.label_id AND a.prompt_version < b.prompt_version GROUP BY 1, 2"""
+
+JUDGE_LABEL_AGREEMENT_SQL = f"""WITH {CALLS_SQL}
+SELECT run_date, prompt_version, count(*) AS judged, count(*) FILTER ((verdict = 'Correct') = is_right) AS agreed,
+       count(*) FILTER (verdict = 'Correct' AND NOT is_right) AS wrongly_accepted,
+       count(*) FILTER (verdict = 'Incorrect' AND is_right) AS wrongly_rejected,
+       count(*) FILTER ((verdict = 'Correct') = is_right) / count(*) AS agreement
+FROM c WHERE verdict IS NOT NULL GROUP BY 1, 2"""

@@ -38,12 +38,21 @@ def ingest_package_limits(spark: SparkSession, data_dir: str, table: str = LIMIT
     return replace_table(limits(spark, data_dir), table)
 
 
+def risk_weather(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
+    """The latest landed weather of each postal code and day, with the columns that limits are checked against."""
+    columns = [*deliveries.RISK_WEATHER_COLUMNS, *extra]
+    weather = typed_columns(raw_weather(spark, data_dir), ["postal_code", "date", "landed_at", "source_file", *columns])
+    return deliveries.latest_weather_per_day(weather, columns)
+
+
+def current_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery once, as last exported."""
+    return deliveries.current_deliveries(typed_deliveries(raw_deliveries(spark, data_dir), keep_exported_at=True))
+
+
 def risked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed delivery row with its breaches and risk class."""
-    raw = raw_weather(spark, data_dir)
-    weather = typed_columns(raw, ["postal_code", "date", "landed_at", "source_file", *deliveries.RISK_WEATHER_COLUMNS])
-    latest = deliveries.latest_weather_per_day(weather, deliveries.RISK_WEATHER_COLUMNS)
-    return deliveries.weather_risk(typed_deliveries(raw_deliveries(spark, data_dir)), latest, limits(spark, data_dir))
+    return deliveries.weather_risk(typed_deliveries(raw_deliveries(spark, data_dir)), risk_weather(spark, data_dir), limits(spark, data_dir))
 
 
 def delivery_weather_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +74,7 @@ def risk_deliveries_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered and on-time counts and the on-time rate per carrier and expected month."""
-    current = deliveries.current_deliveries(typed_deliveries(raw_deliveries(spark, data_dir), keep_exported_at=True))
-    return deliveries.on_time_rate(current)
+    return deliveries.on_time_rate(current_deliveries(spark, data_dir))
 
 
 def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +92,28 @@ def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each carrier's current work is exposed to weather beyond package limits, per month."""
-    raw = raw_weather(spark, data_dir)
-    weather = typed_columns(raw, ["postal_code", "date", "landed_at", "source_file", *deliveries.RISK_WEATHER_COLUMNS])
-    latest = deliveries.latest_weather_per_day(weather, deliveries.RISK_WEATHER_COLUMNS)
-    current = deliveries.current_deliveries(typed_deliveries(raw_deliveries(spark, data_dir), keep_exported_at=True))
-    risked = deliveries.weather_risk(current, latest, limits(spark, data_dir))
+    risked = deliveries.weather_risk(current_deliveries(spark, data_dir), risk_weather(spark, data_dir), limits(spark, data_dir))
     return deliveries.weather_exposure(risked)
+
+
+def reschedule_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open deliveries at weather risk, each with the next day on which the weather at its destination is fit for it."""
+    weather, types = risk_weather(spark, data_dir), limits(spark, data_dir)
+    unfinished = F.col("status").isNull() | ~F.col("status").isin("delivered", "cancelled")
+    current = current_deliveries(spark, data_dir).filter(F.col("actual_delivery_date").isNull() & unfinished)
+    at_risk = deliveries.weather_risk(current, weather, types).filter(F.col("risk") == "at_risk")
+    return deliveries.next_ok_days(at_risk, weather, types).select(
+        "delivery_id", "destination_postal_code", "package_type", "expected_delivery_date", "next_ok_date", "days_later"
+    )
+
+
+def package_month_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each month's weather at each station breaks the limits of each package type."""
+    return deliveries.risk_by_month(risk_weather(spark, data_dir, ["station_code"]), limits(spark, data_dir))
+
+
+def delivery_weather_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deliveries at weather risk arrived late more often than others, per package type."""
+    dated = F.col("expected_delivery_date").isNotNull() & F.col("actual_delivery_date").isNotNull()
+    done = current_deliveries(spark, data_dir).filter((F.col("status") == "delivered") & dated)
+    return deliveries.outcomes_by_risk(deliveries.weather_risk(done, risk_weather(spark, data_dir), limits(spark, data_dir)))

@@ -111,3 +111,42 @@ SELECT carrier, CAST(date_trunc('month', expected_delivery_date) AS DATE) AS mon
             THEN count(CASE WHEN risk = 'at_risk' THEN 1 END) / (count(*) - count(CASE WHEN risk = 'unknown' THEN 1 END))
        END AS at_risk_share
 FROM risked WHERE expected_delivery_date IS NOT NULL GROUP BY 1, 2"""
+
+# RISK_SQL over each delivery's last export only.
+CURRENT_RISK_SQL = RISK_SQL.replace(
+    "FROM deliv d\n  LEFT JOIN wl w",
+    "FROM (SELECT * FROM deliv QUALIFY row_number() OVER (PARTITION BY delivery_id ORDER BY exported_at DESC, status DESC) = 1) d\n"
+    "  LEFT JOIN wl w",
+)
+
+BREACH_SQL = """coalesce(w.temperature_max > l.max_temperature, false) OR coalesce(w.temperature_min < l.min_temperature, false)
+  OR coalesce(w.wind_gust_max > l.max_wind_gust, false) OR coalesce(w.precipitation_probability > l.max_precipitation_probability, false)
+  OR coalesce(w.snow_probability > l.max_snow_probability, false) OR coalesce(w.ice_probability > l.max_ice_probability, false)
+  OR coalesce(w.humidity_relative_max > l.humidity_relative_max, false)"""
+
+RESCHEDULE_AT_RISK_SQL = f"""WITH {CURRENT_RISK_SQL},
+o AS (SELECT * FROM risked WHERE risk = 'at_risk' AND actual_delivery_date IS NULL
+        AND (status IS NULL OR status NOT IN ('delivered', 'cancelled'))),
+n AS (SELECT o.*, (SELECT min(w.date) FROM wl w, lim l WHERE w.postal_code = o.destination_postal_code AND w.date > o.expected_delivery_date
+        AND l.package_type = o.package_type AND NOT ({BREACH_SQL})) AS next_ok_date FROM o)
+SELECT delivery_id, destination_postal_code, package_type, expected_delivery_date, next_ok_date,
+       next_ok_date - expected_delivery_date AS days_later FROM n"""
+
+PACKAGE_MONTH_RISK_SQL = f"""WITH {RISK_SQL}
+SELECT l.package_type, w.station_code, month(w.date) AS month, count(*) AS days, count(CASE WHEN {BREACH_SQL} THEN 1 END) AS risk_days,
+       count(CASE WHEN {BREACH_SQL} THEN 1 END) / count(*) AS risk_share
+FROM wl w CROSS JOIN lim l GROUP BY 1, 2, 3"""
+
+DELIVERY_WEATHER_OUTCOMES_SQL = f"""WITH {CURRENT_RISK_SQL},
+c AS (
+  SELECT package_type, count(*) FILTER (risk = 'at_risk') AS at_risk_delivered,
+         count(*) FILTER (risk = 'at_risk' AND actual_delivery_date > expected_delivery_date) AS at_risk_late,
+         count(*) FILTER (risk = 'ok') AS ok_delivered,
+         count(*) FILTER (risk = 'ok' AND actual_delivery_date > expected_delivery_date) AS ok_late,
+         count(*) FILTER (risk = 'unknown') AS unknown_delivered
+  FROM risked WHERE status = 'delivered' AND expected_delivery_date IS NOT NULL AND actual_delivery_date IS NOT NULL GROUP BY 1
+)
+SELECT package_type, at_risk_delivered, at_risk_late, at_risk_late / nullif(at_risk_delivered, 0) AS at_risk_late_rate,
+       ok_delivered, ok_late, ok_late / nullif(ok_delivered, 0) AS ok_late_rate, unknown_delivered,
+       at_risk_late / nullif(at_risk_delivered, 0) > ok_late / nullif(ok_delivered, 0) AS late_more_often
+FROM c"""
