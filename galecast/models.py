@@ -48,6 +48,8 @@ def weather_category(text: str) -> str:
 class KeywordModel:
     """Deterministic keyword and template answers standing in for a hosted model."""
 
+    reports_errors = True  # takes whole batches; it never fails
+
     def classify(self, texts, labels):
         out = []
         for t in texts:

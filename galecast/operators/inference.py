@@ -6,10 +6,11 @@ A model is any picklable object offering some of:
     extract(texts: list[str], fields: list[str]) -> list[dict]
     generate(prompts: list[str]) -> list[str]
 
-Each job sends every distinct input once: inputs are deduplicated in Spark, the distinct values are sent in
-Arrow batches from `mapInPandas`, and replies are joined back. A batch that fails is retried row by row so
-one bad input only marks its own row with an error; replies are checked (a label from the list, a JSON
-object of string members) before they are trusted.
+Each job sends every distinct input once: inputs are deduplicated in Spark, the distinct values are sent from
+`mapInPandas`, and replies are joined back. Inputs are sent one by one, unless the model sets `reports_errors`:
+then it gets whole batches and returns an exception in place of each reply that it cannot give. So a bad input only
+marks its own row with an error, and no input is sent again for it; replies are checked (a label from the list, a
+JSON object of string members) before they are trusted.
 """
 
 from __future__ import annotations
@@ -25,21 +26,24 @@ from galecast.tables.snapshots import SnapshotTable
 from galecast.workspace import ship_package
 
 
-def _call_rows(fn, items):
-    """Call `fn` on a whole batch; when the batch fails, call it row by row to isolate the failures."""
-    try:
-        replies = list(fn(items))
-        if len(replies) != len(items):
-            raise ValueError(f"model returned {len(replies)} replies for {len(items)} inputs")
-        return [(r, None) for r in replies]
-    except Exception:  # isolate the failing inputs below
-        out = []
-        for item in items:
-            try:
-                out.append((list(fn([item]))[0], None))
-            except Exception as exc:  # the error is the row's result
-                out.append((None, f"{type(exc).__name__}: {exc}"))
-        return out
+def _call_rows(model, fn, items):
+    """(reply, error) for each input, each sent to the model exactly once.
+
+    A model with a true `reports_errors` gets the whole batch and puts an exception in the place of a reply that it
+    cannot give. Any other model gets one input at a time, so that a failure costs no other input a second call.
+    """
+    size = len(items) if getattr(model, "reports_errors", False) else 1
+    out = []
+    for at in range(0, len(items), size):
+        sent = items[at:at + size]
+        try:
+            replies = list(fn(sent))
+            if len(replies) != len(sent):
+                raise ValueError(f"model returned {len(replies)} replies for {len(sent)} inputs")
+        except Exception as exc:  # the error is the result of what was sent
+            replies = [exc] * len(sent)
+        out += [(None, f"{type(r).__name__}: {r}") if isinstance(r, Exception) else (r, None) for r in replies]
+    return out
 
 
 def _distinct_inputs(df: DataFrame, col: str) -> DataFrame:
@@ -62,7 +66,7 @@ def _classify_batches(model, labels):
             if not texts:
                 continue
             out_label, out_error = [], []
-            for reply, err in _call_rows(lambda xs: model.classify(xs, allowed), texts):
+            for reply, err in _call_rows(model, lambda xs: model.classify(xs, allowed), texts):
                 if err is None and reply not in allowed:
                     err, reply = f"reply is not one of the labels: {reply!r}", None
                 out_label.append(reply)
@@ -115,7 +119,7 @@ def _extract_batches(model, fields):
                 continue
             cols = {f: [] for f in names}
             errors = []
-            for reply, err in _call_rows(lambda xs: model.extract(xs, names), texts):
+            for reply, err in _call_rows(model, lambda xs: model.extract(xs, names), texts):
                 if err is None and not isinstance(reply, dict):
                     err, reply = f"reply is not a record: {reply!r}", None
                 for f in names:
@@ -147,7 +151,7 @@ def _generate_batches(model):
             prompts = list(pdf["input"])
             if not prompts:
                 continue
-            pairs = _call_rows(model.generate, prompts)
+            pairs = _call_rows(model, model.generate, prompts)
             yield pd.DataFrame({"input": prompts, "reply": [p[0] for p in pairs], "error": [p[1] for p in pairs]})
 
     return run
@@ -203,7 +207,7 @@ def _structured_batches(model, fields):
                 continue
             cols = {f: [] for f in names}
             errors = []
-            for reply, err in _call_rows(model.generate, prompts):
+            for reply, err in _call_rows(model, model.generate, prompts):
                 values = None
                 if err is None:
                     values, err = check_json_reply(reply, names)
@@ -243,7 +247,7 @@ def register_structured_function(spark: SparkSession, name: str, build_prompt, f
         todo = sorted({p for p in prompts if p is not None})
         results = {}
         if todo:
-            for p, (reply, err) in zip(todo, _call_rows(model.generate, todo)):
+            for p, (reply, err) in zip(todo, _call_rows(model, model.generate, todo)):
                 values = None
                 if err is None:
                     values, err = check_json_reply(reply, names)

@@ -70,8 +70,22 @@ def test_classify_sends_each_distinct_text_once_and_isolates_failures(spark):
     assert rows["Odd"][0] is None and rows["Odd"][1]
     assert rows["Rain"][0] in WEATHER_CATEGORIES and rows["Rain"][1] is None
     assert rows[""][0] in WEATHER_CATEGORIES
-    # One batch call per task, then single calls only inside the batch that failed.
-    assert counter.value <= 6 + 6
+    assert counter.value == 6, "a failure costs no text a second call"
+
+
+def test_a_model_that_reports_errors_gets_whole_batches(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Reporting:
+        reports_errors = True
+
+        def classify(self, texts, labels):
+            calls.add(1)
+            return [ValueError("too long") if t == "b" else labels[0] for t in texts]
+
+    texts = spark.createDataFrame([("a",), ("b",), ("c",)], "t string").coalesce(1)
+    rows = {r["input"]: r["error"] for r in inference.classify_distinct(texts.withColumnRenamed("t", "input"), WEATHER_CATEGORIES, Reporting()).collect()}
+    assert rows == {"a": None, "b": "ValueError: too long", "c": None} and calls.value == 1
 
 
 def test_classify_store_skips_known_texts(spark, tmp_path):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from galecast.operators import documents
 from galecast.plans import files, files_sql
@@ -157,3 +159,37 @@ def test_glob_regex():
     rx = re.compile(documents.glob_regex("*.pdf"))
     assert rx.match("report.pdf") and not rx.match("report.PDF") and not rx.match("report.pdf.txt")
     assert re.match(documents.glob_regex("note-?.t[xy]t"), "note-1.txt")
+
+
+def test_workbook_view_shows_files_that_come_later(spark, test_data, tmp_path):
+    landed = spark.read.parquet(f"{test_data}/sf0.01/landing_files.parquet")
+    folder = f"{tmp_path}/landing_files.parquet"
+    landed.write.parquet(folder)
+    before = files.workbook_view(spark, str(tmp_path)).count()
+    assert before == files.read_workbooks(spark, str(tmp_path)).count() > 0
+    sheet = landed.filter(F.col("path").endswith(".xlsx") & (F.col("length") > 500)).limit(5).withColumn("path", F.concat(F.lit("later/"), "path"))
+    sheet.write.mode("append").parquet(folder)
+    after = spark.table(files.WORKBOOK_VIEW)
+    assert after.count() > before and sorted(after.collect(), key=str) == sorted(files.read_workbooks(spark, str(tmp_path)).collect(), key=str)
+
+
+def test_incident_register(spark, odd_dir):
+    # Made-up incident texts: copies under two paths, a number without a date, no number, an impossible date.
+    given = [("b.pdf", "Incident report 007 on 2023-02-30, then 2023-03-01"), ("a.pdf", "x Incident report A Incident report 007"), ("c.pdf", "Incident report 8"), ("d.txt", "incident report 9 2020-01-01")]
+    numbered = documents.report_numbers(spark.createDataFrame(given, "path string, text string"))
+    rows = documents.incident_register(numbered).orderBy("report_number").collect()
+    assert [tuple(r) for r in rows] == [("007", dt.date(2023, 3, 1), 2, "a.pdf"), ("8", None, 1, "c.pdf")]
+    register = files.incident_register(spark, odd_dir)
+    listed = register.agg(F.sum("file_count")).first()[0] + spark.table("incident_rejects").count()
+    assert listed == files.parse_documents(spark, odd_dir).count() and register.count() > 0
+
+
+def test_reconcile_workbooks(spark, sf_small):
+    readings = spark.createDataFrame(
+        [("p", k, code, dt.date(2023, 1, 1), t, w) for k, (code, t, w) in enumerate([("1", 5.0, None), ("1", 6.0, 2.0), ("1", None, None), ("2", 5.0, 1.0), (None, 5.0, 1.0)])],
+        "path string, row_number int, postal_code string, date date, temperature_avg double, wind_speed_avg double",
+    )
+    curated = spark.createDataFrame([("1", dt.date(2023, 1, 1), 5.0, 2.0)], "postal_code string, date date, temperature_avg double, wind_speed_avg double")
+    outcomes = [r.outcome for r in documents.reconcile_readings(readings, curated).orderBy("row_number").collect()]
+    assert outcomes == ["agrees", "differs", "not_comparable", "no_day", "no_day"]
+    assert files.reconcile_workbooks(spark, sf_small).count() == files.read_workbooks(spark, sf_small).count()
