@@ -29,13 +29,13 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def drop_boilerplate(documents: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
     """The id and text of every row without the lines that stand on `min_sites` sites or more.
 
-    Columns: the id, `text`, and `dropped`, the number of lines removed. Lines are compared without the white
-    space around them; blank lines and null texts stay as they are. Rows alike in id and text get the same answer.
+    Columns: the id, `text`, and `dropped`, the number of lines removed. Lines are compared without the ASCII
+    white space around them; blank lines and null texts stay as they are. Rows alike in id and text get the same answer.
     """
-    trimmed = lambda line: F.unhex(F.md5(F.trim(line)))
+    bare = F.btrim("raw", F.lit(" \t\r\v\f"))
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(site_col).cast("string").alias("site"))
     key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
-    lines = rows.select("id", "site", key, F.posexplode(F.split("text", "\n")).alias("place", "raw")).where("trim(raw) <> ''").select("id", "site", "text_hash", "place", trimmed(F.col("raw")).alias("line"))
+    lines = rows.select("id", "site", key, F.posexplode(F.split("text", "\n")).alias("place", "raw")).where(bare != "").select("id", "site", "text_hash", "place", F.unhex(F.md5(bare)).alias("line"))
     common = widespread_lines(lines.select("line", "site"), min_sites)
     marked = lines.join(common, "line").groupBy("id", "text_hash").agg(F.collect_set("place").alias("places")).select(F.col("id").alias("marked_id"), F.col("text_hash").alias("marked_hash"), "places")
     keyed = rows.select("id", "text", key)

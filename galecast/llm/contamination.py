@@ -95,13 +95,13 @@ def passage_finder(items: DataFrame, width: int = 10, id_col: str = "item_id", t
 
     A window is `width` consecutive words of an item, or the whole item if it has fewer; items without words
     have none. The result is a struct: n_words, spans (merged, in words, stop exclusive) and items (ids as
-    sorted text). Items reach the executors in broadcast blocks of at most `block_bytes` (one item at least),
+    sorted text; an item without an id is searched for all the same, but cannot be listed). Items reach the executors in broadcast blocks of at most `block_bytes` (one item at least),
     and a task holds the tables of one block at a time, so memory stays bounded for a benchmark of any size.
     """
     spark = items.sparkSession
     ship_package(spark)
     blocks, block, size = [], [], 0
-    known = items.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
+    known = items.where(F.col(text_col).isNotNull())
     for item, text in known.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).toLocalIterator():
         if block and size + len(text) > block_bytes:
             blocks.append(spark.sparkContext.broadcast(block))
@@ -127,7 +127,7 @@ def passage_finder(items: DataFrame, width: int = 10, id_col: str = "item_id", t
                         spans[row].append((start, stop))
                         found[row] |= items
         kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), ("items", pa.list_(pa.string()))])
-        return pa.array([{"n_words": n, "spans": _merged_spans(s), "items": sorted(i)} for n, s, i in zip(counts, spans, found)], kind)
+        return pa.array([{"n_words": n, "spans": _merged_spans(s), "items": sorted(i - {None})} for n, s, i in zip(counts, spans, found)], kind)
 
     return find
 

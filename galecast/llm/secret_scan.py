@@ -21,10 +21,10 @@ RULES = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
     ("key_block", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 0),
-    ("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    ("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 )
 #: Raise with every change of RULES, so that known contents are scanned again.
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 
 _FINDINGS = "array<struct<kind: string, start: int, stop: int>>"
 _FINDINGS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
@@ -78,9 +78,13 @@ def secrets_by_row(versions: DataFrame, ledger: str, keys: list[str], text_col:
     return rows.join(findings, rows["_content"] == findings["content_id"]).select(*keys, "findings")
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind and all spans, from a ledger that this run starts anew."""
-    found = secrets_by_row(read_input(spark, data_dir, "documents"), new_run_dir(spark, "secret_ledger"), ["doc_id"])
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind and all spans.
+
+    `ledger` is the folder of a ledger that lasts, so that later runs scan new contents only; without it a run starts
+    one of its own.
+    """
+    found = secrets_by_row(read_input(spark, data_dir, "documents"), ledger or new_run_dir(spark, "secret_ledger"), ["doc_id"])
     base = [kind for kind, *_ in RULES[:3]]
 
     def listed(spans):

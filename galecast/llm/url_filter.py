@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.operators.components import connected_components
-from galecast.workspace import ensure_checkpoint_dir
+from galecast.workspace import ensure_checkpoint_dir, read_input, ship_package
 
 #: (host and path, verdict)
 RULES = (
@@ -45,20 +46,25 @@ def address_key(url):
     return F.concat(F.regexp_replace(host, r"^www\.", ""), F.regexp_replace(path, r"/+$", ""), F.regexp_replace(query, "^&", "?"))
 
 
+def _joined(page: str | None, link: str) -> str | None:
+    try:
+        return urljoin(page or "", link)
+    except ValueError:  # not an address
+        return None
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(src, dst) address pairs that pages state themselves: canonical links and redirects in their head."""
+    ship_package(pages.sparkSession)
     html, url = F.col(html_col), F.col(url_col)
     tag = F.regexp_extract(html, r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", 0)
     canonical = F.regexp_extract(tag, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*?url\s*=\s*["']?([^"'\s>]+)""", 1)
     stated = html.rlike("(?i)canonical|refresh")
 
-    @F.udf("string")
-    def absolute(page: str, address: str):
-        try:
-            return urljoin(page or "", address)
-        except ValueError:  # not an address
-            return None
+    @F.arrow_udf("string")
+    def absolute(addresses: pa.Array, links: pa.Array) -> pa.Array:
+        return pa.array([_joined(page, link) for page, link in zip(addresses.to_pylist(), links.to_pylist())], pa.string())
 
     found = pages.where(stated).select(url.alias("src"), F.explode(F.array(canonical, refresh)).alias("dst"))
     return found.where("dst != ''").select("src", absolute("src", "dst").alias("dst")).where(F.col("dst").contains("://"))
@@ -108,3 +114,10 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, redirects: DataFrame, id
 
 def rule_table(spark: SparkSession, rules=RULES) -> DataFrame:
     return spark.createDataFrame(list(rules), "rule string, verdict string")
+
+
+def judge_pages(spark: SparkSession, data_dir: str, redirects: DataFrame | None = None) -> DataFrame:
+    """Every page judged by the rules and the links that pages state, and by logged `redirects` (src, dst) if given."""
+    pages = read_input(spark, data_dir, "pages")
+    links = page_links(pages)
+    return judge_addresses(pages, rule_table(spark), links if redirects is None else links.unionByName(redirects.select("src", "dst")))

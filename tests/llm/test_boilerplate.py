@@ -7,7 +7,7 @@ def test_lines_on_many_sites_are_removed(spark, odd_documents, clashing_document
     made = random.Random(2)
     rows = []
     for k in range(600):
-        lines = [made.choice(["menu", " menu ", "footer", "", "  "])] + [f"line {made.randint(0, 300) ** 2 // 300}" for _ in range(6)]
+        lines = [made.choice(["menu", " menu ", "menu\r", "footer", "", "  ", "\t"])] + [f"line {made.randint(0, 300) ** 2 // 300}" for _ in range(6)]
         rows.append((k % 590, "\n".join(lines), f"site{made.randint(0, 60)}"))
     rows += [(1000, None, "site1"), (1001, "", None), (None, "menu\nown", "site1"), (None, "menu\nown", "site1")]
     sites = {}

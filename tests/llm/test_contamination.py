@@ -15,11 +15,11 @@ def plain_search(text, items, width=10):
     for item, item_text in items:
         parts = split(item_text)
         size = min(width, len(parts))
-        for i in range(len(parts) - size + 1 if size and item is not None else 0):
+        for i in range(len(parts) - size + 1 if size else 0):
             for at in range(len(doc) - size + 1):
                 if doc[at:at + size] == parts[i:i + size]:
                     hit |= set(range(at, at + size))
-                    found.add(str(item))
+                    found |= {str(item)} - {"None"}
     return len(doc), len(hit), sorted(found)
 
 

@@ -1,4 +1,4 @@
-from galecast.llm.licenses import PHRASES, license_spans
+from galecast.llm.licenses import NOTICES, PHRASES, license_spans
 from tests.llm.test_contamination import split
 
 TEXTS = [
@@ -24,3 +24,19 @@ def test_phrases_equal_a_plain_search_and_notices_may_differ(spark, odd_document
     assert sum(r.id == 6 for r in rows) == 3
     assert license_spans(no_documents).count() == 0
     assert license_spans(odd_documents).count() == license_spans(clashing_documents).count() == 0
+
+
+def test_a_changed_word_costs_no_notice(spark):
+    texts = []
+    for label, notice, key in NOTICES:
+        words = notice.split()
+        for at in range(len(words) + 1):
+            texts.append((label, f"so {' '.join(words[:at])} new {' '.join(words[at:])} it is"))
+        if len(words) > 5:
+            texts += [(label, f"so {' '.join(words[:at])} new {' '.join(words[at + 1:])} it is") for at, word in enumerate(words) if word != key and at not in (words.index(key or words[0]) - 1, words.index(key or words[0]) + 1)]
+    texts += [("", "licensed under the mozilla public license version 2 0"), ("", "released under the terms of a license"), ("", "this work is licensed under the sun")]
+    found = {}
+    documents = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(texts)], "doc_id long, text string")
+    for row in license_spans(documents).where("not exact").collect():
+        found.setdefault(row.id, set()).add(row.label)
+    assert [text for k, (label, text) in enumerate(texts) if found.get(k, set()) != ({label} - {""})] == []
