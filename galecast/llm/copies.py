@@ -22,21 +22,21 @@ from pyspark.sql import types as T
 
 from galecast.workspace import read_input, ship_package
 
-#: Characters of text that one table holds before it spills.
-TABLE_CHARS = 32 << 20
+#: Bytes of text that one table holds before it spills.
+TABLE_BYTES = 16 << 20
 #: Spill files of one level.
 FANOUT = 16
-#: Characters of text in one output batch.
-BATCH_CHARS = 4 << 20
+#: Bytes of text in one output batch.
+BATCH_BYTES = 4 << 20
 #: Rows that are unpacked from a batch at a time.
 PART = 500
 
 
-def merge_copies(records: Iterable[tuple], table_chars: int = TABLE_CHARS, level: int = 0) -> Iterator[list]:
+def merge_copies(records: Iterable[tuple], table_bytes: int = TABLE_BYTES, level: int = 0) -> Iterator[list]:
     """One [digest, text, rank, row, copies] for each distinct text of `records`, which have the same fields.
 
-    Of equal texts the row of the highest rank stays and the copies add up. Memory holds `table_chars`
-    characters of distinct text (one text at least), however many records there are.
+    Of equal texts the row of the highest rank stays and the copies add up. Memory holds `table_bytes`
+    of distinct text (one text at least), however many records there are.
     """
     slots: list = [None] * 1024
     used = held = 0
@@ -49,7 +49,7 @@ def merge_copies(records: Iterable[tuple], table_chars: int = TABLE_CHARS, level
             entry[4] += copies
             if rank > entry[2]:
                 entry[2:4] = rank, row
-        elif not used or not spills and held + len(text) <= table_chars:
+        elif not used or not spills and held + len(text) <= table_bytes:
             slots[at] = [digest, text, rank, row, copies]
             used, held = used + 1, held + len(text)
             if 2 * used > len(slots):
@@ -61,7 +61,7 @@ def merge_copies(records: Iterable[tuple], table_chars: int = TABLE_CHARS, level
     del slots
     for file in spills:
         file.seek(0)
-        yield from merge_copies(_read_back(file), table_chars, level + 1)
+        yield from merge_copies(_read_back(file), table_bytes, level + 1)
         file.close()
 
 
@@ -104,7 +104,7 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for entry in merge_copies(records()):
         rows.append(entry)
         size += len(entry[1]) + 200
-        if size > BATCH_CHARS:
+        if size > BATCH_BYTES:
             yield packed(rows)
             rows, size = [], 0
     if rows:
@@ -121,7 +121,7 @@ def _merged(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     smallest = F.lit("" if isinstance(documents.schema[id_col].dataType, T.StringType) else 0).cast(documents.schema[id_col].dataType)
     records = documents.select(
         F.unhex(F.sha2(text, 256)).alias("digest"),
-        text.alias("text"),
+        text.cast("binary").alias("text"),  # half the memory of Python's own texts where a rare letter is in them
         F.struct(known.alias("known"), F.coalesce(F.col(id_col), smallest).alias("id"), F.xxhash64(*hashed).alias("tie")).alias("rank"),
         F.struct(F.struct(*others).alias("columns"), F.col(text_col).isNull().alias("empty")).alias("row"),
         F.lit(1).cast("long").alias("copies"),
@@ -136,7 +136,7 @@ def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows without an id stay only if no equal text has one; among rows alike in id and text one stays.
     """
     merged = _merged(documents, id_col, text_col)
-    text = F.when(~F.col("row.empty"), F.col("text")).alias(text_col)
+    text = F.when(~F.col("row.empty"), F.col("text").cast("string")).alias(text_col)
     return merged.select([text if c == text_col else F.col("row.columns")[c].alias(c) for c in documents.columns])
 
 
@@ -145,7 +145,7 @@ def copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Columns: the id, keep_id, group_size, kept, text_sha256. Rows alike in id and text get the same answer.
     """
-    groups = _merged(documents, id_col, text_col).select(
+    groups = _merged(documents.select(id_col, text_col), id_col, text_col).select(
         F.lower(F.hex("digest")).alias("text_sha256"),
         F.when(F.col("rank.known"), F.col("rank.id")).alias("keep_id"),
         F.col("copies").alias("group_size"),

@@ -7,6 +7,10 @@ for each wanted segmentation and never opens a path that none of them needs.
 Where no piece of the vocabulary spans a word end, the lattice of a text is a chain of the lattices of its words.
 The best way through each distinct word is remembered, and the n best segmentations of the whole text differ from
 the best one only in the n - 1 words whose second choice costs least; those are searched for their n best.
+
+The ids restore every text, but a model that was made by merging pieces has ranks and no probabilities. Its pieces get
+estimated ones here, so the best segmentation may differ from the one that the model's own tokenizer gives. A language
+model trained with that tokenizer expects the latter.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise, product
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,16 +35,16 @@ from galecast.workspace import read_input, ship_package
 #: What a byte costs more than the rarest piece, for characters that the vocabulary lacks.
 BYTE_COST = 4.0
 #: Words that a Python worker remembers, and letters that it works on at a time.
-REMEMBERED, LETTERS = 150_000, 1 << 17
+REMEMBERED, LETTERS = 80_000, 1 << 17
 #: Letters of each word through which all words are searched at once.
 TOGETHER = 64
 #: Parts the words of a list; no text has this code point as a character.
 WORD_END = "\uffff"
 
-_ENCODED = "struct<score: double, ids: array<int>, alternatives: array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>>"
+_ENCODED = "struct<score: double, ids: array<int>, alternatives: array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>, restored: boolean>"
 _EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _ALTERNATIVE = pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))])
-_CODED = pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32())), ("alternatives", pa.list_(_ALTERNATIVE))])
+_CODED = pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32())), ("alternatives", pa.list_(_ALTERNATIVE)), ("restored", pa.bool_())])
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -73,6 +77,22 @@ def _grouped(keys: np.ndarray) -> list[np.ndarray]:
     return np.split(np.argsort(keys, kind="stable"), np.cumsum(np.bincount(keys))[:-1])
 
 
+def cheapest_choices(losses: list[list[float]], wanted: int) -> list[tuple[float, tuple]]:
+    """The (loss, choices) of the cheapest ways to choose one loss from each list; all lists ascend from 0.
+
+    The search goes best first: each way leads to those that take the next choice at its last change or after it.
+    """
+    found, waiting = [], [(0.0, (0,) * len(losses), 0)]
+    while waiting and len(found) < wanted:
+        loss, way, last = heapq.heappop(waiting)
+        found.append((loss, way))
+        for at in range(last, len(losses)):
+            if way[at] + 1 < len(losses[at]):
+                longer = (*way[:at], way[at] + 1, *way[at + 1:])
+                heapq.heappush(waiting, (sum(some[c] for some, c in zip(losses, longer)), longer, at))
+    return found
+
+
 class PieceLattice:
     """The vocabulary of a SentencePiece model with a log probability for each piece.
 
@@ -270,10 +290,8 @@ class PieceLattice:
         cheapest = np.argsort(losses, kind="stable")[:self.n_best - 1].tolist()
         open_to_change = sorted(i for i in cheapest if losses[i] < math.inf)
         choices = {i: self.searched.get(words[i]) or self.searched.setdefault(words[i], self.search(" " + words[i])) for i in open_to_change}
-        ways = [(sum(choices[i][0][0] - choices[i][c][0] for i, c in zip(open_to_change, choice)), choice)
-                for choice in product(*(range(len(choices[i])) for i in open_to_change))]
         others = []
-        for loss, choice in sorted(ways)[1:self.n_best]:
+        for loss, choice in cheapest_choices([[choices[i][0][0] - score for score, *_ in choices[i]] for i in open_to_change], self.n_best)[1:]:
             edits = [{"start": int(begins[i]), "stop": int(begins[i + 1]), "ids": np.frombuffer(choices[i][c][1], np.int32)}
                      for i, c in zip(open_to_change, choice) if c]
             others.append({"score": score - loss, "edits": edits})
@@ -307,9 +325,11 @@ class PieceCodec:
         sent = spark.sparkContext.broadcast(model)
 
         def coded(texts: list[str]) -> pa.Array:
-            scores, ends, ids, others = _lattice(sent.value, n_best).encode(texts)
+            lattice = _lattice(sent.value, n_best)
+            scores, ends, ids, others = lattice.encode(texts)
+            restored = [text == back for text, back in zip(texts, lattice.decode(ids, ends))]
             best = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
-            return pa.StructArray.from_arrays([pa.array(scores), best, pa.array(others, pa.list_(_ALTERNATIVE))], ["score", "ids", "alternatives"])
+            return pa.StructArray.from_arrays([pa.array(scores), best, pa.array(others, pa.list_(_ALTERNATIVE)), pa.array(restored, pa.bool_())], ["score", "ids", "alternatives", "restored"])
 
         @F.arrow_udf(_ENCODED)
         def encode(texts: pa.Array) -> pa.Array:
@@ -323,7 +343,8 @@ class PieceCodec:
             flat = ids.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]]
             return pa.array(_lattice(sent.value, n_best).decode(flat, offsets[1:] - offsets[0]), pa.string())
 
-        #: text -> struct of score, ids (best segmentation) and alternatives; a null text counts as empty.
+        #: text -> struct of score, ids (best segmentation), alternatives, and restored: whether the ids give the text
+        #: back, which is checked in the same process to save memory; a null text counts as empty.
         self.encode = encode
         #: ids -> text
         self.decode = decode
@@ -341,10 +362,9 @@ def edited(ids, edits):
 def encode_documents(documents: DataFrame, model: bytes, n_best: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text, its next best segmentations, and whether the ids give the text back exactly."""
     codec = PieceCodec(documents.sparkSession, model, n_best)
-    coded = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text")).select(id_col, "_text", codec.encode(F.col("_text")).alias("_coded"))
+    coded = documents.select(F.col(id_col), codec.encode(F.col(text_col)).alias("_coded"))
     return coded.select(
-        id_col, F.size("_coded.ids").cast("long").alias("n_tokens"), "_coded.score", "_coded.ids", "_coded.alternatives",
-        (codec.decode(F.col("_coded.ids")) == F.col("_text")).alias("restored"),
+        id_col, F.size("_coded.ids").cast("long").alias("n_tokens"), "_coded.score", "_coded.ids", "_coded.alternatives", "_coded.restored"
     )
 
 

@@ -35,6 +35,8 @@ LANDMARKS = 64
 TOXIC_WORDS = 4000
 #: Evidence (log-likelihood ratio) that a beginning or ending of words needs to count as a sign of toxic documents.
 EVIDENCE = 24.0
+#: Toxic documents of the sample, less clean ones, that a further part has to point out.
+NEW_DOCUMENTS = 3.0
 #: Margins that part the words of a text into steps; each step has a weight of its own.
 STEPS = np.arange(-1.0, 2.01, 0.25)
 
@@ -162,12 +164,15 @@ def train(sentences: DataFrame) -> ToxicityModel:
     """Learn the weights of words from sentences (columns doc, sentence, toxic); those of one document share its label.
 
     In a toxic document only some words are toxic. The words to learn from are those with a beginning or an ending, of
-    any length, that is tied to toxic documents, as closely as tells toxic and clean documents apart best, if they
-    are more frequent in toxic documents themselves; the other words of clean sentences are examples of clean words.
+    any length, that is tied to toxic documents and helps to point them out, see `telling_parts`, if they are more
+    frequent in toxic documents themselves; the other words of clean sentences are examples of clean words.
     Without toxic or without clean sentences nothing can be learnt, and every text gets the share of toxic ones.
     """
     words = sentences.select("doc", "toxic", F.explode(F.split(F.lower("sentence"), r"\s+")).alias("word"))
-    words = words.withColumn("word", F.btrim("word", F.lit(MARKS))).where("length(word) between 2 and 40").distinct().checkpoint()
+    words = words.withColumn("word", F.btrim("word", F.lit(MARKS)))
+    begins = F.sequence(F.lit(0), F.greatest(F.lit(0), F.length("word") - WINDOW // 2 - 1), F.lit(WINDOW // 2))
+    windows = F.when(F.length("word") <= WINDOW, F.array("word")).otherwise(F.transform(begins, lambda at: F.substr("word", at + 1, F.lit(WINDOW))))
+    words = words.select("doc", "toxic", F.explode(windows).alias("word")).where("length(word) > 1").distinct().checkpoint()
     totals = {row["toxic"]: row["n"] for row in words.groupBy("toxic").agg(F.count_distinct("doc").alias("n")).collect()}
     bad, good = totals.get(True, 0), totals.get(False, 0)
     if not bad or not good:
@@ -181,28 +186,41 @@ def train(sentences: DataFrame) -> ToxicityModel:
     term = lambda n, p: F.when(n > 0, n * F.log(n / ((F.col("a") + F.col("b")) * p))).otherwise(0.0)
     evidence = 2 * (term(F.col("a"), share) + term(F.col("b"), 1 - share))
     odds = F.log((F.col("a") + 0.5) / (F.col("b") + 0.5) * (good + 1) / (bad + 1))
-    telling = counts.where((evidence > EVIDENCE) & (odds > 0)).select("part", odds.alias("odds"))
+    telling = counts.where((evidence > EVIDENCE) & (odds > 0)).select("part")
     by_word = words.groupBy("word").agg(*in_texts).checkpoint()
-    signs = by_word.select("word", "a", "b", F.explode(parts).alias("part")).join(telling, "part").groupBy("word", "a", "b").agg(F.max("odds").alias("odds")).checkpoint()
-    clearest = words.join(signs, "word").groupBy("doc", "toxic").agg(F.max("odds").alias("odds")).collect()  # a row for each document of the sample
-    least = best_cut([(row["odds"], row["toxic"]) for row in clearest], bad, good)
+    signs = by_word.select("word", F.explode(parts).alias("part")).join(telling, "part").checkpoint()
+    held = words.join(signs, "word").select("part", "doc", "toxic").distinct().toArrow()  # some rows for each document of the sample
+    chosen = telling_parts(held["part"].to_pylist(), held["doc"].to_pylist(), held["toxic"].to_pylist(), bad, good)
     oftener = F.col("a") * good > F.col("b") * bad  # a few clean documents may hold an insult too
-    toxic = list(dict.fromkeys(row["word"][:WINDOW] for row in signs.where(oftener & (F.col("odds") >= least)).orderBy(F.desc("a"), "word").limit(TOXIC_WORDS).collect()))
-    clean = {row["word"][:WINDOW] for row in by_word.where("b > 0").select("word").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()}.difference(toxic)
+    insults = signs.where(F.col("part").isin(chosen)).select("word").distinct().join(by_word, "word").where(oftener)
+    toxic = [row["word"] for row in insults.orderBy(F.desc("a"), "word").limit(TOXIC_WORDS).collect()]
+    clean = {row["word"] for row in by_word.where("b > 0").select("word").orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).collect()}.difference(toxic)
     if not toxic:
         return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, slope=0.0, shift=float(np.log(share / (1 - share))))
     return learn_words(toxic, sorted(clean, key=lambda word: (zlib.crc32(word.encode()), word)))
 
 
-def best_cut(clearest: list, bad: int, good: int) -> float:
-    """The odds that most toxic and fewest clean documents reach, given the (highest odds, toxic) of documents."""
-    reached, best, cut = 0.0, 0.0, float("inf")
-    ordered = sorted(clearest, reverse=True)
-    for at, (odds, toxic) in enumerate(ordered):
-        reached += 1 / bad if toxic else -1 / good
-        if reached > best and (at + 1 == len(ordered) or ordered[at + 1][0] < odds):
-            best, cut = reached, odds
-    return cut
+def telling_parts(parts: list[str], docs: list, toxic: list[bool], bad: int, good: int) -> list[str]:
+    """The parts of words that together point out most toxic and fewest clean documents; each row says that a document holds a part.
+
+    The next part chosen is always the one that adds most. So an insult of a rare language counts although commoner
+    ones are clearer, as long as it points out NEW_DOCUMENTS toxic documents that no other part did.
+    """
+    part_names, part_at = np.unique(np.array(parts, str), return_inverse=True)
+    _, doc_at = np.unique(np.array(docs, str), return_inverse=True)
+    holds = np.zeros((int(doc_at.max(initial=-1)) + 1, len(part_names)), bool)
+    holds[doc_at, part_at] = True
+    worth = np.zeros(len(holds))
+    worth[doc_at] = np.where(toxic, 1.0, -bad / good)  # clean documents count as much as toxic ones in all
+    chosen: list[str] = []
+    while len(part_names):
+        gains = worth @ holds
+        best = int(gains.argmax())
+        if gains[best] < NEW_DOCUMENTS:
+            break
+        chosen.append(str(part_names[best]))
+        worth[holds[:, best]] = 0.0
+    return chosen
 
 
 def _unlike(words: list[str], wanted: int) -> list[str]:
@@ -262,11 +280,11 @@ def _remembered(model) -> dict:
     return {}
 
 
-def count_steps(model: ToxicityModel, known: dict, texts: list) -> np.ndarray:
+def count_steps(model: ToxicityModel, known: dict, texts: pa.Array) -> np.ndarray:
     """How many distinct words of each text lie in each step (texts x steps); known holds the steps of words."""
     counts = np.zeros((len(texts), len(STEPS) + 1))
     for start in range(0, len(texts), PART):
-        rows = [words_of(text or "") for text in texts[start:start + PART]]
+        rows = [words_of(text or "") for text in texts[start:start + PART].to_pylist()]
         if len(known) > REMEMBERED:
             known.clear()
         if new := list(set().union(*rows).difference(known)):
@@ -283,7 +301,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel):
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(sent.value.probability(count_steps(sent.value, _remembered(sent), texts.to_pylist())), pa.float64())
+        return pa.array(sent.value.probability(count_steps(sent.value, _remembered(sent), texts)), pa.float64())
 
     return score
 
@@ -295,7 +313,7 @@ def _steps(spark: SparkSession, model: ToxicityModel):
 
     @F.arrow_udf("array<double>")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(count_steps(sent.value, _remembered(sent), texts.to_pylist()).tolist(), pa.list_(pa.float64()))
+        return pa.array(count_steps(sent.value, _remembered(sent), texts).tolist(), pa.list_(pa.float64()))
 
     return count
 
