@@ -35,8 +35,8 @@ def without_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they give its text back."""
-    return encode_documents(docs, read_model(), n_best=1)
+    """Token ids of every document, its next best segmentations, and whether the ids give its text back."""
+    return encode_documents(docs, read_model(), n_best=3)
 
 
 STAGES = [
