@@ -76,18 +76,3 @@ def parse_date(c: str | Column) -> Column:
     if isinstance(c, str):
         return F.expr(date_sql(quote_name(c)))
     return F.when(c.rlike(ISO_DATE_TEXT), c.try_cast("date"))
-
-
-def safe_cast(c: str | Column, data_type: str) -> Column:
-    """Cast that yields null instead of failing the query."""
-    return _col(c).try_cast(data_type)
-
-
-def blank_to_null(c: str | Column) -> Column:
-    """Empty text becomes null; other values pass unchanged."""
-    return F.nullif(_col(c), F.lit(""))
-
-
-def is_blank(c: str | Column) -> Column:
-    """True for text that is empty once white space is trimmed from both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "") == ""

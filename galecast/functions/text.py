@@ -21,11 +21,6 @@ def to_celsius(c: str | Column) -> Column:
     return (_col(c) - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
 
 
-def round_to(c: str | Column, digits: int = 1) -> Column:
-    """Round halves away from zero, the way dashboards print measures."""
-    return F.round(_col(c), digits)
-
-
 def rounded_mean(c: str | Column, digits: int = 1) -> Column:
     """Mean of the non-null values rounded half away from zero, as a double.
 
@@ -40,21 +35,6 @@ def month_of(c: str | Column) -> Column:
     return F.month(_col(c))
 
 
-def concat_text(*parts) -> Column:
-    """Concatenate literal text (str) and columns; any null part makes the whole result null."""
-    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
-
-
-def join_text(sep: str, arr: str | Column) -> Column:
-    """Join array items with a separator, skipping nulls."""
-    return F.concat_ws(sep, _col(arr))
-
-
-def label_array(*values: str) -> Column:
-    """Literal array of labels or field names."""
-    return F.array(*[F.lit(v) for v in values])
-
-
 def normalise_label(c: str | Column, labels=WEATHER_CATEGORIES) -> Column:
     """Canonical spelling of a label, or null when the text is not one of them.
 

@@ -163,11 +163,6 @@ def generate_distinct(prompts: DataFrame, model) -> DataFrame:
     return prompts.mapInPandas(_generate_batches(model), GENERATE_SCHEMA)
 
 
-def generate_text(df: DataFrame, prompt_col: str, model) -> DataFrame:
-    """A free-text reply for every distinct non-null prompt."""
-    return generate_distinct(_distinct_inputs(df, prompt_col), model)
-
-
 def check_json_reply(reply, fields):
     """(values, error): the string members of a one-object JSON reply, or an error saying what is wrong."""
     if reply is None:

@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galecast.functions.text import WEATHER_CATEGORIES, normalise_label
+from galecast.functions.text import WEATHER_CATEGORIES
 
 
 def normalised_text(c):
@@ -19,8 +19,9 @@ def normalised_text(c):
 
 def labelled_phrases(labels: DataFrame) -> DataFrame:
     """Hand-labelled phrases with a valid category (trimmed, case ignored), as (label_id, text, category)."""
-    cat = normalise_label(F.regexp_replace(F.col("category"), r"\.", ""))
-    return labels.select("label_id", normalised_text(F.col("phrase_long")).alias("text"), cat.alias("category")).filter(
+    named = F.lower(F.regexp_replace("category", r"^\s+|\s+$", ""))
+    category = F.coalesce(*[F.when(named == name.lower(), name) for name in WEATHER_CATEGORIES])
+    return labels.select("label_id", normalised_text(F.col("phrase_long")).alias("text"), category.alias("category")).filter(
         F.col("category").isNotNull() & F.col("text").isNotNull()
     )
 
@@ -71,11 +72,14 @@ WEATHER_FEATURES = ("temperature_avg", "humidity_relative_avg", "wind_speed_avg"
 def kmeans_days(days: DataFrame, k: int = 4, features=WEATHER_FEATURES, seed: int = 7):
     """Cluster days on standardised measures with k-means||; returns (rows with `cluster`, fitted model).
 
-    Days that lack a measure, as null, NaN or `NO_READING`, belong to no cluster and are left out.
+    Days that lack a measure, as null, NaN or `NO_READING`, belong to no cluster and are left out. Without any day
+    left there are no rows and no model.
     """
     complete = days
     for f in features:
         complete = complete.filter(F.col(f).isNotNull() & ~F.isnan(F.col(f)) & (F.col(f) != NO_READING))
+    if complete.isEmpty():
+        return complete.withColumn("cluster", F.lit(None).cast("int")), None
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(features), outputCol="raw_features"),

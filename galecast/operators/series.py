@@ -31,15 +31,6 @@ def latest_per_key(df: DataFrame, keys, order_cols) -> DataFrame:
     )
 
 
-def null_key_rows(df: DataFrame, keys) -> DataFrame:
-    """Rows with a null in any key column, set aside for review."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNull()
-        cond = c if cond is None else cond | c
-    return df.filter(cond)
-
-
 def with_key(df: DataFrame, keys) -> DataFrame:
     """Rows with every key column present."""
     cond = None

@@ -48,11 +48,6 @@ def read_table(spark: SparkSession, name: str, catalog: str | None = None, schem
     return spark.table(".".join(f"`{p}`" for p in parts))
 
 
-def change_batch(spark: SparkSession, rows, schema) -> DataFrame:
-    """A small table of incoming rows, e.g. corrections to feed an upsert."""
-    return spark.createDataFrame(rows, schema)
-
-
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """Typed reading rows of every workbook in a folder, decoded in parallel by file.
 

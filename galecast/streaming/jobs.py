@@ -83,6 +83,13 @@ def _idempotent_batch_writer(path: str, reduce=None):
     return write
 
 
+def _start_updates(rows: DataFrame, path: str) -> None:
+    """Give a folder of batch updates its columns before the first batch, so that it can be read without any."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{path}/batch_id=-1/attempt=start")
+    spark.createDataFrame([], "batch_id bigint, attempt string").write.mode("ignore").parquet(f"{path}_finished")
+
+
 def read_batch_updates(spark: SparkSession, path: str) -> DataFrame:
     """Rows written by `_idempotent_batch_writer`, one finished attempt per batch id.
 
@@ -112,6 +119,7 @@ def ingest_postal_daily_stream(
     _run(typed.writeStream.format("parquet").option("path", f"{out}/history"), f"{out}/_checkpoints/history")
     quarantined = raw.filter(~key_ok)
     _run(quarantined.writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{out}/_checkpoints/quarantine")
+    _start_updates(typed, f"{out}/current")
     writer = typed.writeStream.foreachBatch(_idempotent_batch_writer(f"{out}/current", _latest_days))
     _run(writer, f"{out}/_checkpoints/current")
 
@@ -161,6 +169,7 @@ def daily_kpis_stream(
         F.count(on_time).alias("temp_count"),
         F.count(F.when(F.col("_late"), 1)).alias("late_rows"),
     )
+    _start_updates(state, f"{out}/updates")
     writer = state.writeStream.outputMode("update").foreachBatch(_idempotent_batch_writer(f"{out}/updates"))
     _run(writer, f"{out}/_checkpoints/kpis", spark, state_partitions)
 
@@ -186,6 +195,7 @@ def delivery_status_stream(
     rest = [c for c in typed.columns if c not in ("delivery_id", "exported_at", "status")]
     packed = F.struct("exported_at", "status", *rest)
     state = typed.groupBy("delivery_id").agg(F.max(packed).alias("s")).select("delivery_id", "s.*")
+    _start_updates(state, f"{out}/updates")
     writer = state.writeStream.outputMode("update").foreachBatch(_idempotent_batch_writer(f"{out}/updates"))
     _run(writer, f"{out}/_checkpoints/status", spark, state_partitions)
 
@@ -285,7 +295,7 @@ def heat_alerts_current(spark: SparkSession, out: str) -> DataFrame:
 
 def parse_files_stream(spark: SparkSession, source: str, schema: T.StructType, out: str, decoder=default_decoder, files_per_batch=None) -> None:
     """Decode landed documents as they arrive; each committed file is decoded once, failures keep their
-    error status in the output and are also written to a failures table."""
+    error status in the output, where `parse_failures` lists them."""
     files = read_arrivals(spark, source, schema, files_per_batch)
     parsed = documents.parse_documents(files, decoder).select(
         "path",

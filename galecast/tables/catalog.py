@@ -12,12 +12,6 @@ def create_table_as(spark: SparkSession, name: str, query: str, args: dict | Non
     return spark.table(name)
 
 
-def temp_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query for the session; every read re-runs it."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 def stored_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Store a view definition in the catalog; the query runs again on every read.
 
@@ -38,13 +32,3 @@ def filter_by_parameter(spark: SparkSession, table: str, column: str, value) ->
 def filter_current_user(df: DataFrame, col: str = "member") -> DataFrame:
     """Rows whose membership column names the user running the query."""
     return df.filter(F.col(col) == F.expr("current_user()"))
-
-
-def sort_rows(df: DataFrame, keys, descending=()) -> DataFrame:
-    """Total order on `keys`; names listed in `descending` sort high to low, nulls last."""
-    return df.orderBy(*[F.col(k).desc_nulls_last() if k in descending else F.col(k).asc_nulls_last() for k in keys])
-
-
-def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
-    """A handful of rows for a quick look; with `order_by` the same rows every time."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

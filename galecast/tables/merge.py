@@ -60,6 +60,9 @@ def merge_latest(spark: SparkSession, table: SnapshotTable, rows: DataFrame, key
     return table.read(version)
 
 
+#: Stands for an empty text while exported files are read.
+EMPTY_TEXT = "\ue000empty\ue000"
+
 # RFC 4180 style: quotes doubled inside quoted text; a null is an empty field, an empty text is "".
 CSV_OPTIONS = {
     "header": "true",
@@ -75,8 +78,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV files with one header line each, quoting text with commas, quotes or line
     breaks RFC 4180 style; nulls are empty fields. The folder must not exist yet.
 
-    Doubles are written with enough digits to read back unchanged. An empty text is written as "" but
-    Spark's CSV reader returns it as null, like a missing value.
+    Doubles are written with enough digits to read back unchanged. An empty text is written as "", which
+    `read_exported_csv` tells from a null.
     """
     writer = df.write.mode("errorifexists")
     for k, v in CSV_OPTIONS.items():
@@ -86,7 +89,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by `export_csv` back with a fixed schema."""
-    reader = spark.read.schema(schema).option("multiLine", "true")
+    # Spark would take an empty text for a null; so "" is first read as a text that no table holds.
+    reader = spark.read.schema(schema).option("multiLine", "true").option("emptyValue", EMPTY_TEXT)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    texts = {f.name for f in schema if f.dataType.simpleString() == "string"}
+    rows = reader.csv(path)
+    return rows.select([F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in rows.columns])

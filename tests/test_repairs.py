@@ -8,8 +8,12 @@ from galecast.functions.parsing import parse_date
 from galecast.operators.components import connected_components
 from galecast.operators.documents import workbook_rows
 from galecast.operators.evaluation import parse_model_replies
+from galecast.operators.learning import labelled_phrases
+from galecast.plans import learning as learning_plans
+from galecast.plans import streams
 from galecast.plans.structuring import advice_prompt_text
 from galecast.streaming.jobs import _idempotent_batch_writer, read_batch_updates
+from galecast.tables.merge import export_csv, read_exported_csv
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -52,3 +56,24 @@ def test_a_half_written_attempt_is_not_read(spark, tmp_path):
     for _ in range(2):
         _idempotent_batch_writer(path)(batch, 0)
     assert sorted(r.v for r in read_batch_updates(spark, path).collect()) == [1, 2, 3]
+
+
+def test_streams_over_empty_tables_give_no_rows(spark, sf_tiny, tmp_path):
+    for name in ("postal_daily_raw", "delivery_raw"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.stream_postal_daily_ingest, streams.stream_daily_kpis, streams.stream_delivery_status):
+        assert job(spark, str(tmp_path)).count() == 0
+    assert learning_plans.condition_kmeans(spark, str(tmp_path)).count() == 0
+
+
+def test_labels_count_when_trimmed_text_names_them(spark):
+    given = ["Clear", " cLEAR\n", "Clear.", "C.l.e.a.r", "Unsure", None]
+    labels = spark.createDataFrame([(k, "sunny", c) for k, c in enumerate(given)], "label_id long, phrase_long string, category string")
+    assert [(r.label_id, r.category) for r in labelled_phrases(labels).collect()] == [(0, "Clear"), (1, "Clear")]
+
+
+def test_exported_csv_keeps_empty_texts(spark, tmp_path):
+    rows = [("", 1.5), (None, None), ('a,"b"\nc', 0.1 + 0.2), (" x ", -0.0)]
+    export_csv(spark.createDataFrame(rows, "t string, d double"), f"{tmp_path}/out")
+    back = read_exported_csv(spark, f"{tmp_path}/out", spark.createDataFrame([], "t string, d double").schema)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
