@@ -50,7 +50,9 @@ def _templates(spark: SparkSession, phrases, notices) -> DataFrame:
         key_at = words.index(key) if key else None
         rows += [(number, label, exact, len(words), key_at, k, at, " ".join(words[at:at + k])) for at in range(len(words) - k + 1)]
     templates = spark.createDataFrame(rows, "template int, label string, exact boolean, length int, key_at int, k int, place int, gram string")
-    return templates.withColumn("hash", F.xxhash64("gram"))
+    # The phrases are arguments, which the caller holds in memory; so their k-grams go to all executors, however many
+    # words the documents have.
+    return F.broadcast(templates.withColumn("hash", F.xxhash64("gram")))
 
 
 def license_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases=PHRASES, notices=NOTICES) -> DataFrame:
