@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.functions.parsing import quote_name
-from galecast.operators.series import latest_per_key
-from galecast.tables.snapshots import SnapshotTable
 
 
 class DuplicateSourceKey(ValueError):
@@ -46,20 +44,6 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys, update_cols, check_
     return t.join(s, cond, "full_outer").selectExpr(*out)
 
 
-def merge_latest(spark: SparkSession, table: SnapshotTable, rows: DataFrame, keys, order_cols, operation="MERGE", batch_id=None) -> DataFrame:
-    """Upsert `rows` into a versioned table keeping, per key, the row with the largest `order_cols`.
-
-    The table's current version and the new rows are combined and reduced to the latest row per key,
-    and the result is written as the next version; returns the stored rows.
-    """
-    if table.exists():
-        combined = table.read().unionByName(rows)
-    else:
-        combined = rows
-    version = table.write(latest_per_key(combined, keys, order_cols), operation, batch_id)
-    return table.read(version)
-
-
 #: Stands for an empty text while exported files are read.
 EMPTY_TEXT = "\ue000empty\ue000"
 
