@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ log = logging.getLogger(__name__)
 # Characters trimmed as white space when deciding whether a cell is blank.
 WHITE_SPACE = " \t\n\r\f\v"
 
+# Columns that one scan summarises. Parquet keeps columns apart, so several scans of some columns each read no more than
+# one scan of all, and their plans stay small enough for Spark to compile.
+SCAN_COLUMNS = 14
+
 _TYPE_NAMES = {T.StringType: "string", T.DoubleType: "double", T.DateType: "date"}
 
 
@@ -25,37 +30,49 @@ def _type_name(dt) -> str:
     return dt.simpleString()
 
 
+def _column_groups(columns: list) -> list[list]:
+    return [columns[i : i + SCAN_COLUMNS] for i in range(0, len(columns), SCAN_COLUMNS)]
+
+
 def profile_table(df: DataFrame, approximate: bool = False, relative_error: float = 0.02) -> DataFrame:
     """Per column: type, rows, nulls, distinct non-null values, and smallest and largest values.
 
-    Exact by default: the table is unpivoted to (column, value) pairs once; a first aggregation removes
-    repeated values map-side, a second one summarises each column. With `approximate=True` all columns
-    are summarised in one aggregation pass and distinct counts are HyperLogLog estimates. Numbers
-    compare as numbers, text by code point and dates as 'YYYY-MM-DD'.
+    Exact by default: a first aggregation counts each column's values map-side, a second one summarises
+    each column. Numbers and text are counted apart, by column number and value, so that numbers have keys
+    of fixed width. With `approximate=True` all columns are summarised in one aggregation pass and distinct
+    counts are HyperLogLog estimates. Numbers compare as numbers, text by code point and dates as 'YYYY-MM-DD'.
     """
     if approximate:
         return _profile_approximate(df, relative_error)
-    items = []
-    for f in df.schema.fields:
-        name = quote_name(f.name)
-        kind = _type_name(f.dataType)
-        num = f"CAST({name} AS DOUBLE)" if kind == "double" else "CAST(NULL AS DOUBLE)"
-        txt = "CAST(NULL AS STRING)" if kind == "double" else f"CAST({name} AS STRING)"
-        items.append(f"{sql_string(f.name)}, {sql_string(kind)}, {num}, {txt}")
-    melted = df.selectExpr(f"stack({len(items)}, {', '.join(items)}) AS (column_name, data_type, num, txt)")
-    values = melted.groupBy("column_name", "data_type", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
-    is_null = F.col("num").isNull() & F.col("txt").isNull()
-    return values.groupBy("column_name", "data_type").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-        F.count(F.when(~is_null, 1)).alias("distinct_count"),
-        F.min("num").alias("min_number"),
-        F.max("num").alias("max_number"),
-        F.min("txt").alias("min_text"),
-        F.max("txt").alias("max_text"),
+    kinds = [_type_name(f.dataType) for f in df.schema.fields]
+    numbers = [i for i, kind in enumerate(kinds) if kind == "double"]
+    texts = [i for i, kind in enumerate(kinds) if kind != "double"]
+    parts = [_profile_exact(df, group, "DOUBLE") for group in _column_groups(numbers)]
+    parts += [_profile_exact(df, group, "STRING") for group in _column_groups(texts)]
+    names = ", ".join(f"struct({sql_string(f.name)} AS name, {sql_string(kind)} AS kind)" for f, kind in zip(df.schema.fields, kinds))
+    named = reduce(DataFrame.unionByName, parts).withColumn("_of", F.expr(f"array({names})[_column]"))
+    return named.select(
+        F.col("_of.name").alias("column_name"), F.col("_of.kind").alias("data_type"), "row_count", "null_count", "distinct_count",
+        "min_number", "max_number", "min_text", "max_text",
     )
 
 
+def _profile_exact(df: DataFrame, columns: list[int], sql_type: str) -> DataFrame:
+    cells = ", ".join(f"{i}, CAST({quote_name(df.columns[i])} AS {sql_type})" for i in columns)
+    values = df.selectExpr(f"stack({len(columns)}, {cells}) AS (_column, value)").groupBy("_column", "value").agg(F.count(F.lit(1)).alias("n"))
+    summary = values.groupBy("_column").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+    for name, held in (("number", "DOUBLE"), ("text", "STRING")):
+        for end, value in (("min", "lowest"), ("max", "highest")):
+            summary = summary.withColumn(f"{end}_{name}", F.col(value) if held == sql_type else F.lit(None).cast(held))
+    return summary.drop("lowest", "highest")
+
+
 def _profile_approximate(df: DataFrame, relative_error: float) -> DataFrame:
     aggs = ["count(1) AS n"]
     rows = []
@@ -95,30 +112,34 @@ def _profile_approximate(df: DataFrame, relative_error: float) -> DataFrame:
 def cell_quality(raw: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Per raw text column: null, blank, unreadable and valid cells under its typing rule.
 
-    `columns` maps raw column name to 'double' or 'date'. All counts come from one aggregation over the
-    table; the one-row result is then unpivoted into one row per column.
+    `columns` maps raw column name to 'double' or 'date'. Each scan counts the cells of some columns in one
+    aggregation, whose one row is then unpivoted into one row per column.
     """
+    long = reduce(DataFrame.unionByName, [_cell_counts(raw, group) for group in _column_groups(list(columns.items()))])
+    return long.select(
+        "column_name",
+        "total_rows",
+        "null_cells",
+        "blank_cells",
+        (F.col("total_rows") - F.col("null_cells") - F.col("blank_cells") - F.col("valid_cells")).alias("invalid_cells"),
+        "valid_cells",
+    )
+
+
+def _cell_counts(raw: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     aggs = ["count(1) AS total_rows"]
-    names = list(columns)
-    for i, src in enumerate(names):
+    for i, (src, kind) in enumerate(columns):
         c = quote_name(src)
-        parsed = number_sql(c) if columns[src] == "double" else date_sql(c)
+        parsed = number_sql(c) if kind == "double" else date_sql(c)
         blank = f"translate({c}, {sql_string(WHITE_SPACE)}, '') = ''"
         aggs += [
             f"count_if({c} IS NULL) AS n{i}",
             f"count_if({blank}) AS b{i}",
             f"count_if(({parsed}) IS NOT NULL) AS v{i}",
         ]
-    wide = raw.selectExpr(*aggs)
-    rows = ", ".join(f"{sql_string(src.lower())}, n{i}, b{i}, v{i}" for i, src in enumerate(names))
-    long = wide.selectExpr("total_rows", f"stack({len(names)}, {rows}) AS (column_name, null_cells, blank_cells, valid_cells)")
-    return long.select(
-        "column_name",
-        "total_rows",
-        "null_cells",
-        "blank_cells",
-        (F.col("total_rows") - F.col("null_cells") - F.col("blank_cells") - F.col("valid_cells")).alias("invalid_cells"),
-        "valid_cells",
+    rows = ", ".join(f"{sql_string(src.lower())}, n{i}, b{i}, v{i}" for i, (src, _) in enumerate(columns))
+    return raw.selectExpr(*aggs).selectExpr(
+        "total_rows", f"stack({len(columns)}, {rows}) AS (column_name, null_cells, blank_cells, valid_cells)"
     )
 
 

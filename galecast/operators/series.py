@@ -40,24 +40,28 @@ def with_key(df: DataFrame, keys) -> DataFrame:
     return df.filter(cond)
 
 
-def duplicate_observations(typed_with_raw: DataFrame, raw_cols) -> DataFrame:
+def row_digest_sql(columns) -> list[str]:
+    """SQL texts of two 64-bit numbers that together tell rows apart; null differs from every value."""
+    cells = ", ".join(f"{quote_name(c)}, {quote_name(c)} IS NULL" for c in columns)
+    return [f"xxhash64({seed}, {cells})" for seed in (1, 2)]
+
+
+def duplicate_observations(keyed: DataFrame) -> DataFrame:
     """Postal-code days with more than one row: rows, files, and whether any source column differs.
 
-    Versions differ when the smallest and largest struct of the raw source texts differ (nulls compare
-    equal), which is an ordinary partial aggregation.
+    Reads postal_code, date, source_file and the two numbers of `row_digest_sql` as digest_a and digest_b. Versions
+    differ when the smallest and largest digest do, so only numbers are shuffled, not whole rows.
     """
-    packed = "struct(" + ", ".join(quote_name(c) for c in raw_cols) + ")"
+    ends = [f(c).alias(f"_{name}_{c}") for c in ("digest_a", "digest_b") for name, f in (("lo", F.min), ("hi", F.max))]
     return (
-        with_key(typed_with_raw, ["postal_code", "date"])
+        with_key(keyed, ["postal_code", "date"])
         .groupBy("postal_code", "date")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.expr(f"min({packed})").alias("_lo"),
-            F.expr(f"max({packed})").alias("_hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("source_file").alias("file_count"), *ends)
         .filter(F.col("row_count") > 1)
-        .selectExpr("postal_code", "date", "row_count", "file_count", "NOT (_lo <=> _hi) AS conflicting")
+        .selectExpr(
+            "postal_code", "date", "row_count", "file_count",
+            "_lo_digest_a <> _hi_digest_a OR _lo_digest_b <> _hi_digest_b AS conflicting",
+        )
     )
 
 
@@ -155,11 +159,14 @@ def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, spread_col: s
 
 
 def top_wet_postal_codes(latest: DataFrame, k: int = 5) -> DataFrame:
-    """The k postal codes with the largest total rain in each calendar month; ties to the smaller code."""
+    """The k postal codes with the largest total rain in each calendar month; ties to the smaller code.
+
+    Rain is added up in decimals, so that equal totals are equal whatever the order of the days.
+    """
     totals = (
         latest.filter(F.col("rain_lwe_total").isNotNull() & F.col("date").isNotNull())
         .groupBy(F.to_date(F.date_trunc("month", "date")).alias("month_start"), "postal_code")
-        .agg(F.sum("rain_lwe_total").alias("rain_total"))
+        .agg(F.sum(F.col("rain_lwe_total").try_cast("decimal(38,9)")).cast("double").alias("rain_total"))
     )
     ranked = top_k_per_group(
         totals, ["month_start"], [F.col("rain_total").desc(), F.col("postal_code").asc()], k, "postal_code"

@@ -64,15 +64,12 @@ def one_location_per_station(stations: DataFrame) -> DataFrame:
     )
 
 
-def join_station_location(fact: DataFrame, stations: DataFrame) -> DataFrame:
-    """Give each measurement row the coordinates of one location of its station.
+def join_station_location(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Give each measurement row the coordinates of its station; `locations` holds one row for each station.
 
-    Rows whose station is null or unknown are dropped. The dimension side is one row per station; adaptive
-    execution broadcasts it when its measured size is small and splits the hot station's partitions when
-    one station holds a large share of the rows.
+    Rows whose station is null or unknown are dropped. Read `locations` from a stored table, whose size Spark knows.
     """
-    loc = one_location_per_station(stations)
-    return fact.filter(F.col("station_code").isNotNull()).join(loc, "station_code", "inner")
+    return fact.filter(F.col("station_code").isNotNull()).join(locations, "station_code", "inner")
 
 
 def hot_rows(joined: DataFrame, threshold_c: float = 30.0) -> DataFrame:

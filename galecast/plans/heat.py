@@ -9,6 +9,7 @@ from galecast.operators import stations
 from galecast.operators.typing import typed_columns
 from galecast.plans.weather import raw_weather
 from galecast.tables.named import replace_table
+from galecast.workspace import new_run_dir
 
 # Points the regional heat and climate reports are centred on: (latitude, longitude, radius in metres).
 RALEIGH = (35.7796, -78.6382, 100_000.0)
@@ -18,11 +19,17 @@ JOINED_EXTRA = ("humidity_relative_avg",)
 
 
 def joined_rows(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
-    """Measurement rows with the coordinates of one location of their station."""
+    """Measurement rows with the coordinates of one location of their station.
+
+    The station locations are stored first. Spark then knows their size and, while it is small, sends them to the
+    measurements instead of gathering those by station.
+    """
     raw = raw_weather(spark, data_dir)
     fact = typed_columns(raw, [*stations.MEASUREMENT_VIEW_COLUMNS, *extra])
-    dim = stations.station_dimension(typed_columns(raw, stations.STATION_COLUMNS))
-    return stations.join_station_location(fact, dim)
+    dim = stations.one_location_per_station(typed_columns(raw, stations.STATION_COLUMNS))
+    path = f"{new_run_dir(spark, 'station_locations')}/locations"
+    dim.write.parquet(path)
+    return stations.join_station_location(fact, spark.read.schema(dim.schema).parquet(path))
 
 
 def station_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galecast.operators.typing import typed_weather
+from galecast.plans.weather import raw_weather
 from galecast.streaming import jobs
+from galecast.tables.named import new_monthly_table
 from galecast.workspace import new_run_dir, read_input
 
 
@@ -23,11 +26,12 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def stream_postal_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated postal daily table, built as weather rows arrive; rows without a key go to quarantine."""
+def stream_postal_daily_ingest(spark: SparkSession, data_dir: str, table: str = "postal_daily_stream") -> DataFrame:
+    """The curated postal daily table, started anew and built as weather rows arrive; rows without a key go to quarantine."""
     source, schema, out = _arrivals(spark, data_dir, "postal_daily_raw", "stream_postal_daily_ingest")
-    jobs.ingest_postal_daily_stream(spark, source, schema, out)
-    return jobs.postal_daily_current(spark, out)
+    new_monthly_table(typed_weather(raw_weather(spark, data_dir), keep_landing=True), table)
+    jobs.ingest_postal_daily_stream(spark, source, schema, out, table=table)
+    return jobs.postal_daily_current(spark, table)
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def stream_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each postal code and hot day."""
     source, schema, out = _arrivals(spark, data_dir, "postal_daily_raw", "stream_heat_alerts")
-    jobs.heat_alerts_stream(spark, source, schema, out, state_partitions=_cores(spark))
+    jobs.heat_alerts_stream(spark, source, schema, out)
     return jobs.heat_alerts_current(spark, out)
 
 

@@ -7,7 +7,8 @@ folder, so stopping and restarting (or losing executors) neither loses nor repea
   exactly once;
 * stateful aggregations keep their state in the checkpoint;
 * `foreachBatch` writers append under their batch id and a fresh attempt id, and readers take one
-  attempt per batch id, so a replayed batch never counts twice.
+  attempt per batch id, so a replayed batch never counts twice; or they merge into a table, where merging
+  the same rows again changes nothing.
 
 Runs use the `availableNow` trigger: process what has arrived, then stop; schedule them as often as
 fresh data is wanted. Each job also offers the reader of its final state.
@@ -31,6 +32,7 @@ from galecast.operators.typing import (
     typed_weather,
 )
 from galecast.sources.decoders import default_decoder
+from galecast.tables.named import merge_latest_by_month, new_monthly_table
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -59,7 +61,9 @@ def _run(writer, checkpoint: str, spark: SparkSession | None = None, state_parti
 
 
 def _idempotent_batch_writer(path: str, reduce=None):
-    """foreachBatch function appending each micro-batch, `reduce`d first if given, under its batch id and a fresh attempt id.
+    """foreachBatch function appending each micro-batch under its batch id and a fresh attempt id.
+
+    `reduce(batch, batch_id)`, if given, makes the rows to append.
 
     A batch replayed after a restart lands under the same batch id with a new attempt id; readers take
     one attempt per batch id, so a replay never counts twice and nothing has to be deleted.
@@ -69,7 +73,7 @@ def _idempotent_batch_writer(path: str, reduce=None):
         import uuid
 
         attempt = uuid.uuid4().hex
-        rows = reduce(batch) if reduce else batch
+        rows = reduce(batch, batch_id) if reduce else batch
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .withColumn("attempt", F.lit(attempt))
@@ -104,14 +108,14 @@ def read_batch_updates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_postal_daily_stream(
-    spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None
+    spark: SparkSession, source: str, schema: T.StructType, out: str, files_per_batch=None, table: str = "postal_daily_stream"
 ) -> None:
     """Keep the curated postal daily table current as weather rows arrive.
 
     Three queries share the arriving files: every typed row is appended to the table history; rows
     without a postal code or a valid date go, as raw text, to quarantine (each input row lands in
-    exactly one of the two); and each micro-batch upserts the latest version of the postal-code days it
-    brought into the current table. No state is kept, so the stream runs on however many days there are.
+    exactly one of the two); and each micro-batch is merged into the catalog's monthly table `table`, of which only
+    the months that it brought are rewritten. So the table stays as small as its days, and no state is kept.
     """
     raw = read_arrivals(spark, source, schema, files_per_batch)
     key_ok = F.expr(f"{typed_value_sql(raw, 'postal_code')} IS NOT NULL AND ({typed_value_sql(raw, 'date')}) IS NOT NULL")
@@ -119,19 +123,19 @@ def ingest_postal_daily_stream(
     _run(typed.writeStream.format("parquet").option("path", f"{out}/history"), f"{out}/_checkpoints/history")
     quarantined = raw.filter(~key_ok)
     _run(quarantined.writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{out}/_checkpoints/quarantine")
-    _start_updates(typed, f"{out}/current")
-    writer = typed.writeStream.foreachBatch(_idempotent_batch_writer(f"{out}/current", _latest_days))
-    _run(writer, f"{out}/_checkpoints/current")
+    if not spark.catalog.tableExists(table):
+        new_monthly_table(typed, table)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest_by_month(batch, table, ["postal_code", "date"], ["landed_at", "source_file"])
 
-def _latest_days(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["postal_code", "date"], ["landed_at", "source_file"])
+    _run(typed.writeStream.foreachBatch(merge), f"{out}/_checkpoints/current")
 
 
-def postal_daily_current(spark: SparkSession, out: str) -> DataFrame:
+def postal_daily_current(spark: SparkSession, table: str = "postal_daily_stream") -> DataFrame:
     """The curated table: per postal code and day, the version landed last (ties: larger file name)."""
-    upserts = read_batch_updates(spark, f"{out}/current").drop("batch_id")
-    return _latest_days(upserts).select(*WEATHER_VIEW_COLUMNS, *LANDING_COLUMNS)
+    spark.catalog.refreshTable(table)  # the stream moved its months in a session of its own
+    return spark.table(table).select(*WEATHER_VIEW_COLUMNS, *LANDING_COLUMNS)
 
 
 def postal_daily_history(spark: SparkSession, out: str) -> DataFrame:
@@ -214,55 +218,25 @@ def delivery_status_current(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- heat alerts -------------------------------------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("postal_code", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("temperature_c", T.DoubleType()),
-        T.StructField("alerted_at", T.TimestampType()),
-    ]
-)
-ALERT_STATE = T.StructType([T.StructField("alerted", T.BooleanType())])
-
-
-def _first_alert(key, batches, state):
-    """Emit one alert for a postal-code day the first time a hot version arrives; remember it."""
-    import pandas as pd
-
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    first = rows.sort_values(["landed_at", "source_file"], kind="mergesort").iloc[0]
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "postal_code": [key[0]],
-            "date": [key[1]],
-            "temperature_c": [first["temperature_c"]],
-            "alerted_at": [first["landed_at"]],
-        }
-    )
+def _new_alerts(path: str):
+    """Makes a micro-batch of hot rows into the alerts that earlier batches have not raised."""
+
+    def first_versions(batch: DataFrame, batch_id: int) -> DataFrame:
+        first = batch.groupBy("postal_code", "date").agg(F.min(F.struct("landed_at", "source_file", "temperature_c")).alias("_first"))
+        raised = read_batch_updates(batch.sparkSession, path).filter(F.col("batch_id") < batch_id).select("postal_code", "date")
+        return first.join(raised, ["postal_code", "date"], "left_anti").select(
+            "postal_code", "date", "_first.temperature_c", F.col("_first.landed_at").alias("alerted_at")
+        )
+
+    return first_versions
 
 
 def heat_alerts_stream(
-    spark: SparkSession,
-    source: str,
-    schema: T.StructType,
-    out: str,
-    threshold_c: float = 30.0,
-    files_per_batch=None,
-    state_partitions=None,
+    spark: SparkSession, source: str, schema: T.StructType, out: str, threshold_c: float = 30.0, files_per_batch=None
 ) -> None:
     """One alert per postal code and day, raised by the first hot version to arrive (earliest landed,
-    then smallest file within a micro-batch). Alerted keys are kept in state, so a later cooler
-    correction or a repeat never alerts again, also across restarts."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from galecast.workspace import ship_package
-
-    ship_package(spark)
+    then smallest file within a micro-batch). Each batch is checked against the alerts raised before it, so a
+    later cooler correction or a repeat never alerts again, also across restarts."""
     raw = read_arrivals(spark, source, schema, files_per_batch)
     typed = raw.selectExpr(
         typed_column_sql(raw, "postal_code"),
@@ -274,20 +248,14 @@ def heat_alerts_stream(
     hot = typed.filter(
         F.col("postal_code").isNotNull() & F.col("date").isNotNull() & (to_celsius("temperature_avg") > F.lit(threshold_c))
     ).select("postal_code", "date", to_celsius("temperature_avg").alias("temperature_c"), "landed_at", "source_file")
-    alerts = hot.groupBy("postal_code", "date").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(
-        alerts.writeStream.format("parquet").outputMode("append").option("path", f"{out}/alerts"),
-        f"{out}/_checkpoints/alerts",
-        spark,
-        state_partitions,
-    )
+    path = f"{out}/alerts"
+    _start_updates(hot.select("postal_code", "date", "temperature_c", F.col("landed_at").alias("alerted_at")), path)
+    _run(hot.writeStream.foreachBatch(_idempotent_batch_writer(path, _new_alerts(path))), f"{out}/_checkpoints/alerts")
 
 
 def heat_alerts_current(spark: SparkSession, out: str) -> DataFrame:
     """Every alert raised so far."""
-    return spark.read.parquet(f"{out}/alerts")
+    return read_batch_updates(spark, f"{out}/alerts").drop("batch_id")
 
 
 # ---- document parsing --------------------------------------------------------------------------------

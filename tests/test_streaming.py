@@ -38,8 +38,24 @@ def test_ingest_restart_gives_same_table_and_quarantines_once(spark, test_data,
     source, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
     for half in (0, 1):  # the later half arrives after the stream has stopped
         raw.where(f"pmod(xxhash64(source_file, landed_at), 2) = {half}").repartition(2).write.mode("append").parquet(source)
-        jobs.ingest_postal_daily_stream(spark, source, raw.schema, out, files_per_batch=1)
+        jobs.ingest_postal_daily_stream(spark, source, raw.schema, out, files_per_batch=1, table="restarted_days")
     history = spark.read.parquet(f"{out}/history").count()
     quarantine = spark.read.parquet(f"{out}/quarantine").count()
     assert history + quarantine == raw.count()
-    assert_same_rows(jobs.postal_daily_current(spark, out), data_dir, series_sql.POSTAL_DAILY_LATEST_SQL)
+    assert_same_rows(jobs.postal_daily_current(spark, "restarted_days"), data_dir, series_sql.POSTAL_DAILY_LATEST_SQL)
+
+
+def test_a_day_alerts_once_over_restarts(spark, tmp_path):
+    source, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
+    arrivals = [
+        [("1", "2023-07-01", "100", 3, "c"), ("1", "2023-07-01", "95", 2, "b"), ("2", "2023-07-01", "70", 2, "b")],
+        [("1", "2023-07-01", "99", 1, "a"), ("2", "2023-07-01", "104", 4, "d"), (None, "2023-07-01", "104", 4, "d")],
+        [("2", "2023-07-01", "60", 5, "e")],
+    ]
+    for rows in arrivals:
+        landed = spark.createDataFrame(rows, "POSTAL_CODE string, date string, temperature_avg string, at int, source_file string")
+        landed = landed.selectExpr("POSTAL_CODE", "date", "temperature_avg", "timestamp_seconds(at) AS landed_at", "source_file")
+        landed.write.mode("append").parquet(source)
+        jobs.heat_alerts_stream(spark, source, landed.schema, out)
+    raised = jobs.heat_alerts_current(spark, out).selectExpr("postal_code", "temperature_c", "unix_seconds(alerted_at)").collect()
+    assert sorted(map(tuple, raised)) == [("1", 35.0, 2), ("2", 40.0, 4)]
