@@ -128,16 +128,18 @@ TASK_MEMBERS = {"flight_suitability": ("suitability", "reason"), "event_advice":
 REPLY_COLUMNS = ("suitability", "reason", "recommendation", "risk_level")
 
 
-def parse_model_replies(runs: DataFrame) -> DataFrame:
+def parse_model_replies(runs: DataFrame, extra=()) -> DataFrame:
     """Typed members of logged structured replies, telling malformed replies from empty ones.
 
     status: 'missing' (no reply), 'malformed' (not exactly one JSON object), 'empty' (none of the task's
     members is a JSON string) or 'ok'. A member's column holds its value only when it is a JSON string.
+    `extra` names further columns of the calls to keep.
     """
     rows = runs.filter(F.col("task").isin(*TASK_MEMBERS)).select(
         "prediction_id",
         "task",
         "reply_text",
+        *extra,
         # The parser stops after the first value; a closing element shows whether anything else followed it.
         F.expr(r"try_parse_json('[' || regexp_replace(reply_text, '^\\s+|\\s+$', '') || ',0]')").alias("_closed"),
     )
@@ -163,7 +165,7 @@ def parse_model_replies(runs: DataFrame) -> DataFrame:
         .when(~any_member, F.lit("empty"))
         .otherwise(F.lit("ok"))
     )
-    return rows.select("prediction_id", "task", status.alias("status"), *[cols[c].alias(c) for c in REPLY_COLUMNS])
+    return rows.select("prediction_id", "task", status.alias("status"), *[cols[c].alias(c) for c in REPLY_COLUMNS], *extra)
 
 
 def right(prediction="prediction", truth="truth"):
@@ -212,3 +214,32 @@ def judge_agreement(pairs: DataFrame) -> DataFrame:
         )
         .withColumn("agreement", F.col("agreed") / F.col("judged"))
     )
+
+
+def endpoint_report(runs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per model, prompt version and task: calls, failures, unusable answers, texts sent again, waiting times and accuracy.
+
+    A percentile of waiting time is the smallest time that this share of the calls does not exceed. Accuracy counts the
+    classifications that have a valid hand label.
+    """
+    call = ["model_name", "prompt_version", "error", "input_text", "latency_ms"]
+    truth = labels.select("label_id", normalise_label("category").alias("truth")).filter(F.col("truth").isNotNull())
+    classified = runs.filter(F.col("task") == "classify").select("task", "label_id", normalise_label("predicted").alias("prediction"), *call)
+    classified = classified.join(truth, "label_id", "left").select(
+        "task", *call, F.col("prediction").isNotNull().alias("usable"), F.when(F.col("truth").isNotNull(), right().cast("int")).alias("right")
+    )
+    replied = parse_model_replies(runs, call).select("task", *call, (F.col("status") == "ok").alias("usable"), F.lit(None).cast("int").alias("right"))
+    waited = lambda share: F.expr(f"CAST(percentile_disc({share}) WITHIN GROUP (ORDER BY latency_ms) AS BIGINT)")
+    return (
+        classified.unionByName(replied)
+        .groupBy("model_name", "prompt_version", "task")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count("error").alias("failed"),
+            F.count_if(F.col("error").isNull() & ~F.col("usable")).alias("unusable"),
+            (F.count(F.lit(1)) - F.count_distinct("input_text")).alias("repeated_calls"),
+            waited(0.5).alias("latency_p50_ms"),
+            waited(0.95).alias("latency_p95_ms"),
+            F.avg("right").alias("accuracy"),
+        )
+    )

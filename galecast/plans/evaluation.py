@@ -76,3 +76,8 @@ def judge_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the judge model agrees with the hand labels, by run date and prompt version."""
     verdict = normalise_label("judge_reply", evaluation.VERDICTS).alias("judge_verdict")
     return evaluation.judge_agreement(evaluation.labelled_predictions(runs(spark, data_dir), labels(spark, data_dir), ["run_date", verdict]))
+
+
+def model_endpoint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the model endpoints behind the batch calls compare in failures, unusable answers, waiting time and accuracy."""
+    return evaluation.endpoint_report(runs(spark, data_dir), labels(spark, data_dir))

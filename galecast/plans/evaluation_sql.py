@@ -93,3 +93,17 @@ SELECT run_date, prompt_version, count(*) AS judged, count(*) FILTER ((verdict =
        count(*) FILTER (verdict = 'Incorrect' AND is_right) AS wrongly_rejected,
        count(*) FILTER ((verdict = 'Correct') = is_right) / count(*) AS agreement
 FROM c WHERE verdict IS NOT NULL GROUP BY 1, 2"""
+
+MODEL_ENDPOINT_REPORT_SQL = f"""WITH replies AS ({PARSE_MODEL_REPLIES_SQL}),
+c AS (
+  SELECT r.*, t.truth, {label_sql('r.predicted')} AS prediction, p.status
+  FROM model_runs r LEFT JOIN (SELECT label_id, {label_sql('category')} AS truth FROM condition_labels) t
+    ON r.label_id = t.label_id AND r.task = 'classify'
+  LEFT JOIN replies p ON r.prediction_id = p.prediction_id
+  WHERE r.task IN ('classify', 'flight_suitability', 'event_advice'))
+SELECT model_name, prompt_version, task, count(*) AS calls, count(error) AS failed,
+       count(*) FILTER (error IS NULL AND CASE WHEN task = 'classify' THEN prediction IS NULL ELSE status <> 'ok' END) AS unusable,
+       count(*) - count(DISTINCT input_text) AS repeated_calls,
+       quantile_disc(latency_ms, 0.5) AS latency_p50_ms, quantile_disc(latency_ms, 0.95) AS latency_p95_ms,
+       avg(CASE WHEN truth IS NOT NULL THEN CAST(prediction IS NOT DISTINCT FROM truth AS INTEGER) END) AS accuracy
+FROM c GROUP BY 1, 2, 3"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galecast.operators import deliveries
 from galecast.operators.typing import DELIVERY_COLUMNS, typed_columns, typed_deliveries, typed_limits
 from galecast.plans.weather import raw_weather
-from galecast.tables.named import replace_table
+from galecast.tables.named import merge_latest_by_month, new_monthly_table, replace_table
 from galecast.tables.snapshots import overwrite_table
 from galecast.workspace import new_run_dir, read_input
 
@@ -117,3 +117,24 @@ def delivery_weather_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = F.col("expected_delivery_date").isNotNull() & F.col("actual_delivery_date").isNotNull()
     done = current_deliveries(spark, data_dir).filter((F.col("status") == "delivered") & dated)
     return deliveries.outcomes_by_risk(deliveries.weather_risk(done, risk_weather(spark, data_dir), limits(spark, data_dir)))
+
+
+def delivery_status_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every delivery's statuses over time, kept in a table that later exports extend.
+
+    `table` names the history of earlier runs; without it one is started as `delivery_status_periods`. The exports are
+    kept beside it in `<table>_exports`, so that one that arrives late can split or shift the periods already stored.
+    Only deliveries with exports in this run get new periods.
+    """
+    name = table or "delivery_status_periods"
+    arrived = deliveries.counted_exports(raw_deliveries(spark, data_dir))
+    started = table is not None and spark.catalog.tableExists(name)
+    if not started:
+        new_monthly_table(arrived, f"{name}_exports")
+    merge_latest_by_month(arrived, f"{name}_exports", ["delivery_id", "exported_at", "export_day"], ["status"], date_col="export_day")
+    exports = spark.table(f"{name}_exports").select("delivery_id", "exported_at", "status")
+    if not started:
+        return replace_table(deliveries.status_periods(exports), name)
+    touched = arrived.select("delivery_id").distinct()
+    fresh = deliveries.status_periods(exports.join(touched, "delivery_id", "left_semi"))
+    return replace_table(spark.table(name).join(touched, "delivery_id", "left_anti").unionByName(fresh), name)

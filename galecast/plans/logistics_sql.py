@@ -150,3 +150,11 @@ SELECT package_type, at_risk_delivered, at_risk_late, at_risk_late / nullif(at_r
        ok_delivered, ok_late, ok_late / nullif(ok_delivered, 0) AS ok_late_rate, unknown_delivered,
        at_risk_late / nullif(at_risk_delivered, 0) > ok_late / nullif(ok_delivered, 0) AS late_more_often
 FROM c"""
+
+DELIVERY_STATUS_HISTORY_SQL = """WITH e AS (
+  SELECT delivery_id, exported_at, max(status) AS status FROM delivery_raw GROUP BY 1, 2),
+s AS (SELECT *, lag(status) OVER w IS DISTINCT FROM status OR row_number() OVER w = 1 AS starts
+      FROM e WINDOW w AS (PARTITION BY delivery_id ORDER BY exported_at)),
+n AS (SELECT *, count_if(starts) OVER (PARTITION BY delivery_id ORDER BY exported_at) AS period FROM s),
+p AS (SELECT delivery_id, period, min(exported_at) AS valid_from, max(status) AS status, count(*) AS exports FROM n GROUP BY 1, 2)
+SELECT delivery_id, valid_from, lead(valid_from) OVER (PARTITION BY delivery_id ORDER BY valid_from) AS valid_to, status, exports FROM p"""
