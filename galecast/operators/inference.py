@@ -163,6 +163,15 @@ def generate_distinct(prompts: DataFrame, model) -> DataFrame:
     return prompts.mapInPandas(_generate_batches(model), GENERATE_SCHEMA)
 
 
+def with_replies(prompted: DataFrame, replies: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows with a prompt in column `input`, each with the reply to it.
+
+    Spark takes replies to be as small as the columns that the prompts were made of, and would gather them all in the
+    driver to send them to every executor. The hint keeps both sides spread over the cluster.
+    """
+    return prompted.join(replies.hint("merge"), "input", how)
+
+
 def check_json_reply(reply, fields):
     """(values, error): the string members of a one-object JSON reply, or an error saying what is wrong."""
     if reply is None:

@@ -73,10 +73,10 @@ def condition_prompt(phrase):
 def generate_condition_text(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:
     """A free-text reply to a prompt built from each distinct long phrase."""
     prompts = phrases(spark, data_dir).filter(F.col("phrase_long").isNotNull()).select(
-        "phrase_long", condition_prompt(F.col("phrase_long")).alias("prompt")
+        "phrase_long", condition_prompt(F.col("phrase_long")).alias("input")
     ).distinct()
-    replies = inference.generate_distinct(prompts.select(F.col("prompt").alias("input")).distinct(), model)
-    return prompts.join(replies, prompts["prompt"] == replies["input"]).select("phrase_long", "prompt", "reply", "error")
+    replies = inference.generate_distinct(prompts.select("input").distinct(), model)
+    return inference.with_replies(prompts, replies).select("phrase_long", F.col("input").alias("prompt"), "reply", "error")
 
 
 FLIGHT_PROMPT = (
@@ -113,7 +113,7 @@ def flight_suitability(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL)
     )
     prompts = distinct.select("phrase_short", prompt.alias("input"))
     replies = inference.generate_structured(prompts.select("input").distinct(), FLIGHT_FIELDS, model)
-    return prompts.join(replies, "input").select("phrase_short", *FLIGHT_FIELDS, "error")
+    return inference.with_replies(prompts, replies).select("phrase_short", *FLIGHT_FIELDS, "error")
 
 
 def event_recommendations(spark: SparkSession, data_dir: str, model=DEFAULT_MODEL) -> DataFrame:
@@ -135,6 +135,6 @@ def event_recommendations(spark: SparkSession, data_dir: str, model=DEFAULT_MODE
     )
     prompted = rows.withColumn("input", prompt)
     replies = inference.generate_structured(prompted.filter(complete).select("input").distinct(), ADVICE_FIELDS, model)
-    return prompted.join(replies, "input", "left").select(
+    return inference.with_replies(prompted, replies, "left").select(
         "phrase_long", "temperature_avg", "wind_speed_avg", *ADVICE_FIELDS, "error"
     )

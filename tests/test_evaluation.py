@@ -145,6 +145,15 @@ def test_structuring_jobs_shapes(spark, test_data):
         assert (same["suitability"], same["reason"]) == (job[0]["suitability"], job[0]["reason"])
 
 
+def test_replies_are_joined_without_a_broadcast(spark, tmp_path):
+    rows = [("Sunny", "57.12", "3.0"), ("Sunny", "57.14", "3.0"), ("Rain", None, "3.0"), ("Rain", "40", "x")]
+    spark.createDataFrame(rows, "phrase_long string, temperature_avg string, wind_speed_avg string").write.parquet(f"{tmp_path}/postal_daily_raw.parquet")
+    advice = structuring.event_recommendations(spark, str(tmp_path))
+    assert "Broadcast" not in advice._jdf.queryExecution().executedPlan().toString()
+    got = {(r.phrase_long, r.temperature_avg, r.wind_speed_avg): r.risk_level for r in advice.collect()}
+    assert got == {("Sunny", 57.12, 3.0): "low", ("Sunny", 57.14, 3.0): "low", ("Rain", None, 3.0): None, ("Rain", 40.0, None): None}
+
+
 def test_classify_conditions_reuses_a_persistent_store(spark, test_data, tmp_path):
     counter = spark.sparkContext.accumulator(0)
     model = CountingModel(counter)
