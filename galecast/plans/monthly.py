@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from galecast.operators.series import latest_per_key
 from galecast.plans.weather import curate_monthly_averages
 from galecast.tables.merge import export_csv, read_exported_csv
-from galecast.tables.snapshots import SnapshotTable
+from galecast.tables.snapshots import SPAN, SnapshotTable
 from galecast.workspace import new_run_dir, read_input
 
 MONTHLY_KEYS = ("station_code", "month")
@@ -38,7 +38,7 @@ def apply_change_batches(spark: SparkSession, table: SnapshotTable, changes: Dat
     The version after batch N holds, for each key, the values of the last change at or before N (or the
     table's current values when no batch touched the key), so all pending versions are built in one job:
     a window over each key's changes (at most one per batch, so a bounded group) finds how long each
-    value stays current, and the rows are written partitioned by version. The versions are recorded in
+    value stays current, and each value is written once with those versions. The versions are recorded in
     the history together at the end; a batch already recorded is skipped, so a stopped run resumes at the
     first unrecorded batch and applies none twice.
     """
@@ -60,18 +60,16 @@ def apply_change_batches(spark: SparkSession, table: SnapshotTable, changes: Dat
     per_batch = latest_per_key(rows, [*keys, "version"], ["change_id"]).drop("change_id")
     events = base.filter(keyed).withColumn("version", F.lit(current).cast("bigint")).unionByName(per_batch)
     following = F.lead("version").over(Window.partitionBy(*keys).orderBy("version"))
-    spans = events.withColumn("_until", F.coalesce(following - 1, F.lit(last)))
-    spans = spans.withColumn("_from", F.greatest(F.col("version"), F.lit(current + 1)))
-    versions = spans.filter(F.col("_until") >= F.col("_from")).select(
-        *cols, F.explode(F.sequence("_from", "_until")).alias("version")
-    )
-    unkeyed = base.filter(~keyed).select(*cols, F.explode(F.sequence(F.lit(current + 1), F.lit(last))).alias("version"))
-    firsts = events.groupBy(*keys).agg(F.min("version").alias("first")).groupBy("first").count().collect()
-    extra = base.filter(~keyed).count()
+    since, until = SPAN
+    spans = events.withColumn(until, F.coalesce(following - 1, F.lit(last).cast("bigint")))
+    spans = spans.withColumn(since, F.greatest(F.col("version"), F.lit(current + 1).cast("bigint")))
+    versions = spans.filter(F.col(until) >= F.col(since)).select(*cols, *SPAN)
+    unkeyed = base.filter(~keyed).select(*cols, F.lit(current + 1).cast("bigint").alias(since), F.lit(last).cast("bigint").alias(until))
+    added = dict(events.groupBy(*keys).agg(F.min("version").alias("first")).groupBy("first").count().collect())
+    count = base.filter(~keyed).count() + added.get(current, 0)
     entries = []
-    for i, batch_id in enumerate(pending):
-        v = current + i + 1
-        count = extra + sum(r["count"] for r in firsts if r["first"] <= v)
+    for v, batch_id in enumerate(pending, current + 1):
+        count += added.get(v, 0)
         entries.append((v, "MERGE", batch_id, count))
     table.write_versions(versions.unionByName(unkeyed), entries)
     return table.read()

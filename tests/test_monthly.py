@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from galecast.plans import monthly, monthly_sql, weather_sql
+from galecast.tables.snapshots import SnapshotTable
 from tests.conftest import assert_same_rows
 
 
@@ -27,3 +30,30 @@ def test_history_counts(spark, test_data, folder):
 def test_equals_curated_table(spark, test_data, job):
     data_dir = f"{test_data}/odd"
     assert_same_rows(job(spark, data_dir), data_dir, weather_sql.CURATE_MONTHLY_AVERAGES_SQL)
+
+
+@pytest.fixture(scope="module")
+def changed(spark, tmp_path_factory):
+    """A table of 30 stations after 40 batches in two runs, and what each version should hold."""
+    schema = "station_code string, month int, avg_temperature double, avg_wind_speed double, avg_rain_lwe double"
+    held = {(f"S{k}", 1): float(k) for k in range(30)}
+    start = [(*key, value, 1.0, None) for key, value in held.items()] + [(None, 1, -1.0, 1.0, None)]
+    table = SnapshotTable(spark, str(tmp_path_factory.mktemp("changed") / "monthly"), new=True)
+    table.write(spark.createDataFrame(start, schema))
+    changes, expected = [], [dict(held)]
+    for batch in range(40):
+        key = (f"S{batch}", 1 + batch % 2)
+        changes.append((batch, batch, dt.datetime(2023, 5, 1, batch // 2), *key, 100.0 + batch, 1.0, None))
+        held[key] = 100.0 + batch
+        expected.append(dict(held))
+    rows = spark.createDataFrame(changes, f"change_id bigint, batch_id bigint, batch_time timestamp, {schema}")
+    for known in (25, 40):
+        monthly.apply_change_batches(spark, SnapshotTable(spark, table.path), rows.filter(f"batch_id < {known}"))
+    return SnapshotTable(spark, table.path), expected
+
+
+def test_unchanged_rows_are_stored_once_for_all_versions_of_a_run(spark, changed):
+    table, expected = changed
+    paths = {entry["data_path"] for entry in table.entries()}
+    assert sum(spark.read.parquet(path).count() for path in paths) <= 3 * len(expected[-1]) + 40 + 3
+    assert {(r.station_code, r.month): r.avg_temperature for r in table.read().collect() if r.station_code} == expected[-1]
