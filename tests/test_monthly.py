@@ -57,3 +57,11 @@ def test_unchanged_rows_are_stored_once_for_all_versions_of_a_run(spark, changed
     paths = {entry["data_path"] for entry in table.entries()}
     assert sum(spark.read.parquet(path).count() for path in paths) <= 3 * len(expected[-1]) + 40 + 3
     assert {(r.station_code, r.month): r.avg_temperature for r in table.read().collect() if r.station_code} == expected[-1]
+
+
+def test_history_of_many_batches(changed):
+    table, expected = changed
+    got = [(e["version"], e["operation"], e["batch_id"], e["row_count"]) for e in table.entries()]
+    merges = [(k, "MERGE", k - 1, len(rows) + 1) for k, rows in enumerate(expected) if k]
+    assert got == [(0, "WRITE", None, len(expected[0]) + 1), *merges]
+    assert len(table.history().inputFiles()) == 3, "one file for each run, not for each version"
