@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from galecast.plans import monthly, monthly_sql, weather_sql
-from galecast.tables.snapshots import SnapshotTable
+from galecast.tables.snapshots import SnapshotTable, VersionNotFound
 from tests.conftest import assert_same_rows
 
 
@@ -65,3 +65,13 @@ def test_history_of_many_batches(changed):
     merges = [(k, "MERGE", k - 1, len(rows) + 1) for k, rows in enumerate(expected) if k]
     assert got == [(0, "WRITE", None, len(expected[0]) + 1), *merges]
     assert len(table.history().inputFiles()) == 3, "one file for each run, not for each version"
+
+
+@pytest.mark.parametrize("version", [0, 1, 7, 25, 26, 39])
+def test_earlier_versions_stay_readable(changed, version):
+    table, expected = changed
+    rows = table.read(version)
+    assert rows.columns == ["station_code", "month", "avg_temperature", "avg_wind_speed", "avg_rain_lwe"]
+    assert {(r.station_code, r.month): r.avg_temperature for r in rows.collect()} == {**expected[version], (None, 1): -1.0}
+    with pytest.raises(VersionNotFound):
+        table.read(41)
