@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from galecast.operators.typing import LANDING_COLUMNS, WEATHER_VIEW_COLUMNS
 from galecast.plans import series, series_sql, weather
@@ -57,6 +58,19 @@ def test_landed_months(spark, odd_dir):
     assert_same_rows(spark.table("postal_daily_by_month").select(*COLUMNS), odd_dir, series_sql.POSTAL_DAILY_LATEST_SQL)
 
 
+def test_a_merge_reads_only_its_own_arrival(spark, odd_dir, monkeypatch):
+    read = []
+
+    def merge(arrived, *args, **kwargs):
+        read.append({row[0] for row in arrived.select(F.input_file_name()).distinct().collect()})
+        return merge_latest_by_month(arrived, *args, **kwargs)
+
+    monkeypatch.setattr(series, "merge_latest_by_month", merge)
+    series.merge_landed_months(spark, odd_dir, "days_by_arrival")
+    months = [{file.split("_landing_month=")[1].split("/")[0] for file in files} for files in read if files]
+    assert len(months) > 1 and all(len(month) == 1 for month in months)
+
+
 def test_later_rows_merge_into_the_curated_table(spark, sf_tiny):
     whole = series.postal_daily_latest(spark, sf_tiny, "days_of_two_runs").count()
     assert series.postal_daily_latest(spark, sf_tiny, "days_of_two_runs").count() == whole
