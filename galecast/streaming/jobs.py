@@ -112,10 +112,11 @@ def ingest_postal_daily_stream(
 ) -> None:
     """Keep the curated postal daily table current as weather rows arrive.
 
-    Three queries share the arriving files: every typed row is appended to the table history; rows
+    Two queries share the arriving files: every typed row is appended to the table history, and rows
     without a postal code or a valid date go, as raw text, to quarantine (each input row lands in
-    exactly one of the two); and each micro-batch is merged into the catalog's monthly table `table`, of which only
-    the months that it brought are rewritten. So the table stays as small as its days, and no state is kept.
+    exactly one of the two). A third reads the history, so that rows are typed once, and merges what it gained since
+    the last run into the catalog's monthly table `table`, of which only the months that came are rewritten. So the
+    table stays as small as its days, and no state is kept.
     """
     raw = read_arrivals(spark, source, schema, files_per_batch)
     key_ok = F.expr(f"{typed_value_sql(raw, 'postal_code')} IS NOT NULL AND ({typed_value_sql(raw, 'date')}) IS NOT NULL")
@@ -129,7 +130,8 @@ def ingest_postal_daily_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest_by_month(batch, table, ["postal_code", "date"], ["landed_at", "source_file"])
 
-    _run(typed.writeStream.foreachBatch(merge), f"{out}/_checkpoints/current")
+    stored = read_arrivals(spark, f"{out}/history", typed.schema)
+    _run(stored.writeStream.foreachBatch(merge), f"{out}/_checkpoints/merged")
 
 
 def postal_daily_current(spark: SparkSession, table: str = "postal_daily_stream") -> DataFrame:

@@ -45,6 +45,17 @@ def test_ingest_restart_gives_same_table_and_quarantines_once(spark, test_data,
     assert_same_rows(jobs.postal_daily_current(spark, "restarted_days"), data_dir, series_sql.POSTAL_DAILY_LATEST_SQL)
 
 
+def test_the_curated_table_is_merged_from_the_typed_history(spark, test_data, tmp_path, monkeypatch):
+    source, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
+    raw = read_input(spark, f"{test_data}/odd", "postal_daily_raw")
+    raw.write.parquet(source)
+    read, read_arrivals = [], jobs.read_arrivals
+    monkeypatch.setattr(jobs, "read_arrivals", lambda spark, folder, *more: read.append(folder) or read_arrivals(spark, folder, *more))
+    jobs.ingest_postal_daily_stream(spark, source, raw.schema, out, table="days_from_history")
+    assert read == [source, f"{out}/history"]
+    assert_same_rows(jobs.postal_daily_current(spark, "days_from_history"), f"{test_data}/odd", series_sql.POSTAL_DAILY_LATEST_SQL)
+
+
 def test_a_day_alerts_once_over_restarts(spark, tmp_path):
     source, out = str(tmp_path / "arrivals"), str(tmp_path / "out")
     arrivals = [
